@@ -24,6 +24,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
     """A session with the settings above; used by tests and command-line runs."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
+    conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="shoplens-ckpt-")
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
@@ -34,20 +35,24 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder named by spark.checkpoint.dir, also used as the RDD checkpoint folder.
 
     On a cluster this setting names storage every executor can reach, so lineage cuts and job state
     survive lost executors. Only when it is unset (a local run or a test) is a fresh folder created.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc))
     if not root:
         root = tempfile.mkdtemp(prefix="shoplens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        _LOCAL_ROOTS[id(sc)] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)

@@ -15,9 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session(master="local[8]", shuffle_partitions=8, app="shoplens-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("ckpt")))
+    s = build_session(master="local[8]", shuffle_partitions=8, app="shoplens-tests",
+                      extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("ckpt"))})
     yield s
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import DEFAULT_AS_OF
 from shoplens.operators import carts, customers, orders, payments, products, stock
+from shoplens.plans import cart_changes, checkout, direct_orders, logins, onboarding, order_status, stock_log
 from shoplens.sources.tables import Tables
 
 
@@ -179,3 +180,79 @@ def merge_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.address_snapshots(Tables(spark, data_dir))
+
+
+# --- replays of logs and requests --------------------------------------------------------------
+
+def low_stock_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_log.low_stock_crossings(Tables(spark, data_dir))
+
+
+def negative_stock_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_log.negative_stock_rejects(Tables(spark, data_dir))
+
+
+def login_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logins.login_decisions(Tables(spark, data_dir))
+
+
+def account_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logins.account_lockouts(Tables(spark, data_dir))
+
+
+def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cart_changes.upsert_cart_items(Tables(spark, data_dir))
+
+
+def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_status.order_status_times(Tables(spark, data_dir))
+
+
+def update_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_status.update_order_status(Tables(spark, data_dir))
+
+
+# --- checkout and order placement --------------------------------------------------------------
+
+def assign_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkout.assign_order_numbers(Tables(spark, data_dir))
+
+
+def checkout_carts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.checkout_carts(Tables(spark, data_dir), as_of)
+
+
+def build_order_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.build_order_rows(Tables(spark, data_dir), as_of)
+
+
+def build_order_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.build_order_lines(Tables(spark, data_dir), as_of)
+
+
+def stock_after_checkout(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.stock_after_checkout(Tables(spark, data_dir), as_of)
+
+
+def coupon_usage_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.coupon_usage_counts(Tables(spark, data_dir), as_of)
+
+
+def status_history_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.status_history_rows(Tables(spark, data_dir), as_of)
+
+
+def clear_checked_out_carts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return checkout.clear_checked_out_carts(Tables(spark, data_dir), as_of)
+
+
+def place_direct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return direct_orders.place_direct_orders(Tables(spark, data_dir))
+
+
+def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.onboard_products(Tables(spark, data_dir))
+
+
+def onboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return onboarding.onboard_customers(Tables(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Each report job equals its independent SQL statement on the sample tables and on the odd tables
+"""Each job that has a reference SQL statement equals its independent SQL statement on the sample tables and on the odd tables
 (nulls, repeated rows and keys)."""
 
 import pytest

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import DEFAULT_AS_OF
 from shoplens.operators import carts, customers, orders, payments, products, stock
-from shoplens.plans import cart_changes, checkout, direct_orders, logins, onboarding, order_status, stock_log
+from shoplens.plans import (
+    audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
+)
+from shoplens.session import scratch_dir
+from shoplens.sources import loading
 from shoplens.sources.tables import Tables
 
 
@@ -256,3 +260,41 @@ def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.onboard_customers(Tables(spark, data_dir))
+
+
+# --- audits ------------------------------------------------------------------------------------
+
+def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_foreign_keys(Tables(spark, data_dir))
+
+
+def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_unique_keys(Tables(spark, data_dir))
+
+
+def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_domains(Tables(spark, data_dir))
+
+
+# --- loading, storage and maintenance ----------------------------------------------------------
+
+def load_raw_tables(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
+    """Load the raw extracts into a typed store (a new folder under the checkpoint root by default)."""
+    return loading.load_raw_tables(spark, data_dir, target_root or scratch_dir(spark, "typed-store"))
+
+
+def append_order_batch(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Append the extract's orders, lines and payments to an order store (a new one by default)."""
+    return order_store.append_order_batch(spark, data_dir, store_root or scratch_dir(spark, "order-store"))
+
+
+def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.cascade_delete_customers(Tables(spark, data_dir))
+
+
+def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return maintenance.apply_column_defaults(Tables(spark, data_dir), as_of)
+
+
+def insert_ignore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.insert_ignore_catalog(Tables(spark, data_dir))

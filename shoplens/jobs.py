@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import DEFAULT_AS_OF
-from shoplens.operators import carts, customers, orders, payments, products, stock
+from shoplens.operators import carts, customers, dashboard, fraud, orders, payments, products, sketches, stock
 from shoplens.plans import (
     audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
 )
@@ -298,3 +298,21 @@ def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 
 def insert_ignore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.insert_ignore_catalog(Tables(spark, data_dir))
+
+
+# --- estimates, scores and the dashboard -------------------------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_monthly_customers(Tables(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_products(Tables(spark, data_dir))
+
+
+def payment_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.payment_fraud_scores(Tables(spark, data_dir))
+
+
+def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_overview(Tables(spark, data_dir))

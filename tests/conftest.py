@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from shoplens.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -15,6 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from shoplens.session import build_session
+
     s = build_session(master="local[8]", shuffle_partitions=8, app="shoplens-tests",
                       extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("ckpt"))})
     yield s

@@ -16,6 +16,7 @@ from shoplens.plans import (
 )
 from shoplens.session import scratch_dir
 from shoplens.sources import loading
+from shoplens.streaming import jobs as stream_jobs
 from shoplens.sources.tables import Tables
 
 
@@ -316,3 +317,25 @@ def payment_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_overview(Tables(spark, data_dir))
+
+
+# --- stream forms (each reads its log as a stream to the end, then returns what it emitted) ------
+
+def low_stock_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.low_stock_crossings_stream(spark, data_dir)
+
+
+def negative_stock_rejects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.negative_stock_rejects_stream(spark, data_dir)
+
+
+def account_lockouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.account_lockouts_stream(spark, data_dir)
+
+
+def upsert_cart_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.upsert_cart_items_stream(spark, data_dir)
+
+
+def order_status_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.order_status_times_stream(spark, data_dir)

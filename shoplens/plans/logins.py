@@ -45,10 +45,23 @@ def accounts(t: Tables) -> DataFrame:
                     F.col("account.locked_until").alias("start_locked_until"))
 
 
-def matched_attempts(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
+def matched_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
+    """Attempts with their account and the state the account's replay starts from.
+
+    ``saved`` (account_id, failures, locked_until) overrides the stored state for accounts a
+    stream has already replayed.
+    """
     a = attempts if attempts is not None else t.log("login_attempts")
     a = a.select("attempt_id", "password_ok", "attempted_at", normal_email(F.col("email")).alias("account_email"))
-    return a.join(accounts(t), "account_email", "left")
+    acc = accounts(t)
+    if saved is not None:
+        acc = (acc.join(saved.select("account_id", F.col("failures").alias("_f"), F.col("locked_until").alias("_l"),
+                                     F.lit(True).alias("_saved")), "account_id", "left")
+               .withColumn("start_failures", F.when(F.col("_saved"), F.col("_f")).otherwise(F.col("start_failures")))
+               .withColumn("start_locked_until", F.when(F.col("_saved"), F.col("_l"))
+                           .otherwise(F.col("start_locked_until")))
+               .drop("_f", "_l", "_saved"))
+    return a.join(acc, "account_email", "left")
 
 
 def _ts(v):
@@ -100,9 +113,9 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "lock_set": np.asarray(lock_set, dtype=np.int64), "failures_after": np.asarray(fails_out, dtype=np.int64)})
 
 
-def replayed_attempts(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
+def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
     """Every distinct attempt with its decision and the account state after it."""
-    m = matched_attempts(t, attempts)
+    m = matched_attempts(t, attempts, saved)
     unmatched = m.filter(F.col("account_id").isNull()).select(
         "attempt_id", F.lit(None).cast("bigint").alias("account_id"), F.lit("INVALID_CREDENTIALS").alias("status"),
         "attempted_at", F.lit(None).cast("timestamp_ntz").alias("session_expires_at"),
@@ -117,10 +130,21 @@ def login_decisions(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
     return replayed_attempts(t, attempts).select("attempt_id", "account_id", "status", "session_expires_at")
 
 
+def locks_of(replayed: DataFrame) -> DataFrame:
+    r = replayed.filter(F.col("lock_set") == 1)
+    return r.select("account_id", "attempt_id", F.col("attempted_at").alias("locked_at"), "locked_until")
+
+
 def account_lockouts(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
     """Every lock set by the five-failure rule during the replay."""
-    r = replayed_attempts(t, attempts).filter(F.col("lock_set") == 1)
-    return r.select("account_id", "attempt_id", F.col("attempted_at").alias("locked_at"), "locked_until")
+    return locks_of(replayed_attempts(t, attempts))
+
+
+def states_after(replayed: DataFrame) -> DataFrame:
+    """Each replayed account's failure count and lock time after its last attempt."""
+    last = (replayed.filter(F.col("account_id").isNotNull()).groupBy("account_id")
+            .agg(F.max_by(F.struct("failures_after", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s")))
+    return last.select("account_id", F.col("s.failures_after").alias("failures"), F.col("s.locked_until").alias("locked_until"))
 
 
 def account_state_after(t: Tables, attempts: DataFrame | None = None) -> DataFrame:

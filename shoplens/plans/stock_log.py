@@ -27,11 +27,18 @@ REPLAY_SCHEMA = StructType([
 ])
 
 
-def product_movements(t: Tables, movements: DataFrame | None = None) -> DataFrame:
-    """Distinct product-level movements of catalog products, with opening level and threshold."""
+def product_movements(t: Tables, movements: DataFrame | None = None, levels: DataFrame | None = None) -> DataFrame:
+    """Distinct product-level movements of catalog products, with the level they start from.
+
+    The start is the catalog stock level, or the level in ``levels`` (product_id, level) when given
+    for that product (a stream resuming from its saved state).
+    """
     m = movements if movements is not None else t.log("stock_movements")
     m = m.filter(F.col("variant_id").isNull()).select("movement_id", "product_id", "delta", "moved_at")
     p = t.products.select("product_id", F.col("stock_level").cast("bigint").alias("opening"))
+    if levels is not None:
+        p = (p.join(levels.select("product_id", F.col("level").alias("_saved")), "product_id", "left")
+             .select("product_id", F.coalesce(F.col("_saved"), F.col("opening")).alias("opening")))
     return m.join(p, "product_id")
 
 
@@ -63,24 +70,39 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "accepted": ok})
 
 
-def stock_replay(t: Tables, movements: DataFrame | None = None) -> DataFrame:
+def stock_replay(t: Tables, movements: DataFrame | None = None, levels: DataFrame | None = None) -> DataFrame:
     """Every product movement with the level before and after it and whether it was accepted."""
-    return replay(product_movements(t, movements), ["product_id"], ["moved_at", "movement_id"], _scan, REPLAY_SCHEMA)
+    return replay(product_movements(t, movements, levels), ["product_id"], ["moved_at", "movement_id"], _scan,
+                  REPLAY_SCHEMA)
+
+
+def alerts_of(t: Tables, replayed: DataFrame) -> DataFrame:
+    """Low-stock alerts among replayed movements."""
+    p = t.products.select("product_id", "sku", F.col("name").alias("product_name"),
+                          F.col("low_stock_threshold").alias("threshold"))
+    hit = replayed.filter(F.col("accepted")).join(p, "product_id").filter(
+        (F.col("level_before") > F.col("threshold")) & (F.col("level_after") <= F.col("threshold")))
+    return hit.select("movement_id", "product_id", "sku", "product_name",
+                      F.col("level_after").cast("int").alias("stock_level"), "threshold",
+                      F.col("moved_at").alias("alerted_at"))
+
+
+def rejects_of(replayed: DataFrame) -> DataFrame:
+    """Refused movements among replayed movements."""
+    return replayed.filter(~F.col("accepted")).select("movement_id", "product_id", "level_before", "delta", "moved_at")
+
+
+def levels_after(replayed: DataFrame) -> DataFrame:
+    """Each replayed product's level after its last movement."""
+    return replayed.groupBy("product_id").agg(
+        F.max_by("level_after", F.struct("moved_at", "movement_id")).alias("level"))
 
 
 def negative_stock_rejects(t: Tables, movements: DataFrame | None = None) -> DataFrame:
     """Movements refused because they would take a product's stock below zero."""
-    return (stock_replay(t, movements).filter(~F.col("accepted"))
-            .select("movement_id", "product_id", "level_before", "delta", "moved_at"))
+    return rejects_of(stock_replay(t, movements))
 
 
 def low_stock_crossings(t: Tables, movements: DataFrame | None = None) -> DataFrame:
     """Alerts where an accepted movement takes stock from above the threshold to at or below it."""
-    r = stock_replay(t, movements).filter(F.col("accepted"))
-    p = t.products.select("product_id", "sku", F.col("name").alias("product_name"),
-                          F.col("low_stock_threshold").alias("threshold"))
-    hit = r.join(p, "product_id").filter((F.col("level_before") > F.col("threshold"))
-                                        & (F.col("level_after") <= F.col("threshold")))
-    return hit.select("movement_id", "product_id", "sku", "product_name",
-                      F.col("level_after").cast("int").alias("stock_level"), "threshold",
-                      F.col("moved_at").alias("alerted_at"))
+    return alerts_of(t, stock_replay(t, movements))

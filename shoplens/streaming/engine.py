@@ -1,0 +1,215 @@
+"""Micro-batch processing of event logs that arrive as a stream, with bounded lateness and exact
+per-key order.
+
+Each event is judged against the largest event time seen before it in arrival order (file, then
+row position in the file): an event more than the allowed lateness behind it is set aside into
+its own table and takes no part. Because this running maximum follows arrival order and not
+batch boundaries, how the input is cut into micro-batches does not change which rows are set
+aside.
+
+On-time events wait in a buffer until the watermark (largest time seen minus the lateness) passes
+them: any event still to come is at or after the watermark, so buffered events older than it can
+be applied in their final (time, id) order. They are applied with the same replay operators as the
+batch jobs, starting from the per-key state saved by the previous micro-batch. Rules that do not
+depend on order (first times per order) skip the buffer.
+
+Every micro-batch writes its outputs, set-aside rows, buffer and state into folders named by its
+batch id and records its progress last; a batch that is retried after a failure rewrites the same
+folders from the same inputs, so a restart repeats and loses no output. Spark's own checkpoint
+folder keeps the source offsets. ``finish`` applies what is still buffered once the input has
+been read completely.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+CHUNK_ROWS = 1 << 20  # rows per chunk of a file when taking the running maximum in two levels
+FINAL_BATCH = 1 << 40  # batch id under which the end-of-input flush is recorded
+
+
+class Handler(Protocol):
+    """The rule a stream applies: what it outputs and how its per-key state advances."""
+
+    outputs: dict[str, StructType]
+    state_schema: StructType
+
+    def apply(self, ready: DataFrame, state: DataFrame | None) -> tuple[dict[str, DataFrame], DataFrame]:
+        ...
+
+
+@dataclass
+class StreamSpec:
+    source: str  # a folder of Parquet files
+    schema: StructType
+    time_col: str
+    id_col: str
+    lateness: dt.timedelta
+    buffer: bool = True
+    files_per_batch: int = 1
+    file_glob: str | None = None  # only files of the folder whose name matches
+
+
+def mark_late(batch: DataFrame, time_col: str, seen_before: dt.datetime | None, lateness: dt.timedelta) -> DataFrame:
+    """Add ``_late``: the row's time is more than ``lateness`` behind the largest time before it.
+
+    The running maximum is taken in two levels so no task holds a whole file: within chunks of
+    CHUNK_ROWS rows, then across chunk maxima (one row per chunk, a bounded table).
+    """
+    b = batch.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(CHUNK_ROWS)))
+    w = Window.partitionBy("_file", "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in_chunk", F.max(time_col).over(w))
+    chunks = b.groupBy("_file", "_chunk").agg(F.max(time_col).alias("_cmax"))
+    wc = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_before_chunk", F.max("_cmax").over(wc)).drop("_cmax")
+    b = b.join(F.broadcast(chunks), ["_file", "_chunk"])
+    prior = F.lit(seen_before).cast("timestamp_ntz") if seen_before is not None else F.lit(None).cast("timestamp_ntz")
+    seen = F.greatest(F.col("_in_chunk"), F.col("_before_chunk"), prior)
+    limit = seen - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    return b.withColumn("_late", F.coalesce(F.col(time_col) < limit, F.lit(False))).drop(
+        "_chunk", "_in_chunk", "_before_chunk")
+
+
+class LateAwareStream:
+    """Runs one handler over a stream of Parquet files under ``root`` (a shared folder)."""
+
+    def __init__(self, spark: SparkSession, spec: StreamSpec, handler: Handler, root: str):
+        self.spark = spark
+        self.spec = spec
+        self.handler = handler
+        self.root = root.rstrip("/")
+
+    # -- progress records ---------------------------------------------------------------------
+
+    def _progress(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("max_seen string, batch long").json(f"{self.root}/progress")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def _last_committed(self, before: int) -> tuple[int, dt.datetime | None] | None:
+        p = self._progress()
+        if p is None:
+            return None
+        row = p.filter(F.col("batch") < before).orderBy(F.col("batch").desc()).limit(1).collect()
+        if not row:
+            return None
+        seen = row[0]["max_seen"]
+        return int(row[0]["batch"]), (dt.datetime.fromisoformat(seen) if seen else None)
+
+    def _read(self, kind: str, batch: int, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/batch={batch}")
+
+    def _write(self, df: DataFrame, kind: str, batch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{kind}/batch={batch}")
+
+    def _commit(self, batch: int, max_seen: dt.datetime | None) -> None:
+        text = max_seen.isoformat(sep=" ") if max_seen is not None else None
+        (self.spark.createDataFrame([(text,)], "max_seen string").coalesce(1)
+         .write.mode("overwrite").json(f"{self.root}/progress/batch={batch}"))
+
+    # -- one micro-batch ----------------------------------------------------------------------
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        spec = self.spec
+        prev = self._last_committed(batch_id)
+        prev_id, seen_before = prev if prev else (None, None)
+        marked = mark_late(batch, spec.time_col, seen_before, spec.lateness).checkpoint()
+        cols = [f.name for f in spec.schema.fields]
+        self._write(marked.filter("_late").select(*cols), "late", batch_id)
+        batch_max = marked.agg(F.max(spec.time_col)).first()[0]
+        max_seen = max([x for x in (seen_before, batch_max) if x is not None], default=None)
+        pool = marked.filter(~F.col("_late")).select(*cols)
+        if prev_id is not None and spec.buffer:
+            pool = pool.unionByName(self._read("pending", prev_id, spec.schema))
+        pool = pool.dropDuplicates([spec.id_col]).checkpoint()
+        if spec.buffer and max_seen is not None:
+            watermark = F.lit(max_seen - spec.lateness).cast("timestamp_ntz")
+            ready_cond = F.coalesce(F.col(spec.time_col) < watermark, F.lit(False))
+            ready, keep = pool.filter(ready_cond), pool.filter(~ready_cond)
+        else:
+            ready, keep = pool, pool.limit(0)
+        self._apply(ready, prev_id, batch_id)
+        self._write(keep, "pending", batch_id)
+        self._commit(batch_id, max_seen)
+
+    def _apply(self, ready: DataFrame, prev_id: int | None, batch_id: int) -> None:
+        state = self._read("state", prev_id, self.handler.state_schema) if prev_id is not None else None
+        outputs, new_state = self.handler.apply(ready, state)
+        for name, df in outputs.items():
+            self._write(df, f"out/{name}", batch_id)
+        self._write(new_state, "state", batch_id)
+
+    # -- running ------------------------------------------------------------------------------
+
+    def source(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self.spec.schema).option("maxFilesPerTrigger", self.spec.files_per_batch)
+        if self.spec.file_glob:
+            reader = reader.option("pathGlobFilter", self.spec.file_glob)
+        return (reader.parquet(self.spec.source)
+                .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")))
+
+    def run_available(self) -> None:
+        """Process everything the source holds now, in micro-batches, then stop."""
+        q = (self.source().writeStream.foreachBatch(self._process)
+             .option("checkpointLocation", f"{self.root}/checkpoint")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    def finish(self) -> None:
+        """End of input: apply every buffered event (nothing later can precede them)."""
+        prev = self._last_committed(FINAL_BATCH)
+        if prev is None:
+            return
+        prev_id, seen = prev
+        if prev_id == FINAL_BATCH:
+            return
+        pending = self._read("pending", prev_id, self.spec.schema) if self.spec.buffer else None
+        if pending is not None:
+            self._apply(pending, prev_id, FINAL_BATCH)
+        else:
+            self._write(self._read("state", prev_id, self.handler.state_schema), "state", FINAL_BATCH)
+            for name, schema in self.handler.outputs.items():
+                self._write(self.spark.createDataFrame([], schema), f"out/{name}", FINAL_BATCH)
+        self._write(self.spark.createDataFrame([], self.spec.schema), "pending", FINAL_BATCH)
+        self._commit(FINAL_BATCH, seen)
+
+    # -- results ------------------------------------------------------------------------------
+
+    def _committed(self) -> DataFrame:
+        return self._progress().select("batch").distinct()
+
+    def output(self, name: str) -> DataFrame:
+        """Everything the committed micro-batches emitted under ``name``."""
+        schema = _with_batch(self.handler.outputs[name])
+        out = self.spark.read.schema(schema).parquet(f"{self.root}/out/{name}")
+        return out.join(self._committed(), "batch", "left_semi").drop("batch")
+
+    def set_aside(self) -> DataFrame:
+        schema = _with_batch(self.spec.schema)
+        late = self.spark.read.schema(schema).parquet(f"{self.root}/late")
+        return late.join(self._committed(), "batch", "left_semi").drop("batch")
+
+    def state(self) -> DataFrame:
+        prev = self._last_committed(FINAL_BATCH + 1)
+        return self._read("state", prev[0], self.handler.state_schema)
+
+
+def _with_batch(schema: StructType) -> StructType:
+    """A copy of ``schema`` plus the batch-id partition column (the original is left unchanged)."""
+    return StructType(list(schema.fields) + [StructField("batch", LongType())])
+
+
+def merge_state(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Saved per-key state with the keys touched in this batch replaced by their new state."""
+    if old is None:
+        return new
+    return old.join(new.select(*keys), keys, "left_anti").unionByName(new)

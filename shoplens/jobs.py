@@ -14,6 +14,7 @@ from shoplens.operators import carts, customers, dashboard, fraud, orders, payme
 from shoplens.plans import (
     audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
 )
+from shoplens.plans.runs import materialized
 from shoplens.session import scratch_dir
 from shoplens.sources import loading
 from shoplens.streaming import jobs as stream_jobs
@@ -189,20 +190,33 @@ def address_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- replays of logs and requests --------------------------------------------------------------
 
+def _stock_replay_run(t: Tables) -> DataFrame:
+    """The stock-log replay of this snapshot, written once and shared by alerts and rejects."""
+    return materialized(t.spark, "stock-replay", [t.path("stock_movements"), t.path("products")], {},
+                        lambda: {"replayed": stock_log.stock_replay(t)})["replayed"]
+
+
+def _login_replay_run(t: Tables) -> DataFrame:
+    """The login replay of this snapshot, written once and shared by decisions and lock-outs."""
+    return materialized(t.spark, "login-replay", [t.path("login_attempts"), t.path("customers")], {},
+                        lambda: {"replayed": logins.replayed_attempts(t)})["replayed"]
+
+
 def low_stock_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock_log.low_stock_crossings(Tables(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return stock_log.alerts_of(t, _stock_replay_run(t))
 
 
 def negative_stock_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock_log.negative_stock_rejects(Tables(spark, data_dir))
+    return stock_log.rejects_of(_stock_replay_run(Tables(spark, data_dir)))
 
 
 def login_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logins.login_decisions(Tables(spark, data_dir))
+    return _login_replay_run(Tables(spark, data_dir)).select("attempt_id", "account_id", "status", "session_expires_at")
 
 
 def account_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logins.account_lockouts(Tables(spark, data_dir))
+    return logins.locks_of(_login_replay_run(Tables(spark, data_dir)))
 
 
 def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql.types import (
 
 from shoplens.operators.replay import key_col
 from shoplens.plans import cart_changes, logins, order_status, stock_log
-from shoplens.session import checkpoint_root, scratch_dir
+from shoplens.plans.runs import snapshot_key
+from shoplens.session import checkpoint_root
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import Tables
 from shoplens.streaming.engine import LateAwareStream, StreamSpec, merge_state
@@ -123,11 +124,16 @@ def run_to_end(spark: SparkSession, data_dir: str, table: str, handler_cls, sour
     By default the stream is the table's file in ``data_dir``; ``source`` names a folder of Parquet
     files instead (files are taken in order of arrival).
     """
-    checkpoint_root(spark)
+    ckpt = checkpoint_root(spark)
     t = Tables(spark, data_dir)
     glob = None if source else f"{table}.parquet"
-    job = stream_job(spark, table, source or t.data_dir, t, handler_cls,
-                     root or scratch_dir(spark, f"stream-{table}"), file_glob=glob)
+    if root is None:
+        # one stream run per input snapshot and rule: a finished run is found again and reused,
+        # an interrupted one resumes from its own checkpoint
+        inputs = [source or t.path(table), t.path("products"), t.path("customers"), t.path("carts")]
+        key = snapshot_key(spark, inputs, {"table": table, "rule": handler_cls.__name__})
+        root = f"{ckpt.rstrip('/')}/runs/stream-{table}-{handler_cls.__name__}-{key}"
+    job = stream_job(spark, table, source or t.data_dir, t, handler_cls, root, file_glob=glob)
     job.run_available()
     job.finish()
     return job

@@ -16,7 +16,7 @@ from shoplens.plans import (
 )
 from shoplens.plans.runs import materialized
 from shoplens.session import scratch_dir
-from shoplens.sources import loading
+from shoplens.sources import exports, loading
 from shoplens.streaming import jobs as stream_jobs
 from shoplens.sources.tables import Tables
 
@@ -353,3 +353,19 @@ def upsert_cart_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.order_status_times_stream(spark, data_dir)
+
+
+# --- exports -----------------------------------------------------------------------------------
+
+def order_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the order export as CSV (a new folder under the checkpoint root by default); return it read back."""
+    path = out_dir or scratch_dir(spark, "order-export")
+    exports.export_orders_csv(Tables(spark, data_dir), path)
+    return exports.read_csv(spark, path)
+
+
+def stock_alert_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stock-alert list as CSV with its column headings; return it read back."""
+    path = out_dir or scratch_dir(spark, "alert-export")
+    exports.export_alerts_csv(Tables(spark, data_dir), path)
+    return exports.read_csv(spark, path)

@@ -38,10 +38,33 @@ def key_runs(keys: list[pd.Series]) -> list:
     return list(zip(*cols)) if len(cols) > 1 else cols[0]
 
 
-def running_sum_before(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
-    """Sum of ``value`` over earlier rows (by ``order``) of the same key; 0 for the first row."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
+BUCKET_WIDTH = 1 << 16  # sequence numbers per bucket of the two-level running sum
+
+
+def running_sum_before(df: DataFrame, keys: list[str], order: str, value: str | list[str], name: str | list[str],
+                       bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Sum of ``value`` over rows of the same key with a smaller ``order`` (an integer); 0 if none.
+
+    Two levels, so that no task holds all rows of a hot key: rows are cut into buckets of
+    ``bucket_width`` consecutive order values; a window per (key, bucket) gives the sum within the
+    bucket, and a window over the per-(key, bucket) totals (at most N / bucket_width rows per key)
+    gives the sum of all earlier buckets. Equal ``order`` values never count each other.
+    """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
+    b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    # within a bucket: rows with a smaller order value (a range frame keeps ties out)
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    for v, n in zip(values, names):
+        b = b.withColumn(f"_in_{n}", F.coalesce(F.sum(v).over(w_in), F.lit(0)))
+    totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{n}") for v, n in zip(values, names)])
+    w_before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_tot_{n}").over(w_before), F.lit(0)).alias(f"_pre_{n}")
+                                               for n in names])
+    b = b.join(totals, [*keys, "_bucket"], "left")
+    for n in names:
+        b = b.withColumn(n, F.col(f"_in_{n}") + F.coalesce(F.col(f"_pre_{n}"), F.lit(0)))
+    return b.drop("_bucket", *[f"_in_{n}" for n in names], *[f"_pre_{n}" for n in names])
 
 
 def key_col(col: str) -> Column:

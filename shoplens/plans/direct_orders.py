@@ -67,8 +67,7 @@ def _round(state: DataFrame, lines: DataFrame) -> DataFrame:
                  F.when(ok, F.col("qty")).otherwise(0).alias("c_ok"),
                  F.when(ok | (open_ & F.col("static_status").isNull()), F.col("qty")).otherwise(0).alias("c_pos"),
                  open_.alias("probe")))
-    c = running_sum_before(c, ["product_id"], "seq", "c_ok", "ok_before")
-    c = running_sum_before(c, ["product_id"], "seq", "c_pos", "pos_before")
+    c = running_sum_before(c, ["product_id"], "seq", ["c_ok", "c_pos"], ["ok_before", "pos_before"])
     per = (c.filter("probe").groupBy("cart_id")
            .agg(F.max(F.when(F.col("qty") > F.col("stock") - F.col("ok_before"), 1).otherwise(0)).alias("fail"),
                 F.min(F.when(F.col("qty") <= F.col("stock") - F.col("pos_before"), 1).otherwise(0)).alias("pass")))

@@ -9,6 +9,8 @@ stopped before publishing is simply redone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -37,14 +39,14 @@ def append_order_batch(spark: SparkSession, source_dir: str, store_root: str) ->
     order_months = t.shop_orders.select("order_id", _month(F.col("created_at")).alias("order_month"))
     if stored_orders is not None:
         order_months = order_months.unionByName(stored_orders.select("order_id", "order_month")).dropDuplicates(["order_id"])
-    summary = []
-    new_paths = {}
-    for name, key in KEYS.items():
+
+    def append_one(name: str) -> tuple[tuple, str]:
+        key = KEYS[name]
         raw = t.table(name).withColumn("_pos", F.col("_metadata.row_index"))
         rows_in = raw.count()
         # first row of each key in extract order (exact repeats share the key and collapse too);
         # an aggregate, so a key repeated many times is reduced map-side
-        cols = [c for c in t.table(name).columns]
+        cols = list(t.table(name).columns)
         fresh = raw.groupBy(key).agg(F.min_by(F.struct(*cols), "_pos").alias("_r")).select("_r.*")
         stored = store.read(name, _stored_schema(name))
         if stored is not None:
@@ -56,7 +58,11 @@ def append_order_batch(spark: SparkSession, source_dir: str, store_root: str) ->
                 "order_month", F.coalesce(F.col("order_month"), F.lit("unknown")))
         path = store.stage(name, fresh, version, ["order_month"])
         appended = spark.read.schema(_stored_schema(name)).parquet(path).count()
-        new_paths[name] = path
-        summary.append((name, rows_in, appended, rows_in - appended))
+        return (name, rows_in, appended, rows_in - appended), path
+
+    with ThreadPoolExecutor(max_workers=len(KEYS)) as pool:
+        done = list(pool.map(append_one, KEYS))
+    summary = [row for row, _ in done]
+    new_paths = {row[0]: path for row, path in done}
     store.publish(version, {name: published.get(name, []) + [new_paths[name]] for name in KEYS})
     return spark.createDataFrame(summary, "table_name string, rows_in bigint, rows_appended bigint, rows_skipped bigint")

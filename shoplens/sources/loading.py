@@ -4,6 +4,7 @@ together."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,35 +53,35 @@ def _normalised(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str) -> DataFrame:
+def _load_one(t: Tables, store: TableStore, name: str, version: int) -> tuple[tuple, str, DataFrame]:
+    raw = t.table(name)
+    checks = _checks(name)
+    failing = F.coalesce(*[F.when(cond, F.lit(path)) for path, cond in checks]) if checks else F.lit(None)
+    tagged = raw.distinct().withColumn("_failing", failing.cast("string")).checkpoint()
+    good = _normalised(name, tagged.filter(F.col("_failing").isNull()).drop("_failing"))
+    path = store.stage(name, good, version)
+    bad = tagged.filter(F.col("_failing").isNotNull()).select(
+        F.lit(name).alias("table_name"), F.col("_failing").alias("failing_column"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json"))
+    counts = tagged.agg(F.count(F.lit(1)).alias("d"), F.count("_failing").alias("q")).first()
+    return (name, raw.count(), counts["d"], counts["q"], counts["d"] - counts["q"]), path, bad
+
+
+def load_raw_tables(spark: SparkSession, source_dir: str, target_root: str, parallel: int = 4) -> DataFrame:
     """Load all twelve extracts from ``source_dir`` into a published typed store at ``target_root``.
 
-    Returns one row per table: rows_read, distinct_rows, rows_quarantined, rows_written.
+    Tables are loaded as concurrent Spark jobs (``parallel`` at a time); all of them, and the
+    quarantine of bad rows, are published with one manifest. Returns one row per table:
+    rows_read, distinct_rows, rows_quarantined, rows_written.
     """
     t = Tables(spark, source_dir)
     store = TableStore(spark, target_root)
     version = store.current_version() + 1
-    published: dict[str, list[str]] = {}
-    quarantine_parts = []
-    summary = []
-    for name in TABLE_NAMES:
-        raw = t.table(name)
-        distinct = raw.distinct()
-        checks = _checks(name)
-        if checks:
-            failing = F.coalesce(*[F.when(cond, F.lit(path)) for path, cond in checks])
-            tagged = distinct.withColumn("_failing", failing)
-        else:
-            tagged = distinct.withColumn("_failing", F.lit(None).cast("string"))
-        tagged = tagged.checkpoint()
-        good = _normalised(name, tagged.filter(F.col("_failing").isNull()).drop("_failing"))
-        bad = tagged.filter(F.col("_failing").isNotNull())
-        published[name] = [store.stage(name, good, version)]
-        quarantine_parts.append(bad.select(F.lit(name).alias("table_name"), F.col("_failing").alias("failing_column"),
-                                           F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row_json")))
-        counts = tagged.agg(F.count(F.lit(1)).alias("d"), F.count("_failing").alias("q")).first()
-        summary.append((name, raw.count(), counts["d"], counts["q"], counts["d"] - counts["q"]))
-    published["quarantine"] = [store.stage("quarantine", reduce(DataFrame.unionByName, quarantine_parts), version)]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        done = list(pool.map(lambda n: _load_one(t, store, n, version), TABLE_NAMES))
+    published = {name: [path] for (name, *_), path, _ in done}
+    published["quarantine"] = [store.stage("quarantine", reduce(DataFrame.unionByName, [b for *_, b in done]), version)]
     store.publish(version, published)
     return spark.createDataFrame(
-        summary, "table_name string, rows_read bigint, distinct_rows bigint, rows_quarantined bigint, rows_written bigint")
+        [row for row, _, _ in done],
+        "table_name string, rows_read bigint, distinct_rows bigint, rows_quarantined bigint, rows_written bigint")

@@ -50,3 +50,30 @@ def test_direct_orders(spark, data):
     t = Tables(spark, data)
     got = {r.cart_id: r.status for r in direct_orders.place_direct_orders(t).collect()}
     assert got == sequential.direct_order_replay(data)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 17, 64])
+def test_stock_replay_split_across_partitions(spark, odd_dir, partitions):
+    """A product's movements spread over many partitions replay exactly as one sequence."""
+    t = Tables(spark, odd_dir)
+    rejects, alerts = sequential.stock_replay(odd_dir)
+    r = stock_log.stock_replay(t, partitions=partitions)
+    assert {x.movement_id: x.level_before for x in stock_log.rejects_of(r).collect()} == rejects
+    assert {x.movement_id: x.stock_level for x in stock_log.alerts_of(t, r).collect()} == alerts
+
+
+def test_refusal_function_matches_direct_replay():
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(3)
+    for _ in range(300):
+        deltas = [rnd.choice([-1, -2, -3, -5, -8, -13, -1, -2, 4, 7, 20]) for _ in range(rnd.randint(0, 60))]
+        a, b, c = stock_log.compose_refusals(np.array(deltas, dtype=np.int64))
+        for start in range(80):
+            level = start
+            for d in deltas:
+                if level + d >= 0:
+                    level += d
+            assert stock_log.apply_pieces(a, b, c, start) == level

@@ -190,25 +190,35 @@ def address_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- replays of logs and requests --------------------------------------------------------------
 
-def _stock_replay_run(t: Tables) -> DataFrame:
-    """The stock-log replay of this snapshot, written once and shared by alerts and rejects."""
-    return materialized(t.spark, "stock-replay", [t.path("stock_movements"), t.path("products")], {},
-                        lambda: {"replayed": stock_log.stock_replay(t)})["replayed"]
+def _stock_run(t: Tables) -> dict[str, DataFrame]:
+    """The stock-log replay of this snapshot with its alert log and reject table, published together."""
+    def build():
+        replayed = stock_log.stock_replay(t).checkpoint()
+        return {"replayed": replayed, "alerts": stock_log.alerts_of(t, replayed),
+                "rejects": stock_log.rejects_of(replayed)}
+    return materialized(t.spark, "stock-log", [t.path("stock_movements"), t.path("products")], {}, build)
+
+
+def _login_run(t: Tables) -> dict[str, DataFrame]:
+    """The login replay of this snapshot with the session rows and each account's final state,
+    written once and published together; shared by decisions and lock-outs."""
+    def build():
+        replayed = logins.replayed_attempts(t).checkpoint()
+        return {"replayed": replayed, "sessions": logins.sessions(replayed),
+                "account_state": logins.account_state_after(replayed)}
+    return materialized(t.spark, "logins", [t.path("login_attempts"), t.path("customers")], {}, build)
 
 
 def _login_replay_run(t: Tables) -> DataFrame:
-    """The login replay of this snapshot, written once and shared by decisions and lock-outs."""
-    return materialized(t.spark, "login-replay", [t.path("login_attempts"), t.path("customers")], {},
-                        lambda: {"replayed": logins.replayed_attempts(t)})["replayed"]
+    return _login_run(t)["replayed"]
 
 
 def low_stock_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return stock_log.alerts_of(t, _stock_replay_run(t))
+    return _stock_run(Tables(spark, data_dir))["alerts"]
 
 
 def negative_stock_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock_log.rejects_of(_stock_replay_run(Tables(spark, data_dir)))
+    return _stock_run(Tables(spark, data_dir))["rejects"]
 
 
 def login_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,15 +230,32 @@ def account_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cart_changes.upsert_cart_items(Tables(spark, data_dir))
+    """Statuses of the cart changes; the run also publishes the new cart lines and touched carts."""
+    t = Tables(spark, data_dir)
+
+    def build():
+        applied = cart_changes.applied_changes(t).checkpoint()
+        return {"statuses": applied.select("change_id", "cart_id", "status", "quantity_after"),
+                "cart_lines": cart_changes.new_cart_lines(t, applied),
+                "carts": cart_changes.touched_carts(t, applied)}
+    return materialized(spark, "cart-changes", [t.path("cart_changes"), t.path("carts"), t.path("products")], {},
+                        build)["statuses"]
 
 
 def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_status.order_status_times(Tables(spark, data_dir))
 
 
-def update_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_status.update_order_status(Tables(spark, data_dir))
+def update_order_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The order snapshot after the status log; the run also publishes the full updated orders and
+    the units given back to stock."""
+    t = Tables(spark, data_dir)
+
+    def build():
+        return {"result": order_status.update_order_status(t), "orders": order_status.updated_orders(t, as_of),
+                "stock_returns": order_status.stock_given_back(t)}
+    inputs = [t.path(n) for n in ("order_status_history", "shop_orders", "order_lines")]
+    return materialized(spark, "order-status", inputs, {"as_of": as_of}, build)["result"]
 
 
 # --- checkout and order placement --------------------------------------------------------------
@@ -266,15 +293,34 @@ def clear_checked_out_carts(spark: SparkSession, data_dir: str, as_of: str = DEF
 
 
 def place_direct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return direct_orders.place_direct_orders(Tables(spark, data_dir))
+    """Decisions on staff orders; the run also publishes orders, lines, history rows and stock."""
+    t = Tables(spark, data_dir)
+
+    def build():
+        decisions = direct_orders.place_direct_orders(t).checkpoint()
+        return {"decisions": decisions, **direct_orders.direct_order_outputs(t, decisions)}
+    inputs = [t.path(n) for n in ("carts", "customers", "products", "shop_orders")]
+    return materialized(spark, "direct-orders", inputs, {}, build)["decisions"]
 
 
 def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return onboarding.onboard_products(Tables(spark, data_dir))
+    """Submission results; the run also publishes the accepted products to append."""
+    t = Tables(spark, data_dir)
+
+    def build():
+        results = onboarding.onboard_products(t).checkpoint()
+        return {"results": results, "append": onboarding.products_to_append(t, results)}
+    return materialized(spark, "onboard-products", [t.path("products")], {}, build)["results"]
 
 
 def onboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return onboarding.onboard_customers(Tables(spark, data_dir))
+    """Sign-up results; the run also publishes the accepted customers to append."""
+    t = Tables(spark, data_dir)
+
+    def build():
+        results = onboarding.onboard_customers(t).checkpoint()
+        return {"results": results, "append": onboarding.customers_to_append(t, results)}
+    return materialized(spark, "onboard-customers", [t.path("customers")], {}, build)["results"]
 
 
 # --- audits ------------------------------------------------------------------------------------
@@ -304,7 +350,14 @@ def append_order_batch(spark: SparkSession, data_dir: str, store_root: str | Non
 
 
 def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.cascade_delete_customers(Tables(spark, data_dir))
+    """Delete outcomes; the run also publishes the customers and carts after the delete."""
+    t = Tables(spark, data_dir)
+
+    def build():
+        return {"outcomes": maintenance.cascade_delete_customers(t), "customers": maintenance.customers_after_delete(t),
+                "carts": maintenance.carts_after_delete(t)}
+    inputs = [t.path(n) for n in ("customers", "shop_orders", "carts")]
+    return materialized(spark, "cascade-delete", inputs, {}, build)["outcomes"]
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

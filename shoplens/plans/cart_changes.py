@@ -122,9 +122,8 @@ def upsert_cart_items(t: Tables, changes: DataFrame | None = None) -> DataFrame:
     return applied_changes(t, changes).select("change_id", "cart_id", "status", "quantity_after")
 
 
-def new_cart_lines(t: Tables, changes: DataFrame | None = None) -> DataFrame:
+def new_cart_lines(t: Tables, applied: DataFrame) -> DataFrame:
     """Cart-line state after the changes: untouched stored lines plus the final state of touched keys."""
-    applied = applied_changes(t, changes)
     final = (applied.filter(F.col("last_of_key"))
              .select("cart_id", "product_id", "variant_id", F.col("quantity_after").alias("quantity"),
                      "requested_at"))
@@ -143,9 +142,9 @@ def new_cart_lines(t: Tables, changes: DataFrame | None = None) -> DataFrame:
                        F.col("start_price").alias("unit_price")).unionByName(touched_rows)
 
 
-def touched_carts(t: Tables, changes: DataFrame | None = None) -> DataFrame:
+def touched_carts(t: Tables, applied: DataFrame) -> DataFrame:
     """Carts with their new updated_at (last applied change time); carts not yet stored are created."""
-    applied = applied_changes(t, changes).filter(F.col("status").isin("OK", "REMOVED"))
+    applied = applied.filter(F.col("status").isin("OK", "REMOVED"))
     last = applied.groupBy("cart_id").agg(F.max("requested_at").alias("updated_at"))
     known = t.carts.select("cart_id", F.lit(True).alias("existed"))
     return last.join(known, "cart_id", "left").select(

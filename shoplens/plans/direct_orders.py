@@ -91,3 +91,29 @@ def place_direct_orders(t: Tables) -> DataFrame:
               .withColumn("order_total", (F.col("subtotal") + F.col("shipping_cost") + F.col("tax_amount")).cast(D20)))
     return priced.select("cart_id", "status", "order_number",
                          *[F.when(ok, F.col(c)).alias(c) for c in ("subtotal", "shipping_cost", "tax_amount", "order_total")])
+
+
+def direct_order_outputs(t: Tables, decisions: DataFrame) -> dict[str, DataFrame]:
+    """Orders, lines, confirmed history rows and product stock after the OK staff orders."""
+    ok = decisions.filter(F.col("status") == "OK")
+    req = direct_requests(t).select("cart_id", "customer_id", "shipping_method", "updated_at", "items")
+    orders = ok.join(req, "cart_id").select(
+        "order_number", "customer_id", F.lit("confirmed").alias("status"), "subtotal",
+        F.lit(0).cast(DecimalType(10, 2)).alias("discount_amount"), "shipping_cost", "tax_amount", "order_total",
+        F.lit("USD").alias("currency"), F.coalesce(F.col("shipping_method"), F.lit("standard")).alias("shipping_method"),
+        F.col("updated_at").alias("created_at"))
+    merged = (cart_items(t, req.join(ok.select("cart_id"), "cart_id", "left_semi").select("cart_id", "items"))
+              .groupBy("cart_id", "product_id").agg(F.sum("quantity").alias("quantity")))
+    p = t.products.select("product_id", F.col("name").alias("product_name"), "sku", F.col("price").alias("unit_price"),
+                          F.col("stock_level"))
+    lines = (merged.join(ok.select("cart_id", "order_number"), "cart_id").join(p, "product_id")
+             .select("order_number", "product_id", "product_name", "sku", F.col("quantity").cast("int").alias("quantity"),
+                     "unit_price", (F.col("quantity") * F.col("unit_price")).cast(D20).alias("line_total")))
+    history = orders.select("order_number", F.lit(None).cast("string").alias("from_status"),
+                            F.lit("confirmed").alias("to_status"), F.lit("Order placed by staff").alias("note"),
+                            F.lit("system").alias("changed_by"), "created_at")
+    stock = (lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units_out"))
+             .join(p.select("product_id", "stock_level"), "product_id")
+             .select("product_id", F.col("stock_level").alias("stock_before"), "units_out",
+                     (F.col("stock_level") - F.col("units_out")).alias("stock_after")))
+    return {"orders": orders, "lines": lines, "history_rows": history, "stock_after": stock}

@@ -147,9 +147,9 @@ def states_after(replayed: DataFrame) -> DataFrame:
     return last.select("account_id", F.col("s.failures_after").alias("failures"), F.col("s.locked_until").alias("locked_until"))
 
 
-def account_state_after(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
+def account_state_after(replayed: DataFrame) -> DataFrame:
     """Each account's final failure count, lock time and last successful login after the replay."""
-    r = replayed_attempts(t, attempts).filter(F.col("account_id").isNotNull())
+    r = replayed.filter(F.col("account_id").isNotNull())
     last = (r.groupBy("account_id")
             .agg(F.max_by(F.struct("failures_after", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s"),
                  F.max(F.when(F.col("status") == "OK", F.col("attempted_at"))).alias("last_login_at")))
@@ -157,8 +157,8 @@ def account_state_after(t: Tables, attempts: DataFrame | None = None) -> DataFra
                        F.col("s.locked_until").alias("locked_until"), "last_login_at")
 
 
-def sessions(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
+def sessions(replayed: DataFrame) -> DataFrame:
     """One session row per OK attempt."""
-    return (replayed_attempts(t, attempts).filter(F.col("status") == "OK")
+    return (replayed.filter(F.col("status") == "OK")
             .select("attempt_id", "account_id", F.col("attempted_at").alias("created_at"),
                     F.col("session_expires_at").alias("expires_at")))

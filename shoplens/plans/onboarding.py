@@ -48,3 +48,19 @@ def onboard_customers(t: Tables, signups: DataFrame | None = None) -> DataFrame:
     return j.select("customer_id", status.alias("status"), F.when(ok, F.col("norm_email")).alias("email"),
                     F.when(ok, strip_blanks(F.col("first_name"))).alias("first_name"),
                     F.when(ok, strip_blanks(F.col("last_name"))).alias("last_name"))
+
+
+def products_to_append(t: Tables, results: DataFrame) -> DataFrame:
+    """Accepted submissions as catalog rows: active, stock defaulting to 0."""
+    ok = results.filter(F.col("status") == "OK").select("product_id", F.col("sku").alias("new_sku"), "slug")
+    sub = t.products.select("product_id", "category_id", "name", "price", "stock_level")
+    return (ok.join(sub, "product_id")
+            .select("product_id", "category_id", F.col("new_sku").alias("sku"), "name", "slug", "price",
+                    F.coalesce(F.col("stock_level"), F.lit(0)).alias("stock_level"), F.lit(True).alias("is_active")))
+
+
+def customers_to_append(t: Tables, results: DataFrame) -> DataFrame:
+    """Accepted sign-ups as customer rows with normalised names and e-mail."""
+    ok = results.filter(F.col("status") == "OK")
+    return ok.join(t.customers.select("customer_id", "phone"), "customer_id").select(
+        "customer_id", "first_name", "last_name", "email", "phone")

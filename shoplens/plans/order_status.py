@@ -73,3 +73,22 @@ def stock_given_back(t: Tables, history: DataFrame | None = None) -> DataFrame:
     orders = t.shop_orders.select("order_id").join(per, "order_id", "left_semi")
     return (t.order_lines.join(orders, "order_id", "left_semi")
             .groupBy("product_id", "variant_id").agg(F.sum("quantity").cast("bigint").alias("restored_units")))
+
+
+def updated_orders(t: Tables, as_of: str, history: DataFrame | None = None) -> DataFrame:
+    """The order snapshot with the log applied; updated_at moves to ``as_of`` on changed orders."""
+    from shoplens.functions.time import as_of_lit
+
+    upd = update_order_status(t, history)
+    cols = ["status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason"]
+    o = t.shop_orders
+    j = o.join(upd.select("order_id", *[F.col(c).alias("_new_" + c) for c in cols]), "order_id", "left")
+    changed = None
+    for c in cols:
+        same = F.col(c).eqNullSafe(F.col("_new_" + c))
+        changed = ~same if changed is None else changed | ~same
+    out = j
+    for c in cols:
+        out = out.withColumn(c, F.col("_new_" + c))
+    out = out.withColumn("updated_at", F.when(changed, as_of_lit(as_of)).otherwise(F.col("updated_at")))
+    return out.select(*o.columns)

@@ -9,6 +9,8 @@ same version number and overwrites the unpublished folders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -52,10 +54,22 @@ class TableStore:
         paths = self.published_paths().get(table)
         if not paths:
             return None
-        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        # each published folder is its own base, so only partitions inside it (e.g. order month)
+        # become columns, never the version folder
+        if schema is None:
+            schema = self._schema_of(paths)
+        frames = [self.spark.read.option("basePath", p).schema(schema).parquet(p) for p in paths]
+        return reduce(DataFrame.unionByName, frames)
+
+    def _schema_of(self, paths: list[str]) -> StructType:
+        """Schema of the first folder holding data files (a run may publish an empty folder)."""
+        for path in paths:
+            try:
+                return self.spark.read.option("basePath", path).parquet(path).schema
+            except Exception as err:
+                if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                    raise
+        raise ValueError(f"no data files under {paths}")
 
     def stage(self, table: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/{table}/v={version}"

@@ -80,3 +80,10 @@ def test_column_defaults_fill_nulls(spark):
           .withColumn("discount_amount", F.lit(None).cast("decimal(10,2)")), "shop_orders").first()
     assert full.status == "pending" and full.currency == "USD" and str(full.shipping_cost) == "0.00"
     assert full.created_at is not None
+
+
+def test_published_tables_keep_their_columns(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    df = spark.createDataFrame([(1, "a")], "id bigint, name string")
+    store.publish(1, {"t": [store.stage("t", df, 1)]})
+    assert store.read("t").columns == ["id", "name"]

@@ -252,8 +252,10 @@ def update_order_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     t = Tables(spark, data_dir)
 
     def build():
-        return {"result": order_status.update_order_status(t), "orders": order_status.updated_orders(t, as_of),
-                "stock_returns": order_status.stock_given_back(t)}
+        per = order_status.per_order_changes(t).checkpoint()
+        result = order_status.update_order_status(t, per=per).checkpoint()
+        return {"result": result, "orders": order_status.updated_orders(t, as_of, result),
+                "stock_returns": order_status.stock_given_back(t, per=per)}
     inputs = [t.path(n) for n in ("order_status_history", "shop_orders", "order_lines")]
     return materialized(spark, "order-status", inputs, {"as_of": as_of}, build)["result"]
 
@@ -354,8 +356,9 @@ def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
 
     def build():
-        return {"outcomes": maintenance.cascade_delete_customers(t), "customers": maintenance.customers_after_delete(t),
-                "carts": maintenance.carts_after_delete(t)}
+        outcomes = maintenance.cascade_delete_customers(t).checkpoint()
+        return {"outcomes": outcomes, "customers": maintenance.customers_after_delete(t, outcomes),
+                "carts": maintenance.carts_after_delete(t, outcomes)}
     inputs = [t.path(n) for n in ("customers", "shop_orders", "carts")]
     return materialized(spark, "cascade-delete", inputs, {}, build)["outcomes"]
 

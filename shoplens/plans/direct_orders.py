@@ -96,7 +96,7 @@ def place_direct_orders(t: Tables) -> DataFrame:
 def direct_order_outputs(t: Tables, decisions: DataFrame) -> dict[str, DataFrame]:
     """Orders, lines, confirmed history rows and product stock after the OK staff orders."""
     ok = decisions.filter(F.col("status") == "OK")
-    req = direct_requests(t).select("cart_id", "customer_id", "shipping_method", "updated_at", "items")
+    req = t.carts.select("cart_id", "customer_id", "shipping_method", "updated_at", "items")
     orders = ok.join(req, "cart_id").select(
         "order_number", "customer_id", F.lit("confirmed").alias("status"), "subtotal",
         F.lit(0).cast(DecimalType(10, 2)).alias("discount_amount"), "shipping_cost", "tax_amount", "order_total",

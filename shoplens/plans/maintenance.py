@@ -38,14 +38,13 @@ def cascade_delete_customers(t: Tables) -> DataFrame:
                     F.when(deleted, F.coalesce(F.col("n_carts"), F.lit(0))).otherwise(0).cast("bigint").alias("carts_detached"))
 
 
-def customers_after_delete(t: Tables) -> DataFrame:
-    gone = cascade_delete_customers(t).filter(F.col("outcome") == "DELETED").select("customer_id")
+def customers_after_delete(t: Tables, outcomes: DataFrame) -> DataFrame:
+    gone = outcomes.filter(F.col("outcome") == "DELETED").select("customer_id")
     return t.customers.join(gone, "customer_id", "left_anti")
 
 
-def carts_after_delete(t: Tables) -> DataFrame:
-    gone = cascade_delete_customers(t).filter(F.col("outcome") == "DELETED").select(
-        "customer_id", F.lit(True).alias("_gone"))
+def carts_after_delete(t: Tables, outcomes: DataFrame) -> DataFrame:
+    gone = outcomes.filter(F.col("outcome") == "DELETED").select("customer_id", F.lit(True).alias("_gone"))
     c = t.carts.join(gone, "customer_id", "left")
     return c.withColumn("customer_id", F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(
         F.col("customer_id"))).drop("_gone").select(*t.carts.columns)

@@ -49,9 +49,14 @@ def _per_order(h: DataFrame) -> DataFrame:
         F.max(F.when(into_cancel, F.lit(1))).alias("enters_cancel"))
 
 
-def update_order_status(t: Tables, history: DataFrame | None = None) -> DataFrame:
+def per_order_changes(t: Tables, history: DataFrame | None = None) -> DataFrame:
+    """The log reduced to one row per order (last status, first times, last cancel note, cancel entry)."""
+    return _per_order(normalised_changes(t, history))
+
+
+def update_order_status(t: Tables, history: DataFrame | None = None, per: DataFrame | None = None) -> DataFrame:
     """Order snapshot after the log: status, first fulfilment times, cancel reason, restored units."""
-    per = _per_order(normalised_changes(t, history))
+    per = per if per is not None else per_order_changes(t, history)
     units = t.order_lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     o = t.shop_orders.select("order_id", "status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason")
     j = o.join(per, "order_id", "left").join(units, "order_id", "left")
@@ -67,19 +72,20 @@ def update_order_status(t: Tables, history: DataFrame | None = None) -> DataFram
         .cast("bigint").alias("restored_units"))
 
 
-def stock_given_back(t: Tables, history: DataFrame | None = None) -> DataFrame:
+def stock_given_back(t: Tables, history: DataFrame | None = None, per: DataFrame | None = None) -> DataFrame:
     """Units returned per stock key by orders that enter cancelled in the log, once per order."""
-    per = _per_order(normalised_changes(t, history)).filter(F.col("enters_cancel") == 1).select("order_id")
+    per = per if per is not None else per_order_changes(t, history)
+    per = per.filter(F.col("enters_cancel") == 1).select("order_id")
     orders = t.shop_orders.select("order_id").join(per, "order_id", "left_semi")
     return (t.order_lines.join(orders, "order_id", "left_semi")
             .groupBy("product_id", "variant_id").agg(F.sum("quantity").cast("bigint").alias("restored_units")))
 
 
-def updated_orders(t: Tables, as_of: str, history: DataFrame | None = None) -> DataFrame:
-    """The order snapshot with the log applied; updated_at moves to ``as_of`` on changed orders."""
+def updated_orders(t: Tables, as_of: str, upd: DataFrame) -> DataFrame:
+    """The order snapshot with the log applied (``upd`` from update_order_status); updated_at moves
+    to ``as_of`` on changed orders."""
     from shoplens.functions.time import as_of_lit
 
-    upd = update_order_status(t, history)
     cols = ["status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason"]
     o = t.shop_orders
     j = o.join(upd.select("order_id", *[F.col(c).alias("_new_" + c) for c in cols]), "order_id", "left")

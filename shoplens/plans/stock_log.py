@@ -119,9 +119,12 @@ def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             in_first = False
             prod, delta, opening = prod[run:], delta[run:], opening[run:]
-        for i in range(len(prod)):
-            if prod[i] != cur:
-                cur, level = prod[i], int(opening[i])
+        # only the partition's last run matters here: earlier runs start and end inside it
+        changes = np.nonzero(prod[1:] != prod[:-1])[0]
+        start = int(changes[-1]) + 1 if len(changes) else 0
+        if prod[start] != cur:
+            cur, level = prod[start], int(opening[start])
+        for i in range(start, len(prod)):
             nxt = level + int(delta[i])
             if nxt >= 0:
                 level = nxt

@@ -77,3 +77,23 @@ def test_refusal_function_matches_direct_replay():
                 if level + d >= 0:
                     level += d
             assert stock_log.apply_pieces(a, b, c, start) == level
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_replays_with_small_arrow_batches(spark, odd_dir, partitions):
+    """Runs that cross Arrow batch boundaries inside a task keep their state."""
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        t = Tables(spark, odd_dir)
+        rejects, alerts = sequential.stock_replay(odd_dir)
+        r = stock_log.stock_replay(t, partitions=partitions)
+        assert {x.movement_id: x.level_before for x in stock_log.rejects_of(r).collect()} == rejects
+        assert {x.movement_id: x.stock_level for x in stock_log.alerts_of(t, r).collect()} == alerts
+        expected, _ = sequential.login_replay(odd_dir)
+        got = {x.attempt_id: (x.account_id, x.status, x.session_expires_at) for x in logins.login_decisions(t).collect()}
+        assert got == expected
+        got = {x.change_id: (x.cart_id, x.status, x.quantity_after) for x in cart_changes.upsert_cart_items(t).collect()}
+        assert got == sequential.cart_replay(odd_dir)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)

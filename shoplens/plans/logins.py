@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from shoplens.functions.text import normal_email
 from shoplens.operators.replay import replay
+from shoplens.plans import login_epochs
 from shoplens.sources.tables import Tables
 
 LOCK_AFTER_FAILURES = 5
@@ -114,13 +115,44 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
-    """Every distinct attempt with its decision and the account state after it."""
+    """Every distinct attempt with its decision and the account state after it.
+
+    Attempts of suspended or unverified accounts never change the state, so they are decided
+    row by row; the others are decided by ``login_epochs`` without gathering an account in one task.
+    """
     m = matched_attempts(t, attempts, saved)
-    unmatched = m.filter(F.col("account_id").isNull()).select(
+    unmatched = _unmatched(m)
+    matched = m.filter(F.col("account_id").isNotNull())
+    static = F.col("account_status").isin("suspended", "unverified")
+    fixed = matched.filter(static)
+    locked = F.coalesce(F.col("start_locked_until") > F.col("attempted_at"), F.lit(False))
+    fixed_rows = fixed.select(
+        "attempt_id", "account_id",
+        F.when(locked, "ACCOUNT_LOCKED").when(F.col("account_status") == "suspended", "SUSPENDED")
+        .otherwise("UNVERIFIED").alias("status"),
+        "attempted_at", F.lit(None).cast("timestamp_ntz").alias("session_expires_at"),
+        F.col("start_locked_until").alias("locked_until"), F.lit(0).cast("bigint").alias("lock_set"),
+        F.col("start_failures").cast("bigint").alias("failures_after"))
+    normal = matched.filter(~static | F.col("account_status").isNull())
+    decided = login_epochs.decide_normal_accounts(normal.select(
+        "attempt_id", "password_ok", "attempted_at", "account_id", "start_failures", "start_locked_until"))
+    return decided.unionByName(fixed_rows).unionByName(unmatched)
+
+
+def _unmatched(m: DataFrame) -> DataFrame:
+    return m.filter(F.col("account_id").isNull()).select(
         "attempt_id", F.lit(None).cast("bigint").alias("account_id"), F.lit("INVALID_CREDENTIALS").alias("status"),
         "attempted_at", F.lit(None).cast("timestamp_ntz").alias("session_expires_at"),
         F.lit(None).cast("timestamp_ntz").alias("locked_until"), F.lit(0).cast("bigint").alias("lock_set"),
         F.lit(None).cast("bigint").alias("failures_after"))
+
+
+def replayed_attempts_by_account(t: Tables, attempts: DataFrame | None = None,
+                                 saved: DataFrame | None = None) -> DataFrame:
+    """The same decisions by walking each account's attempts in one task (a second formulation,
+    fine when no account is large)."""
+    m = matched_attempts(t, attempts, saved)
+    unmatched = _unmatched(m)
     matched = m.filter(F.col("account_id").isNotNull())
     decided = replay(matched, ["account_id"], ["attempted_at", "attempt_id"], _scan, DECISION_SCHEMA)
     return decided.unionByName(unmatched)

@@ -114,11 +114,17 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "lock_set": np.asarray(lock_set, dtype=np.int64), "failures_after": np.asarray(fails_out, dtype=np.int64)})
 
 
-def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
+MAX_WALK = 1_000_000  # attempts of one account that one task may walk in order
+
+
+def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None,
+                      max_walk: int = MAX_WALK) -> DataFrame:
     """Every distinct attempt with its decision and the account state after it.
 
-    Attempts of suspended or unverified accounts never change the state, so they are decided
-    row by row; the others are decided by ``login_epochs`` without gathering an account in one task.
+    Attempts of suspended or unverified accounts never change the state, so they are decided row
+    by row. The others are walked in order per account when the largest account (counted first)
+    has at most ``max_walk`` attempts; otherwise they are decided by lock epochs
+    (``login_epochs``), which never gathers an account in one task. Both give the same result.
     """
     m = matched_attempts(t, attempts, saved)
     unmatched = _unmatched(m)
@@ -134,8 +140,13 @@ def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataF
         F.col("start_locked_until").alias("locked_until"), F.lit(0).cast("bigint").alias("lock_set"),
         F.col("start_failures").cast("bigint").alias("failures_after"))
     normal = matched.filter(~static | F.col("account_status").isNull())
-    decided = login_epochs.decide_normal_accounts(normal.select(
-        "attempt_id", "password_ok", "attempted_at", "account_id", "start_failures", "start_locked_until"))
+    largest = normal.groupBy("account_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_walk:
+        # every account is small enough for one task: walk each account's attempts in order
+        decided = replay(normal, ["account_id"], ["attempted_at", "attempt_id"], _scan, DECISION_SCHEMA)
+    else:
+        decided = login_epochs.decide_normal_accounts(normal.select(
+            "attempt_id", "password_ok", "attempted_at", "account_id", "start_failures", "start_locked_until"))
     return decided.unionByName(fixed_rows).unionByName(unmatched)
 
 

@@ -67,7 +67,18 @@ def test_epochs_match_replay_on_random_accounts(spark, sf_dir):
     t = Tables(spark, sf_dir, {"customers": cust_df, "login_attempts": att_df})
     norm = [{**a, "email": a["email"].strip().lower()} for a in attempts]
     want = _reference(accounts, norm)
-    got = {r.attempt_id: (r.status, r.failures_after, r.locked_until, r.lock_set)
-           for r in logins.replayed_attempts(t).collect()}
-    assert got == want
+    for max_walk in (0, 10_000):  # by lock epochs, then walked per account
+        got = {r.attempt_id: (r.status, r.failures_after, r.locked_until, r.lock_set)
+               for r in logins.replayed_attempts(t, max_walk=max_walk).collect()}
+        assert got == want
     assert sum(v[3] for v in want.values()) > 10  # the data really has many lock episodes
+
+
+def test_epochs_match_replay_on_odd_tables(spark, odd_dir):
+    from tests import sequential
+
+    t = Tables(spark, odd_dir)
+    expected, locks = sequential.login_replay(odd_dir)
+    rows = logins.replayed_attempts(t, max_walk=0).collect()
+    assert {r.attempt_id: (r.account_id, r.status, r.session_expires_at) for r in rows} == expected
+    assert {r.attempt_id: (r.account_id, r.locked_until) for r in rows if r.lock_set == 1} == locks

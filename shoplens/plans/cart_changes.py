@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 from shoplens.operators.carts import cart_items, variants
 from shoplens.operators.replay import NULL_KEY, key_col, replay
+from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
 APPLIED_SCHEMA = StructType([
@@ -106,10 +107,19 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pending
 
 
-def applied_changes(t: Tables, changes: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
-    """Every distinct change with its status and the line quantity after it."""
-    return replay(changes_with_context(t, changes, saved), ["cart_id", "product_id", "vkey"],
-                  ["requested_at", "change_id"], _scan, APPLIED_SCHEMA)
+def applied_changes(t: Tables, changes: DataFrame | None = None, saved: DataFrame | None = None,
+                    max_walk: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Every distinct change with its status and the line quantity after it.
+
+    When the largest line key (counted first) has at most ``max_walk`` changes, each key is walked
+    in order in one task; otherwise keys are range-partitioned and split (``applied_changes_split``).
+    """
+    ctx = changes_with_context(t, changes, saved)
+    limit = MAX_WALK if max_walk is None else max_walk
+    largest = ctx.groupBy("cart_id", "product_id", "vkey").count().agg(F.max("count")).first()[0] or 0
+    if largest <= limit:
+        return replay(ctx, ["cart_id", "product_id", "vkey"], ["requested_at", "change_id"], _scan, APPLIED_SCHEMA)
+    return applied_changes_split(ctx, partitions)
 
 
 def quantities_after(applied: DataFrame) -> DataFrame:
@@ -149,3 +159,198 @@ def touched_carts(t: Tables, applied: DataFrame) -> DataFrame:
     known = t.carts.select("cart_id", F.lit(True).alias("existed"))
     return last.join(known, "cart_id", "left").select(
         "cart_id", "updated_at", F.coalesce(F.col("existed"), F.lit(False)).alias("existed"))
+
+
+# --- splitting a large line key over tasks --------------------------------------------------------
+
+LOW = -(2 ** 62)  # lower end of the start quantities a summary covers
+MAX_WALK = 1_000_000  # changes of one line key that one task may walk in order
+
+
+def compose_line_changes(deltas: np.ndarray, stock: int | None) -> tuple[np.ndarray, ...]:
+    """The line rule over a run of changes as a function of the start quantity q.
+
+    Pieces (a, b, const, v), sorted by a: a start q with a <= q < b (b = -1: no upper end) ends at
+    v when ``const``, else at q + v. A change d over stock s: q + d > s leaves q (refused); else
+    d <= 0 removes the line (0) and d > 0 adds d.
+    """
+    a = np.array([LOW], dtype=np.int64)
+    b = np.array([-1], dtype=np.int64)
+    const = np.array([False])
+    v = np.array([0], dtype=np.int64)
+    for d in deltas:
+        d = int(d)
+        if stock is None:
+            cut = np.full(len(a), np.iinfo(np.int64).max // 2, dtype=np.int64)  # never refused
+        else:
+            cut = stock - d - v + 1  # shift pieces: start q >= cut is refused
+        new_a, new_b, new_c, new_v = [], [], [], []
+        for i in range(len(a)):
+            if const[i]:
+                k = int(v[i])
+                if stock is not None and k + d > stock:
+                    nk = k
+                elif d <= 0:
+                    nk = 0
+                else:
+                    nk = k + d
+                new_a.append(a[i]); new_b.append(b[i]); new_c.append(True); new_v.append(nk)
+                continue
+            lo, hi, c, ct = int(a[i]), int(b[i]), int(v[i]), int(cut[i])
+            below_hi = ct if hi < 0 else min(ct, hi)
+            if lo < below_hi:  # accepted part
+                new_a.append(lo); new_b.append(below_hi if (hi < 0 or below_hi < hi) else hi)
+                if d <= 0:
+                    new_c.append(True); new_v.append(0)
+                else:
+                    new_c.append(False); new_v.append(c + d)
+            if hi < 0 or ct < hi:  # refused part
+                start = max(lo, ct)
+                new_a.append(start); new_b.append(hi); new_c.append(False); new_v.append(c)
+        a = np.array(new_a, dtype=np.int64)
+        b = np.array(new_b, dtype=np.int64)
+        const = np.array(new_c)
+        v = np.array(new_v, dtype=np.int64)
+        if len(a) > 1:
+            joins = (const[1:] == const[:-1]) & (v[1:] == v[:-1]) & (b[:-1] == a[1:])
+            if joins.any():
+                heads = np.concatenate([[True], ~joins])
+                tails = np.concatenate([~joins, [True]])
+                a, b, const, v = a[heads], b[tails], const[heads], v[heads]
+    return a, b, const, v
+
+
+def apply_line_pieces(a, b, const, v, q: int) -> int:
+    i = int(np.searchsorted(np.asarray(a), q, side="right")) - 1
+    return int(v[i]) if const[i] else q + int(v[i])
+
+
+LINE_SUMMARY = StructType([
+    StructField("pid", IntegerType()), StructField("first_key", StringType()), StructField("first_start", LongType()),
+    StructField("a", ArrayType(LongType())), StructField("b", ArrayType(LongType())),
+    StructField("const", ArrayType(BooleanType())), StructField("v", ArrayType(LongType())),
+    StructField("last_key", StringType()), StructField("last_end", LongType()),
+])
+
+
+def _line_key(b: pd.DataFrame) -> np.ndarray:
+    return (b["cart_id"].astype(str) + "|" + b["product_id"].astype(str) + "|" + b["vkey"].astype(str)).to_numpy()
+
+
+def _active(b: pd.DataFrame) -> np.ndarray:
+    return b["product_active"].fillna(False).astype(bool).to_numpy()
+
+
+def _start_qty(b: pd.DataFrame) -> np.ndarray:
+    return b["start_qty"].fillna(0).astype("int64").to_numpy()
+
+
+def _line_step(q: int, d: int, active: bool, stock) -> tuple[str, int]:
+    if not active:
+        return "NOT_FOUND", q
+    if stock is not None and not pd.isna(stock) and q + d > int(stock):
+        return "INSUFFICIENT_STOCK", q
+    if d <= 0:
+        return "REMOVED", 0
+    return "OK", q + d
+
+
+def _summarise_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pid, first, first_start, first_rows = None, None, None, []
+    cur, q, in_first, stock_first, active_first = None, 0, True, None, True
+    for b in batches:
+        if b.empty:
+            continue
+        keys, delta, active, starts = _line_key(b), b["quantity"].to_numpy(dtype=np.int64), _active(b), _start_qty(b)
+        stock = b["stock"].to_numpy()
+        if first is None:
+            pid, first, first_start = int(b["_pid"].iloc[0]), keys[0], int(starts[0])
+            stock_first = None if pd.isna(stock[0]) else int(stock[0])
+            active_first = bool(active[0])
+        if in_first:
+            other = keys != first
+            run = int(np.argmax(other)) if other.any() else len(keys)
+            first_rows.append(delta[:run])
+            if run == len(keys):
+                continue
+            in_first = False
+            keys, delta, active, starts, stock = keys[run:], delta[run:], active[run:], starts[run:], stock[run:]
+        changes = np.nonzero(keys[1:] != keys[:-1])[0]
+        begin = int(changes[-1]) + 1 if len(changes) else 0
+        if keys[begin] != cur:
+            cur, q = keys[begin], int(starts[begin])
+        for i in range(begin, len(keys)):
+            q = _line_step(q, int(delta[i]), bool(active[i]), stock[i])[1]
+    if first is None:
+        return
+    deltas = np.concatenate(first_rows)
+    if active_first:
+        a, bb, const, v = compose_line_changes(deltas, stock_first)
+    else:  # changes of an unknown or inactive product leave the line as it is
+        a, bb, const, v = np.array([LOW]), np.array([-1]), np.array([False]), np.array([0])
+    yield pd.DataFrame({"pid": [pid], "first_key": [first], "first_start": [first_start], "a": [a.tolist()],
+                        "b": [bb.tolist()], "const": [const.tolist()], "v": [v.tolist()],
+                        "last_key": [first if in_first else cur], "last_end": [None if in_first else q]})
+
+
+def chain_line_starts(summaries: list[dict]) -> tuple[dict[int, int], set[int]]:
+    """Start quantity of each partition's leading run, and the partitions whose last run continues
+    in the next non-empty partition (one summary per partition: a bounded table)."""
+    starts: dict[int, int] = {}
+    continued: set[int] = set()
+    prev_pid, prev_last, prev_end = None, None, None
+    for s in sorted(summaries, key=lambda r: r["pid"]):
+        cont = s["first_key"] == prev_last
+        if cont:
+            continued.add(prev_pid)
+        start = prev_end if cont else s["first_start"]
+        starts[s["pid"]] = start
+        first_end = apply_line_pieces(s["a"], s["b"], s["const"], s["v"], start)
+        end = first_end if s["last_key"] == s["first_key"] else s["last_end"]
+        prev_pid, prev_last, prev_end = s["pid"], s["last_key"], end
+    return starts, continued
+
+
+def _replay_lines_from(starts: dict[int, int], continued: set[int]):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, q, leading, pending, pid = None, 0, True, None, None
+        for b in batches:
+            if b.empty:
+                continue
+            pid = int(b["_pid"].iloc[0])
+            keys, delta, active, st = _line_key(b), b["quantity"].to_numpy(dtype=np.int64), _active(b), _start_qty(b)
+            stock = b["stock"].to_numpy()
+            n = len(b)
+            status, after, last = [None] * n, np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool)
+            if pending is not None:
+                pending.loc[pending.index[-1], "last_of_key"] = keys[0] != cur
+                yield pending
+            for i in range(n):
+                if keys[i] != cur:
+                    if i > 0:
+                        last[i - 1] = True
+                    q = starts[pid] if leading else int(st[i])
+                    cur, leading = keys[i], False
+                status[i], q = _line_step(q, int(delta[i]), bool(active[i]), stock[i])
+                after[i] = q
+            pending = pd.DataFrame({
+                "change_id": b["change_id"], "cart_id": b["cart_id"], "product_id": b["product_id"],
+                "variant_id": b["variant_id"], "requested_at": b["requested_at"], "status": status,
+                "quantity_after": after, "price": b["price"], "last_of_key": last})
+        if pending is not None:
+            pending.loc[pending.index[-1], "last_of_key"] = pid not in continued
+            yield pending
+    return scan
+
+
+def applied_changes_split(ctx: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The cart-line replay with line keys range-partitioned, so a key with very many changes is
+    spread over tasks: per-partition functions of the start quantity, chained, then replayed."""
+    spark = ctx.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = ["cart_id", "product_id", "vkey", "requested_at", "change_id"]
+    laid = ctx.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint().withColumn(
+        "_pid", F.spark_partition_id())
+    starts, continued = chain_line_starts([r.asDict() for r in laid.mapInPandas(_summarise_lines, LINE_SUMMARY).collect()])
+    return laid.mapInPandas(_replay_lines_from(starts, continued), APPLIED_SCHEMA)

@@ -1,5 +1,7 @@
 """Order-dependent jobs equal a plain one-at-a-time replay, on the sample and on the odd tables."""
 
+from collections import Counter
+
 import pytest
 
 from shoplens.plans import cart_changes, checkout, direct_orders, logins, stock_log
@@ -97,3 +99,37 @@ def test_replays_with_small_arrow_batches(spark, odd_dir, partitions):
         assert got == sequential.cart_replay(odd_dir)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+@pytest.mark.parametrize("partitions,batch", [(1, 10000), (7, 10000), (64, 10000), (5, 29)])
+def test_cart_lines_split_across_partitions(spark, odd_dir, partitions, batch):
+    """Line keys cut over partitions (and Arrow batches) replay exactly as one sequence each."""
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        t = Tables(spark, odd_dir)
+        applied = cart_changes.applied_changes(t, max_walk=0, partitions=partitions)
+        got = {r.change_id: (r.cart_id, r.status, r.quantity_after) for r in applied.collect()}
+        assert got == sequential.cart_replay(odd_dir)
+        walked = cart_changes.applied_changes(t)
+        assert Counter(map(tuple, cart_changes.new_cart_lines(t, applied).collect())) == \
+            Counter(map(tuple, cart_changes.new_cart_lines(t, walked).collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_line_function_matches_direct_replay():
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(5)
+    for _ in range(400):
+        stock = rnd.choice([None, 0, 3, 10, 25])
+        deltas = [rnd.choice([-3, -1, 0, 1, 2, 5, 9, 30]) for _ in range(rnd.randint(0, 40))]
+        pieces = cart_changes.compose_line_changes(np.array(deltas, dtype=np.int64), stock)
+        for q in range(-3, 60):
+            x = q
+            for d in deltas:
+                x = cart_changes._line_step(x, d, True, stock)[1]
+            assert cart_changes.apply_line_pieces(*pieces, q) == x

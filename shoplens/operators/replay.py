@@ -32,12 +32,6 @@ def replay(df: DataFrame, keys: list[str], order: list[str], scan: Callable[[Ite
     return sorted_by_key(df, keys, order, partitions).mapInPandas(scan, schema)
 
 
-def key_runs(keys: list[pd.Series]) -> list:
-    """Per row, a hashable key tuple (nulls as NULL_KEY)."""
-    cols = [k.astype("object").where(k.notna(), NULL_KEY).tolist() for k in keys]
-    return list(zip(*cols)) if len(cols) > 1 else cols[0]
-
-
 BUCKET_WIDTH = 1 << 16  # sequence numbers per bucket of the two-level running sum
 
 

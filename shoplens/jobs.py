@@ -414,14 +414,15 @@ def order_status_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- exports -----------------------------------------------------------------------------------
 
 def order_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the order export as CSV (a new folder under the checkpoint root by default); return it read back."""
-    path = out_dir or scratch_dir(spark, "order-export")
+    """Write the order export as CSV into a new folder (under the checkpoint root by default; an
+    existing ``out_dir`` is refused, never replaced); return it read back."""
+    path = out_dir or scratch_dir(spark, "order-export") + "/orders"
     exports.export_orders_csv(Tables(spark, data_dir), path)
     return exports.read_csv(spark, path)
 
 
 def stock_alert_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stock-alert list as CSV with its column headings; return it read back."""
-    path = out_dir or scratch_dir(spark, "alert-export")
+    path = out_dir or scratch_dir(spark, "alert-export") + "/alerts"
     exports.export_alerts_csv(Tables(spark, data_dir), path)
     return exports.read_csv(spark, path)

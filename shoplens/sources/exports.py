@@ -29,7 +29,8 @@ ORDER_HEADINGS = {
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+    # a new folder only: an existing path (perhaps someone else's files) is never replaced
+    (out.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"')
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -1,52 +1,57 @@
 """Publishing several Parquet tables together, and reading what was last published.
 
 Plain Parquet has no multi-table transaction. Each run writes its tables into fresh folders
-(``<root>/<table>/v=<version>``), then writes one small manifest (``<root>/_manifests/v=<version>``)
-that lists every folder making up each table. Readers use the highest complete manifest, so a run
-that stops before its manifest leaves the published state untouched; the next run reuses the
-same version number and overwrites the unpublished folders.
+(``<root>/<table>/v=<version>-<run id>``, never reusing or replacing an existing folder), then
+writes one small manifest (``<root>/_manifests/v=<version>-<run id>``) listing every folder that
+makes up each table. Readers use the highest complete manifest, so a run that stops before its
+manifest leaves the published state untouched; its folders are simply never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()), StructField("path", StringType()),
-                              StructField("v", LongType())])
+                              StructField("v", StringType())])
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run_id = uuid.uuid4().hex[:12]
 
     def _manifests(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests")
+            m = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests")
         except Exception as err:  # no manifest written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
+        return m.withColumn("version", F.split("v", "-").getItem(0).cast("long"))
 
-    def current_version(self) -> int:
+    def _latest(self) -> tuple[int, str | None]:
         m = self._manifests()
         if m is None:
-            return 0
-        row = m.agg(F.max("v").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else 0
+            return 0, None
+        row = m.select("version", "v").distinct().orderBy(F.col("version").desc(), F.col("v").desc()).limit(1).collect()
+        return (int(row[0]["version"]), row[0]["v"]) if row else (0, None)
+
+    def current_version(self) -> int:
+        return self._latest()[0]
 
     def published_paths(self) -> dict[str, list[str]]:
         """Folders of each table in the latest manifest (a handful of rows per version)."""
-        m = self._manifests()
-        v = self.current_version()
-        if m is None or v == 0:
+        version, tag = self._latest()
+        if tag is None:
             return {}
         out: dict[str, list[str]] = {}
-        for r in m.filter(F.col("v") == v).select("table_name", "path").collect():
+        for r in self._manifests().filter(F.col("v") == tag).select("table_name", "path").collect():
             out.setdefault(r["table_name"], []).append(r["path"])
         return out
 
@@ -72,8 +77,9 @@ class TableStore:
         raise ValueError(f"no data files under {paths}")
 
     def stage(self, table: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> str:
-        path = f"{self.root}/{table}/v={version}"
-        w = df.write.mode("overwrite")
+        """Write ``df`` into a new folder of this run; an existing folder is never replaced."""
+        path = f"{self.root}/{table}/v={version}-{self.run_id}"
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
@@ -82,4 +88,4 @@ class TableStore:
     def publish(self, version: int, tables: dict[str, list[str]]) -> None:
         rows = [(name, p) for name, paths in tables.items() for p in paths]
         (self.spark.createDataFrame(rows, "table_name string, path string").coalesce(1)
-         .write.mode("overwrite").json(f"{self.root}/_manifests/v={version}"))
+         .write.mode("errorifexists").json(f"{self.root}/_manifests/v={version}-{self.run_id}"))

@@ -13,9 +13,10 @@ be applied in their final (time, id) order. They are applied with the same repla
 batch jobs, starting from the per-key state saved by the previous micro-batch. Rules that do not
 depend on order (first times per order) skip the buffer.
 
-Every micro-batch writes its outputs, set-aside rows, buffer and state into folders named by its
-batch id and records its progress last; a batch that is retried after a failure rewrites the same
-folders from the same inputs, so a restart repeats and loses no output. Spark's own checkpoint
+Every micro-batch attempt writes its outputs, set-aside rows, buffer and state into new folders
+named by batch id and attempt, and records its progress last. Readers follow only recorded
+attempts (one per batch), so a batch retried after a failure neither repeats nor loses output,
+and nothing written earlier is ever replaced. Spark's own checkpoint
 folder keeps the source offsets. ``finish`` applies what is still buffered once the input has
 been read completely.
 """
@@ -23,12 +24,13 @@ been read completely.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 CHUNK_ROWS = 1 << 20  # rows per chunk of a file when taking the running maximum in two levels
 FINAL_BATCH = 1 << 40  # batch id under which the end-of-input flush is recorded
@@ -88,14 +90,19 @@ class LateAwareStream:
     # -- progress records ---------------------------------------------------------------------
 
     def _progress(self) -> DataFrame | None:
+        """One row per committed micro-batch: its batch id, the attempt whose folders count, and
+        the largest event time seen up to it. A batch retried after a failure may have several
+        complete attempts with equal content; the greatest attempt id is the one read."""
         try:
-            return self.spark.read.schema("max_seen string, batch long").json(f"{self.root}/progress")
+            p = self.spark.read.schema("max_seen string, batch long, attempt string").json(f"{self.root}/progress")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
+        return (p.groupBy("batch").agg(F.max_by(F.struct("attempt", "max_seen"), "attempt").alias("p"))
+                .select("batch", "p.attempt", "p.max_seen"))
 
-    def _last_committed(self, before: int) -> tuple[int, dt.datetime | None] | None:
+    def _last_committed(self, before: int) -> tuple[int, str, dt.datetime | None] | None:
         p = self._progress()
         if p is None:
             return None
@@ -103,33 +110,35 @@ class LateAwareStream:
         if not row:
             return None
         seen = row[0]["max_seen"]
-        return int(row[0]["batch"]), (dt.datetime.fromisoformat(seen) if seen else None)
+        return int(row[0]["batch"]), row[0]["attempt"], (dt.datetime.fromisoformat(seen) if seen else None)
 
-    def _read(self, kind: str, batch: int, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/batch={batch}")
+    def _read(self, kind: str, batch: int, attempt: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/batch={batch}/attempt={attempt}")
 
-    def _write(self, df: DataFrame, kind: str, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{kind}/batch={batch}")
+    def _write(self, df: DataFrame, kind: str, batch: int, attempt: str) -> None:
+        # every attempt writes new folders; nothing written before is replaced
+        df.write.mode("errorifexists").parquet(f"{self.root}/{kind}/batch={batch}/attempt={attempt}")
 
-    def _commit(self, batch: int, max_seen: dt.datetime | None) -> None:
+    def _commit(self, batch: int, attempt: str, max_seen: dt.datetime | None) -> None:
         text = max_seen.isoformat(sep=" ") if max_seen is not None else None
         (self.spark.createDataFrame([(text,)], "max_seen string").coalesce(1)
-         .write.mode("overwrite").json(f"{self.root}/progress/batch={batch}"))
+         .write.mode("errorifexists").json(f"{self.root}/progress/batch={batch}/attempt={attempt}"))
 
     # -- one micro-batch ----------------------------------------------------------------------
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
+        attempt = uuid.uuid4().hex[:12]
         prev = self._last_committed(batch_id)
-        prev_id, seen_before = prev if prev else (None, None)
+        prev_id, prev_attempt, seen_before = prev if prev else (None, None, None)
         marked = mark_late(batch, spec.time_col, seen_before, spec.lateness).checkpoint()
         cols = [f.name for f in spec.schema.fields]
-        self._write(marked.filter("_late").select(*cols), "late", batch_id)
+        self._write(marked.filter("_late").select(*cols), "late", batch_id, attempt)
         batch_max = marked.agg(F.max(spec.time_col)).first()[0]
         max_seen = max([x for x in (seen_before, batch_max) if x is not None], default=None)
         pool = marked.filter(~F.col("_late")).select(*cols)
         if prev_id is not None and spec.buffer:
-            pool = pool.unionByName(self._read("pending", prev_id, spec.schema))
+            pool = pool.unionByName(self._read("pending", prev_id, prev_attempt, spec.schema))
         pool = pool.dropDuplicates([spec.id_col]).checkpoint()
         if spec.buffer and max_seen is not None:
             watermark = F.lit(max_seen - spec.lateness).cast("timestamp_ntz")
@@ -137,16 +146,18 @@ class LateAwareStream:
             ready, keep = pool.filter(ready_cond), pool.filter(~ready_cond)
         else:
             ready, keep = pool, pool.limit(0)
-        self._apply(ready, prev_id, batch_id)
-        self._write(keep, "pending", batch_id)
-        self._commit(batch_id, max_seen)
-
-    def _apply(self, ready: DataFrame, prev_id: int | None, batch_id: int) -> None:
-        state = self._read("state", prev_id, self.handler.state_schema) if prev_id is not None else None
+        self._apply(ready, prev_id, prev_attempt, batch_id, attempt)
+        self._write(keep, "pending", batch_id, attempt)
+        self._commit(batch_id, attempt, max_seen)
+
+    def _apply(self, ready: DataFrame, prev_id: int | None, prev_attempt: str | None, batch_id: int,
+               attempt: str) -> None:
+        state = (self._read("state", prev_id, prev_attempt, self.handler.state_schema)
+                 if prev_id is not None else None)
         outputs, new_state = self.handler.apply(ready, state)
         for name, df in outputs.items():
-            self._write(df, f"out/{name}", batch_id)
-        self._write(new_state, "state", batch_id)
+            self._write(df, f"out/{name}", batch_id, attempt)
+        self._write(new_state, "state", batch_id, attempt)
 
     # -- running ------------------------------------------------------------------------------
 
@@ -165,47 +176,48 @@ class LateAwareStream:
         q.awaitTermination()
 
     def finish(self) -> None:
-        """End of input: apply every buffered event (nothing later can precede them)."""
-        prev = self._last_committed(FINAL_BATCH)
-        if prev is None:
-            return
-        prev_id, seen = prev
-        if prev_id == FINAL_BATCH:
+        """End of input: apply every buffered event (nothing later can precede them).
+
+        The flush is recorded as a final batch; the stream is complete afterwards."""
+        prev = self._last_committed(FINAL_BATCH + 1)
+        if prev is None or prev[0] == FINAL_BATCH:
             return
-        pending = self._read("pending", prev_id, self.spec.schema) if self.spec.buffer else None
-        if pending is not None:
-            self._apply(pending, prev_id, FINAL_BATCH)
+        prev_id, prev_attempt, seen = prev
+        attempt = uuid.uuid4().hex[:12]
+        if self.spec.buffer:
+            pending = self._read("pending", prev_id, prev_attempt, self.spec.schema)
+            self._apply(pending, prev_id, prev_attempt, FINAL_BATCH, attempt)
         else:
-            self._write(self._read("state", prev_id, self.handler.state_schema), "state", FINAL_BATCH)
+            state = self._read("state", prev_id, prev_attempt, self.handler.state_schema)
+            self._write(state, "state", FINAL_BATCH, attempt)
             for name, schema in self.handler.outputs.items():
-                self._write(self.spark.createDataFrame([], schema), f"out/{name}", FINAL_BATCH)
-        self._write(self.spark.createDataFrame([], self.spec.schema), "pending", FINAL_BATCH)
-        self._commit(FINAL_BATCH, seen)
+                self._write(self.spark.createDataFrame([], schema), f"out/{name}", FINAL_BATCH, attempt)
+        self._write(self.spark.createDataFrame([], self.spec.schema), "pending", FINAL_BATCH, attempt)
+        self._write(self.spark.createDataFrame([], self.spec.schema), "late", FINAL_BATCH, attempt)
+        self._commit(FINAL_BATCH, attempt, seen)
 
     # -- results ------------------------------------------------------------------------------
 
     def _committed(self) -> DataFrame:
-        return self._progress().select("batch").distinct()
+        return self._progress().select("batch", "attempt")
 
     def output(self, name: str) -> DataFrame:
         """Everything the committed micro-batches emitted under ``name``."""
-        schema = _with_batch(self.handler.outputs[name])
-        out = self.spark.read.schema(schema).parquet(f"{self.root}/out/{name}")
-        return out.join(self._committed(), "batch", "left_semi").drop("batch")
+        out = self.spark.read.schema(_with_batch(self.handler.outputs[name])).parquet(f"{self.root}/out/{name}")
+        return out.join(self._committed(), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def set_aside(self) -> DataFrame:
-        schema = _with_batch(self.spec.schema)
-        late = self.spark.read.schema(schema).parquet(f"{self.root}/late")
-        return late.join(self._committed(), "batch", "left_semi").drop("batch")
+        late = self.spark.read.schema(_with_batch(self.spec.schema)).parquet(f"{self.root}/late")
+        return late.join(self._committed(), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def state(self) -> DataFrame:
-        prev = self._last_committed(FINAL_BATCH + 1)
-        return self._read("state", prev[0], self.handler.state_schema)
+        batch, attempt, _ = self._last_committed(FINAL_BATCH + 1)
+        return self._read("state", batch, attempt, self.handler.state_schema)
 
 
 def _with_batch(schema: StructType) -> StructType:
-    """A copy of ``schema`` plus the batch-id partition column (the original is left unchanged)."""
-    return StructType(list(schema.fields) + [StructField("batch", LongType())])
+    """A copy of ``schema`` plus the batch and attempt folder columns (the original is unchanged)."""
+    return StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())])
 
 
 def merge_state(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:

@@ -33,3 +33,13 @@ def test_alert_export_headings(spark, sf_dir, tmp_path):
     back = exports.read_csv(spark, path)
     assert back.columns == list(exports.ALERT_HEADINGS.values())
     assert back.count() == stock_alert_list(t).count()
+
+
+def test_export_refuses_an_existing_folder(spark, sf_dir, tmp_path):
+    import pytest
+
+    (tmp_path / "taken").mkdir()
+    (tmp_path / "taken" / "keep.txt").write_text("not ours")
+    with pytest.raises(Exception):
+        exports.export_alerts_csv(Tables(spark, sf_dir), str(tmp_path / "taken"))
+    assert (tmp_path / "taken" / "keep.txt").read_text() == "not ours"

@@ -105,3 +105,15 @@ def test_set_aside_rows_are_the_late_ones(spark, odd_dir, tmp_path):
     # every id that is never kept appears among the set-aside rows
     assert all_ids - kept <= {r[id_col] for r in late}
     assert SCHEMAS[table].fieldNames() == job.set_aside().columns
+
+
+def test_uncommitted_attempt_is_ignored(spark, odd_dir, tmp_path):
+    table = "stock_movements"
+    handler, output, fn = CASES[table]
+    root = str(tmp_path / "run")
+    job = sj.run_to_end(spark, odd_dir, table, handler, source=None, root=root)
+    before = _stream_rows(job, output)
+    # an attempt that wrote outputs but stopped before recording its progress
+    junk = spark.createDataFrame([(1, 2, "X", "made-up", 1, 1, None)], handler.outputs[output])
+    junk.write.parquet(f"{root}/out/{output}/batch=0/attempt=zzzzzzzzzzzz")
+    assert _stream_rows(job, output) == before

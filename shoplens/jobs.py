@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import DEFAULT_AS_OF
-from shoplens.operators import carts, customers, dashboard, fraud, orders, payments, products, sketches, stock
+from shoplens.operators import (
+    carts, customers, dashboard, fraud, insights, orders, payments, products, sketches, stock,
+)
 from shoplens.plans import (
     audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
 )
@@ -426,3 +428,17 @@ def stock_alert_export_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     path = out_dir or scratch_dir(spark, "alert-export") + "/alerts"
     exports.export_alerts_csv(Tables(spark, data_dir), path)
     return exports.read_csv(spark, path)
+
+
+# --- further reports ---------------------------------------------------------------------------
+
+def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.coupon_performance(Tables(spark, data_dir))
+
+
+def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.fulfilment_times(Tables(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_cohorts(Tables(spark, data_dir))

@@ -62,7 +62,8 @@ def _round(state: DataFrame, lines: DataFrame) -> DataFrame:
     ok = F.coalesce(F.col("status") == "OK", F.lit(False))
     open_ = F.col("status").isNull()
     s = state.select("cart_id", "status", "static_status")
-    c = (lines.join(s, "cart_id").filter(F.col("stock").isNotNull())
+    # rows of requests already refused consume nothing and need no probe
+    c = (lines.join(s.filter(ok | open_), "cart_id").filter(F.col("stock").isNotNull())
          .select("cart_id", "product_id", "seq", "qty", "stock",
                  F.when(ok, F.col("qty")).otherwise(0).alias("c_ok"),
                  F.when(ok | (open_ & F.col("static_status").isNull()), F.col("qty")).otherwise(0).alias("c_pos"),

@@ -348,9 +348,9 @@ def applied_changes_split(ctx: DataFrame, partitions: int | None = None) -> Data
     spread over tasks: per-partition functions of the start quantity, chained, then replayed."""
     spark = ctx.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = ["cart_id", "product_id", "vkey", "requested_at", "change_id"]
-    laid = ctx.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint().withColumn(
-        "_pid", F.spark_partition_id())
+    # without an explicit count, AQE sizes the range partitions from the data
+    spread = ctx.repartitionByRange(partitions, *order) if partitions else ctx.repartitionByRange(*order)
+    laid = spread.sortWithinPartitions(*order).checkpoint().withColumn("_pid", F.spark_partition_id())
     starts, continued = chain_line_starts([r.asDict() for r in laid.mapInPandas(_summarise_lines, LINE_SUMMARY).collect()])
     return laid.mapInPandas(_replay_lines_from(starts, continued), APPLIED_SCHEMA)

@@ -196,10 +196,11 @@ def stock_replay(t: Tables, movements: DataFrame | None = None, levels: DataFram
     then replayed in parallel. The layout is checkpointed so both passes see the same partitions.
     """
     checkpoint_root(t.spark)
-    n = partitions or int(t.spark.conf.get("spark.sql.shuffle.partitions", "200"))
     order = ["product_id", "moved_at", "movement_id"]
-    laid = (product_movements(t, movements, levels).repartitionByRange(n, *order).sortWithinPartitions(*order)
-            .checkpoint().withColumn("_pid", F.spark_partition_id()))
+    pm = product_movements(t, movements, levels)
+    # without an explicit count, AQE sizes the range partitions from the data
+    spread = pm.repartitionByRange(partitions, *order) if partitions else pm.repartitionByRange(*order)
+    laid = spread.sortWithinPartitions(*order).checkpoint().withColumn("_pid", F.spark_partition_id())
     starts = chain_starts([r.asDict() for r in laid.mapInPandas(_summarise, SUMMARY_SCHEMA).collect()])
     return laid.mapInPandas(_replay_from(starts), REPLAY_SCHEMA)
 

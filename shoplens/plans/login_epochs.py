@@ -33,7 +33,10 @@ def _session_span():
 
 
 def _micros(col: str):
-    return F.unix_micros(F.col(col).cast("timestamp"))
+    """Microseconds since 1970-01-01 of a zone-less timestamp, without going through a time zone."""
+    c = F.col(col)
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("decimal(20,6)") + F.date_part(F.lit("SECOND"), c)
+    return (F.unix_date(F.to_date(c)).cast("decimal(24,6)") * 86400 + clock) * 1_000_000
 
 
 def decide_normal_accounts(m: DataFrame) -> DataFrame:
@@ -76,9 +79,9 @@ def decide_normal_accounts(m: DataFrame) -> DataFrame:
                          .otherwise(F.col("l0"))))
     # next reset: the first success at or after lock_until when locked, else the next success
     probes = nodes.filter(F.col("lock_until").isNotNull()).select(
-        "account_id", "node", (_micros("lock_until") * 2).alias("ord"), F.lit(0).alias("c"))
+        "account_id", "node", (_micros("lock_until") * 2).cast("long").alias("ord"), F.lit(0).alias("c"))
     ok_marks = a.filter(F.col("is_ok") == 1).select("account_id", F.lit(None).cast("bigint").alias("node"),
-                                                   (_micros("attempted_at") * 2 + 1).alias("ord"), F.lit(1).alias("c"))
+                                                   (_micros("attempted_at") * 2 + 1).cast("long").alias("ord"), F.lit(1).alias("c"))
     counted = running_sum_before(probes.unionByName(ok_marks), ["account_id"], "ord", "c", "oks_before")
     after_lock = counted.filter(F.col("c") == 0).select("account_id", "node", F.col("oks_before").alias("after_lock"))
     nodes = (nodes.join(after_lock, ["account_id", "node"], "left")

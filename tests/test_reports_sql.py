@@ -19,3 +19,17 @@ def test_report_matches_sql(spark, sf_dir, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), SQL[name])
+
+
+TIME_SENSITIVE = ["monthly_revenue", "monthly_revenue_current_year", "customer_cohorts", "fulfilment_times",
+                  "awaiting_shipment", "abandoned_carts", "customer_ltv", "order_list", "customer_order_history"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_reports_do_not_depend_on_session_zone(spark, sf_dir, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, sf_dir), duck(sf_dir), SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

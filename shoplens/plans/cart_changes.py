@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from shoplens.operators.carts import cart_items, variants
-from shoplens.operators.replay import NULL_KEY, key_col, replay
+from shoplens.operators.replay import key_col, replay
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 

@@ -7,11 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
-)
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from shoplens.operators.replay import key_col
 from shoplens.plans import cart_changes, logins, order_status, stock_log
 from shoplens.plans.runs import snapshot_key
 from shoplens.session import checkpoint_root

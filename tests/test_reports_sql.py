@@ -33,3 +33,27 @@ def test_reports_do_not_depend_on_session_zone(spark, sf_dir, name):
         assert_same_rows(getattr(jobs, name)(spark, sf_dir), duck(sf_dir), SQL[name])
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+FILTERED_ORDER_LIST = """
+SELECT o.order_id, o.order_number, c.first_name || ' ' || c.last_name AS customer_name,
+       strftime(o.created_at, '%Y-%m-%d') AS order_date, count(*)::BIGINT AS item_count, o.order_total,
+       max(p.method) AS payment_method, o.status
+FROM shop_orders o
+JOIN customers c ON c.customer_id = o.customer_id
+JOIN order_lines l ON l.order_id = o.order_id
+LEFT JOIN payments p ON p.order_id = o.order_id
+WHERE ({status} IS NULL OR o.status = {status}) AND ({payment} IS NULL OR p.method = {payment})
+GROUP BY o.order_id, o.order_number, c.first_name, c.last_name, o.created_at, o.order_total, o.status
+ORDER BY o.created_at DESC, o.order_id DESC
+LIMIT 100
+"""
+
+
+@pytest.mark.parametrize("status,payment", [("delivered", None), (None, "card"), ("shipped", "paypal")])
+def test_order_list_filters(spark, odd_dir, status, payment):
+    def quote(v):
+        return "NULL" if v is None else f"'{v}'"
+
+    sql = FILTERED_ORDER_LIST.format(status=quote(status), payment=quote(payment))
+    assert_same_rows(jobs.order_list(spark, odd_dir, status, payment), duck(odd_dir), sql)

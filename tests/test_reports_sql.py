@@ -57,3 +57,19 @@ def test_order_list_filters(spark, odd_dir, status, payment):
 
     sql = FILTERED_ORDER_LIST.format(status=quote(status), payment=quote(payment))
     assert_same_rows(jobs.order_list(spark, odd_dir, status, payment), duck(odd_dir), sql)
+
+
+@pytest.mark.parametrize("q", ["ann", "O'H", "n_e", "%son", "é", "x"])
+def test_customer_search_inputs(spark, odd_dir, q):
+    folded = q.lower().replace("é", "e").replace("'", "''")
+    sql = ("SELECT customer_id, first_name || ' ' || last_name AS name, email FROM customers "
+           f"WHERE {len(q)} >= 2 AND (strip_accents(lower(first_name)) LIKE '%{folded}%' "
+           f"OR strip_accents(lower(last_name)) LIKE '%{folded}%' OR strip_accents(lower(email)) LIKE '%{folded}%') "
+           "ORDER BY customer_id LIMIT 10")
+    assert_same_rows(jobs.customer_search(spark, odd_dir, q), duck(odd_dir), sql)
+
+
+def test_product_list_category_filter(spark, sf_dir):
+    name = duck(sf_dir).execute("SELECT name FROM categories WHERE is_active ORDER BY category_id LIMIT 1").fetchone()[0]
+    sql = SQL["product_list"].replace("WHERE p.is_active", f"WHERE p.is_active AND c.name = '{name}'")
+    assert_same_rows(jobs.product_list(spark, sf_dir, name), duck(sf_dir), sql)

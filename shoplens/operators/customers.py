@@ -101,7 +101,8 @@ def customer_search(t: Tables, q: str = "nee", limit: int = 10) -> DataFrame:
     c = t.customers.select("customer_id", "first_name", "last_name", "email")
     if q is None or len(q) < 2:
         return c.limit(0).select("customer_id", F.lit(None).cast("string").alias("name"), "email")
-    pattern = "%" + fold_text(q) + "%"
+    # '%' and '_' stay wildcards; a typed backslash matches itself rather than escaping
+    pattern = "%" + fold_text(q).replace("\\", "\\\\") + "%"
     hit = fold(F.col("first_name")).like(pattern) | fold(F.col("last_name")).like(pattern) | \
         fold(F.col("email")).like(pattern)
     return (c.filter(hit).orderBy("customer_id").limit(limit)

@@ -110,9 +110,11 @@ def test_search_ignores_case_and_accents(spark, sf_dir):
         {"customer_id": 1, "first_name": "RENÉE", "last_name": "X", "email": "a@b.c", "addresses": []},
         {"customer_id": 2, "first_name": "Bob", "last_name": "Dupré", "email": "a@b.c", "addresses": []},
         {"customer_id": 3, "first_name": "Zoë", "last_name": "Y", "email": "zoe@b.c", "addresses": []},
+        {"customer_id": 4, "first_name": "Back\\slash", "last_name": "Z", "email": "b@b.c", "addresses": []},
     ])
     t = Tables(spark, sf_dir, {"customers": people})
     assert [r.customer_id for r in customers.customer_search(t, "nee").collect()] == [1]
     assert [r.customer_id for r in customers.customer_search(t, "pre").collect()] == [2]
     assert [r.customer_id for r in customers.customer_search(t, "z_e").collect()] == [3]
     assert customers.customer_search(t, "e").count() == 0
+    assert [r.customer_id for r in customers.customer_search(t, "k\\s").collect()] == [4]

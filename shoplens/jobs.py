@@ -26,167 +26,206 @@ from shoplens.streaming import jobs as stream_jobs
 # --- order reports -----------------------------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, revenue and average without cancelled orders, ordering customers, cancel rate."""
     return orders.overview_kpis(Tables(spark, data_dir))
 
 
 def monthly_revenue_current_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Revenue and order count per month of one year, cancelled orders left out."""
     return orders.monthly_revenue_current_year(Tables(spark, data_dir), year)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend over all orders: orders, customers, gross, discounts, net, average, cancellations."""
     return orders.monthly_revenue(Tables(spark, data_dir))
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders per status."""
     return orders.orders_by_status(Tables(spark, data_dir))
 
 
 def order_list(spark: SparkSession, data_dir: str, status: str | None = None, payment: str | None = None) -> DataFrame:
+    """The newest 100 orders with customer, item count and payment method; optional filters."""
     return orders.order_list(Tables(spark, data_dir), status, payment)
 
 
 def order_export_rows(spark: SparkSession, data_dir: str, status: str | None = None,
                       payment: str | None = None) -> DataFrame:
+    """Every order with money columns, payment method and tracking, newest first."""
     return orders.order_export_rows(Tables(spark, data_dir), status, payment)
 
 
 def processing_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders waiting for fulfilment with ship-to line, line count and units."""
     return orders.processing_queue(Tables(spark, data_dir))
 
 
 def awaiting_shipment(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
+    """Open orders placed more than ``hours`` before ``as_of``, with hours waited."""
     return orders.awaiting_shipment(Tables(spark, data_dir), as_of, hours)
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order of a known customer, once per payment, with fulfilment days."""
     return orders.customer_order_history(Tables(spark, data_dir))
 
 
 def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its order, customer and the product's current state."""
     return orders.order_detail(Tables(spark, data_dir))
 
 
 def order_money_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders breaking the pricing rules, one row per order and rule."""
     return orders.order_money_audit(Tables(spark, data_dir))
 
 
 # --- customer reports --------------------------------------------------------------------------
 
 def customer_ltv(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime value per customer with recency and the 2000/500 tier."""
     return customers.customer_ltv(Tables(spark, data_dir), as_of)
 
 
 def top_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The 20 customers with the highest lifetime value."""
     return customers.top_customers(Tables(spark, data_dir), as_of)
 
 
 def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 customers by lifetime value with the 5000/1000 tier."""
     return customers.customer_list(Tables(spark, data_dir))
 
 
 def customer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-value customers with position and tier."""
     return customers.customer_leaderboard(Tables(spark, data_dir))
 
 
 def customer_search(spark: SparkSession, data_dir: str, q: str = "nee") -> DataFrame:
+    """Up to ten customers whose names or e-mail contain ``q`` (case and accents ignored)."""
     return customers.customer_search(Tables(spark, data_dir), q)
 
 
 def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses shared by several customers once case and blanks are ignored."""
     return customers.duplicate_customer_emails(Tables(spark, data_dir))
 
 
 # --- catalog, stock and sales ------------------------------------------------------------------
 
 def active_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active categories by name."""
     return products.active_categories(Tables(spark, data_dir))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line revenue per category over orders that are not cancelled."""
     return products.category_revenue(Tables(spark, data_dir))
 
 
 def product_list(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """Active products with stock status and revenue and units from all their lines."""
     return products.product_list(Tables(spark, data_dir), category)
 
 
 def stock_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock left as a percentage of stock plus units sold, banded red/amber/green."""
     return products.stock_gauge(Tables(spark, data_dir))
 
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock status and list-price margin of every active product."""
     return products.stock_levels(Tables(spark, data_dir))
 
 
 def restock_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten active products most in need of restocking."""
     return products.restock_top(Tables(spark, data_dir))
 
 
 def stock_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active products at or below their low-stock threshold."""
     return products.stock_alert_list(Tables(spark, data_dir))
 
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stock alerts per alert type."""
     return products.alert_counts(Tables(spark, data_dir))
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product sold in kept orders: orders, units, revenue, cost, profit, margin, rank."""
     return products.sales_by_product(Tables(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category over kept orders, with its share of all kept revenue."""
     return products.sales_by_category(Tables(spark, data_dir))
 
 
 def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on hand per product and variant: catalog snapshot plus the stock log."""
     return stock.stock_on_hand(Tables(spark, data_dir))
 
 
 def stock_restore_on_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units given back to stock by cancelled orders, once per order."""
     return stock.stock_restore_on_cancel(Tables(spark, data_dir))
 
 
 # --- payments ----------------------------------------------------------------------------------
 
 def payments_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of payment rows per method."""
     return payments.payments_by_method(Tables(spark, data_dir))
 
 
 def payment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method: transactions, amount, average, captured and failed, success rate."""
     return payments.payment_performance(Tables(spark, data_dir))
 
 
 # --- carts and pricing -------------------------------------------------------------------------
 
 def abandoned_carts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: int = 1) -> DataFrame:
+    """Carts with items untouched for more than ``hours`` before ``as_of``."""
     return carts.abandoned_carts(Tables(spark, data_dir), as_of, hours)
 
 
 def cart_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotal of each cart over items of active products."""
     return carts.cart_subtotals(Tables(spark, data_dir))
 
 
 def cart_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each checkout cart judged alone: empty, over stock, or valid."""
     return carts.cart_validity(Tables(spark, data_dir))
 
 
 def coupon_discounts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Coupon check, discount and free-shipping effect of each checkout cart."""
     return carts.coupon_discounts(Tables(spark, data_dir), as_of)
 
 
 def shipping_costs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Shipping charge of each checkout cart."""
     return carts.shipping_costs(Tables(spark, data_dir), as_of)
 
 
 def cart_totals(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Subtotal, discount, shipping, tax and total of each checkout cart."""
     return carts.cart_totals(Tables(spark, data_dir), as_of)
 
 
 def merge_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities of one product in one cart merged and checked against stock."""
     return carts.merge_request_lines(Tables(spark, data_dir))
 
 
 def address_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping and billing address fields copied for each checkout cart."""
     return carts.address_snapshots(Tables(spark, data_dir))
 
 
@@ -216,18 +255,22 @@ def _login_replay_run(t: Tables) -> DataFrame:
 
 
 def low_stock_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-stock alerts from replaying the stock log (published with the rejects)."""
     return _stock_run(Tables(spark, data_dir))["alerts"]
 
 
 def negative_stock_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock movements refused because they would take stock below zero."""
     return _stock_run(Tables(spark, data_dir))["rejects"]
 
 
 def login_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision on every login attempt (published with sessions and account state)."""
     return _login_replay_run(Tables(spark, data_dir)).select("attempt_id", "account_id", "status", "session_expires_at")
 
 
 def account_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 30-minute lock set by the five-failure rule."""
     return logins.locks_of(_login_replay_run(Tables(spark, data_dir)))
 
 
@@ -245,6 +288,7 @@ def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First shipped, delivered and cancelled time per order in the status log."""
     return order_status.order_status_times(Tables(spark, data_dir))
 
 
@@ -265,34 +309,42 @@ def update_order_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 # --- checkout and order placement --------------------------------------------------------------
 
 def assign_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order numbers continuing each year's highest stored number, one per checkout cart."""
     return checkout.assign_order_numbers(Tables(spark, data_dir))
 
 
 def checkout_carts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every checkout request in order, competing for stock and coupon uses."""
     return checkout.checkout_carts(Tables(spark, data_dir), as_of)
 
 
 def build_order_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Order rows of the accepted checkouts."""
     return checkout.build_order_rows(Tables(spark, data_dir), as_of)
 
 
 def build_order_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Order lines of the accepted checkouts."""
     return checkout.build_order_lines(Tables(spark, data_dir), as_of)
 
 
 def stock_after_checkout(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Product and variant stock after the accepted checkouts."""
     return checkout.stock_after_checkout(Tables(spark, data_dir), as_of)
 
 
 def coupon_usage_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Coupon usage counts after the accepted checkouts."""
     return checkout.coupon_usage_counts(Tables(spark, data_dir), as_of)
 
 
 def status_history_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Status-history rows the accepted checkouts append."""
     return checkout.status_history_rows(Tables(spark, data_dir), as_of)
 
 
 def clear_checked_out_carts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Carts that remain after the accepted checkouts are removed."""
     return checkout.clear_checked_out_carts(Tables(spark, data_dir), as_of)
 
 
@@ -330,14 +382,17 @@ def onboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- audits ------------------------------------------------------------------------------------
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored references that point to no row of their parent table."""
     return audits.audit_foreign_keys(Tables(spark, data_dir))
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of declared unique keys that occur more than once."""
     return audits.audit_unique_keys(Tables(spark, data_dir))
 
 
 def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values outside their declared sets or lengths."""
     return audits.audit_domains(Tables(spark, data_dir))
 
 
@@ -366,50 +421,61 @@ def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How many values the declared defaults fill, and orders whose updated_at is refreshed."""
     return maintenance.apply_column_defaults(Tables(spark, data_dir), as_of)
 
 
 def insert_ignore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows loaded in id order, each only when none of its unique keys exists."""
     return maintenance.insert_ignore_catalog(Tables(spark, data_dir))
 
 
 # --- estimates, scores and the dashboard -------------------------------------------------------
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (HyperLogLog)."""
     return sketches.approx_monthly_customers(Tables(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 products with the most units sold in kept orders."""
     return sketches.approx_top_products(Tables(spark, data_dir))
 
 
 def payment_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 0-1 fraud-risk score per payment with the signals that raised it."""
     return fraud.payment_fraud_scores(Tables(spark, data_dir))
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures, this year's months, category revenue, statuses and payment methods in one result."""
     return dashboard.dashboard_overview(Tables(spark, data_dir))
 
 
 # --- stream forms (each reads its log as a stream to the end, then returns what it emitted) ------
 
 def low_stock_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-stock alerts from the stock log read as a stream."""
     return stream_jobs.low_stock_crossings_stream(spark, data_dir)
 
 
 def negative_stock_rejects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused stock movements from the stock log read as a stream."""
     return stream_jobs.negative_stock_rejects_stream(spark, data_dir)
 
 
 def account_lockouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account locks from login attempts read as a stream."""
     return stream_jobs.account_lockouts_stream(spark, data_dir)
 
 
 def upsert_cart_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart change statuses from change requests read as a stream."""
     return stream_jobs.upsert_cart_items_stream(spark, data_dir)
 
 
 def order_status_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First fulfilment times per order from the status log read as a stream."""
     return stream_jobs.order_status_times_stream(spark, data_dir)
 
 
@@ -433,12 +499,15 @@ def stock_alert_export_csv(spark: SparkSession, data_dir: str, out_dir: str | No
 # --- further reports ---------------------------------------------------------------------------
 
 def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coupon code on non-cancelled orders: orders, customers, discount given, revenue."""
     return insights.coupon_performance(Tables(spark, data_dir))
 
 
 def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month and carrier: days to ship and deliver, late deliveries."""
     return insights.fulfilment_times(Tables(spark, data_dir))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-order month cohorts and how many ordered at each later month offset."""
     return insights.customer_cohorts(Tables(spark, data_dir))

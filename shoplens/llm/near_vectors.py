@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components, local_components
+from shoplens.llm.families import whole_groups
 from shoplens.llm.tables import read_table, saved
 
 TABLES = 12
@@ -162,26 +163,6 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, key: str = "vec_id
                       (F.col("vec_id") == component).alias("kept"))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[pa.Table]:
-    """Rows that arrive sorted by their first columns (of whole numbers, never null), one table for each group."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = np.stack([batch[k].to_numpy(zero_copy_only=False) for k in range(columns)])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            key = tuple(keys[:, start])
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            last = key
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups among all vectors of the embeddings table."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))

@@ -107,7 +107,8 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass all rules, with their own columns. Null and empty texts go."""
-    return judged(docs, rules).where("kept").select("row.*")
+    # A filter would be pushed below the counts and compute them again for each condition; inline is not.
+    return judged(docs, rules).select(F.expr("inline(if(kept, array(row), null))"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_TEXTS = 1024
-BLOCK_SHINGLES = 2_000_000
+BLOCK_TEXTS = 4096
+BLOCK_SHINGLES = 4_000_000
 
 
 def in_blocks(members: DataFrame, family: str, size: str, spread: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from shoplens.operators import (
 from shoplens.plans import (
     audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
 )
-from shoplens.plans.runs import materialized
+from shoplens.plans.runs import published
 from shoplens.session import scratch_dir
 from shoplens.sources import exports, loading
 from shoplens.sources.tables import Tables
@@ -237,7 +237,7 @@ def _stock_run(t: Tables) -> dict[str, DataFrame]:
         replayed = stock_log.stock_replay(t).checkpoint()
         return {"replayed": replayed, "alerts": stock_log.alerts_of(t, replayed),
                 "rejects": stock_log.rejects_of(replayed)}
-    return materialized(t.spark, "stock-log", [t.path("stock_movements"), t.path("products")], {}, build)
+    return published(t.spark, "stock-log", build)
 
 
 def _login_run(t: Tables) -> dict[str, DataFrame]:
@@ -247,7 +247,7 @@ def _login_run(t: Tables) -> dict[str, DataFrame]:
         replayed = logins.replayed_attempts(t).checkpoint()
         return {"replayed": replayed, "sessions": logins.sessions(replayed),
                 "account_state": logins.account_state_after(replayed)}
-    return materialized(t.spark, "logins", [t.path("login_attempts"), t.path("customers")], {}, build)
+    return published(t.spark, "logins", build)
 
 
 def _login_replay_run(t: Tables) -> DataFrame:
@@ -283,8 +283,7 @@ def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
         return {"statuses": applied.select("change_id", "cart_id", "status", "quantity_after"),
                 "cart_lines": cart_changes.new_cart_lines(t, applied),
                 "carts": cart_changes.touched_carts(t, applied)}
-    return materialized(spark, "cart-changes", [t.path("cart_changes"), t.path("carts"), t.path("products")], {},
-                        build)["statuses"]
+    return published(spark, "cart-changes", build)["statuses"]
 
 
 def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +301,7 @@ def update_order_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
         result = order_status.update_order_status(t, per=per).checkpoint()
         return {"result": result, "orders": order_status.updated_orders(t, as_of, result),
                 "stock_returns": order_status.stock_given_back(t, per=per)}
-    inputs = [t.path(n) for n in ("order_status_history", "shop_orders", "order_lines")]
-    return materialized(spark, "order-status", inputs, {"as_of": as_of}, build)["result"]
+    return published(spark, "order-status", build)["result"]
 
 
 # --- checkout and order placement --------------------------------------------------------------
@@ -355,8 +353,7 @@ def place_direct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         decisions = direct_orders.place_direct_orders(t).checkpoint()
         return {"decisions": decisions, **direct_orders.direct_order_outputs(t, decisions)}
-    inputs = [t.path(n) for n in ("carts", "customers", "products", "shop_orders")]
-    return materialized(spark, "direct-orders", inputs, {}, build)["decisions"]
+    return published(spark, "direct-orders", build)["decisions"]
 
 
 def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +363,7 @@ def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         results = onboarding.onboard_products(t).checkpoint()
         return {"results": results, "append": onboarding.products_to_append(t, results)}
-    return materialized(spark, "onboard-products", [t.path("products")], {}, build)["results"]
+    return published(spark, "onboard-products", build)["results"]
 
 
 def onboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +373,7 @@ def onboard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         results = onboarding.onboard_customers(t).checkpoint()
         return {"results": results, "append": onboarding.customers_to_append(t, results)}
-    return materialized(spark, "onboard-customers", [t.path("customers")], {}, build)["results"]
+    return published(spark, "onboard-customers", build)["results"]
 
 
 # --- audits ------------------------------------------------------------------------------------
@@ -416,8 +413,7 @@ def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         outcomes = maintenance.cascade_delete_customers(t).checkpoint()
         return {"outcomes": outcomes, "customers": maintenance.customers_after_delete(t, outcomes),
                 "carts": maintenance.carts_after_delete(t, outcomes)}
-    inputs = [t.path(n) for n in ("customers", "shop_orders", "carts")]
-    return materialized(spark, "cascade-delete", inputs, {}, build)["outcomes"]
+    return published(spark, "cascade-delete", build)["outcomes"]
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -19,6 +19,7 @@ from shoplens.operators.carts import cart_items
 from shoplens.operators.numbering import assign_numbers
 from shoplens.operators.ordering import global_row_number
 from shoplens.operators.replay import running_sum_before
+from shoplens.operators.rounds import until_decided
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
@@ -32,7 +33,7 @@ def direct_requests(t: Tables) -> DataFrame:
                              [F.col("updated_at").asc(), F.col("cart_id").asc()], "seq")
 
 
-def decide(t: Tables, max_rounds: int = 10_000) -> DataFrame:
+def decide(t: Tables) -> DataFrame:
     checkpoint_root(t.spark)
     req = direct_requests(t)
     items = cart_items(t, req.select("cart_id", "items"))
@@ -51,10 +52,7 @@ def decide(t: Tables, max_rounds: int = 10_000) -> DataFrame:
                       .when(F.col("min_qty") < 1, "BAD_QUANTITY")
                       .when(F.col("missing_product") == 1, "PRODUCT_NOT_FOUND")))
     state = st.withColumn("status", F.col("static_status")).checkpoint()
-    for _ in range(max_rounds):
-        if state.filter(F.col("status").isNull()).limit(1).count() == 0:
-            break
-        state = _round(state, lines).checkpoint()
+    state = until_decided(state, F.col("status").isNull(), lambda s: _round(s, lines))
     return state
 
 

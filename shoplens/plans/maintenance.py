@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import normal_email
 from shoplens.functions.time import DEFAULT_AS_OF, as_of_lit
+from shoplens.operators.rounds import until_decided
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
@@ -155,8 +156,7 @@ def refresh_updated_at(before: DataFrame, after: DataFrame, key: str, compare: l
 
 # --- insert-if-absent --------------------------------------------------------------------------
 
-def insert_ignore(rows: DataFrame, keys: list[str], order: str, target: DataFrame | None = None,
-                  max_rounds: int = 10_000) -> DataFrame:
+def insert_ignore(rows: DataFrame, keys: list[str], order: str, target: DataFrame | None = None) -> DataFrame:
     """Rows with ``inserted``: true when, taken in ``order``, none of its unique ``keys`` is held by
     the target or by an earlier inserted row.
 
@@ -173,9 +173,8 @@ def insert_ignore(rows: DataFrame, keys: list[str], order: str, target: DataFram
                      .withColumn("inserted", F.when(F.col("_held"), F.lit(False)).otherwise(F.col("inserted")))
                      .drop("_held"))
     state = state.checkpoint()
-    for _ in range(max_rounds):
-        if state.filter(F.col("inserted").isNull()).limit(1).count() == 0:
-            break
+
+    def step(state: DataFrame) -> DataFrame:
         fail, safe = F.lit(False), F.lit(True)
         cur = state
         for k in keys:
@@ -187,8 +186,9 @@ def insert_ignore(rows: DataFrame, keys: list[str], order: str, target: DataFram
             fail = fail | F.coalesce(F.col(f"_ins_{k}") < F.col(order), F.lit(False))
             safe = safe & F.coalesce(F.col(f"_pos_{k}") >= F.col(order), F.lit(True))
         decided = F.when(F.col("inserted").isNotNull(), F.col("inserted")).when(fail, F.lit(False)).when(safe, F.lit(True))
-        state = cur.withColumn("inserted", decided).select(*state.columns).checkpoint()
-    return state
+        return cur.withColumn("inserted", decided).select(*state.columns)
+
+    return until_decided(state, F.col("inserted").isNull(), step)
 
 
 def insert_ignore_catalog(t: Tables) -> DataFrame:

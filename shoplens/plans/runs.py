@@ -1,16 +1,13 @@
-"""One run of a multi-output job per input snapshot.
+"""One run of a multi-output job, its tables published together.
 
-Jobs such as checkout produce several tables (orders, lines, history rows, stock, coupon uses,
-remaining carts) that must be published together. A run is keyed by the input files' paths,
-sizes and modification times plus the job's parameters; its outputs are written once to
-``<checkpoint root>/runs/<job>-<key>`` and published with one manifest. Later requests for any of
-the outputs of the same snapshot read the published tables instead of recomputing the run.
+Jobs such as checkout produce several tables (orders, lines, history rows, stock, coupon uses, remaining carts). A run computes
+them from the tables it is given, writes them once to a folder of its own below the checkpoint root, and publishes them with
+one manifest.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +16,13 @@ from shoplens.session import checkpoint_root
 from shoplens.sources.store import TableStore
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file (or of every file under a folder), from Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return f"{path}:missing"
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
-
-
-def snapshot_key(spark: SparkSession, paths: list[str], params: dict) -> str:
-    text = json.dumps({"files": [file_signature(spark, p) for p in sorted(paths)], "params": params}, sort_keys=True,
-                      default=str)
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
-
-
-def materialized(spark: SparkSession, job: str, paths: list[str], params: dict,
-                 build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    """The published outputs of ``job`` for this snapshot; built and published on first use."""
-    root = f"{checkpoint_root(spark).rstrip('/')}/runs/{job}-{snapshot_key(spark, paths, params)}"
-    store = TableStore(spark, root)
-    if store.current_version() == 0:
-        version = 1
-        staged = {name: [store.stage(name, df, version)] for name, df in build().items()}
-        store.publish(version, staged)
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder name for one run of a job."""
+    return f"{checkpoint_root(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex}"
+
+
+def published(spark: SparkSession, job: str, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Build a job's tables, publish them together and read them back."""
+    store = TableStore(spark, run_folder(spark, job))
+    store.publish(1, {name: [store.stage(name, df, 1)] for name, df in build().items()})
     return {name: store.read(name) for name in store.published_paths()}

@@ -16,14 +16,14 @@ from shoplens.sources.tables import Tables
 
 # Column headings of the stock-alert export, in order.
 ALERT_HEADINGS = {
-    "product_id": "Product ID", "sku": "SKU", "name": "Product", "category": "Category",
-    "stock_level": "Stock", "low_stock_threshold": "Threshold", "alert_type": "Alert", "units_needed": "Units Needed",
+    "sku": "SKU", "name": "Product", "category": "Category", "stock_level": "Stock Level",
+    "low_stock_threshold": "Threshold", "units_needed": "Units Needed", "alert_type": "Alert Type", "price": "Price",
 }
 # Column headings of the order export, in order.
 ORDER_HEADINGS = {
     "order_number": "Order #", "customer": "Customer", "email": "Email", "order_date": "Date", "items": "Items",
     "subtotal": "Subtotal", "discount": "Discount", "shipping": "Shipping", "tax": "Tax", "total": "Total",
-    "payment_method": "Payment", "status": "Status", "tracking": "Tracking",
+    "payment_method": "Payment Method", "status": "Status", "tracking": "Tracking",
 }
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shoplens.plans import cart_changes, logins, order_status, stock_log
-from shoplens.plans.runs import snapshot_key
-from shoplens.session import checkpoint_root
+from shoplens.plans.runs import run_folder
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import Tables
 from shoplens.streaming.engine import LateAwareStream, StreamSpec, merge_state
@@ -114,6 +113,11 @@ def stream_job(spark: SparkSession, table: str, source: str, t: Tables, handler_
     return LateAwareStream(spark, spec, handler_cls(t), root)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def run_to_end(spark: SparkSession, data_dir: str, table: str, handler_cls, source: str | None = None,
                root: str | None = None) -> LateAwareStream:
     """Read ``table`` as a stream until its end, then flush what is buffered.
@@ -121,16 +125,16 @@ def run_to_end(spark: SparkSession, data_dir: str, table: str, handler_cls, sour
     By default the stream is the table's file in ``data_dir``; ``source`` names a folder of Parquet
     files instead (files are taken in order of arrival).
     """
-    ckpt = checkpoint_root(spark)
     t = Tables(spark, data_dir)
-    glob = None if source else f"{table}.parquet"
+    if source is None:
+        # a table is one file, found by name in its folder, or a folder of part files
+        folder = is_folder(spark, t.path(table))
+        source, glob = (t.path(table), None) if folder else (t.data_dir, f"{table}.parquet")
+    else:
+        glob = None
     if root is None:
-        # one stream run per input snapshot and rule: a finished run is found again and reused,
-        # an interrupted one resumes from its own checkpoint
-        inputs = [source or t.path(table), t.path("products"), t.path("customers"), t.path("carts")]
-        key = snapshot_key(spark, inputs, {"table": table, "rule": handler_cls.__name__})
-        root = f"{ckpt.rstrip('/')}/runs/stream-{table}-{handler_cls.__name__}-{key}"
-    job = stream_job(spark, table, source or t.data_dir, t, handler_cls, root, file_glob=glob)
+        root = run_folder(spark, f"stream-{table}-{handler_cls.__name__}")
+    job = stream_job(spark, table, source, t, handler_cls, root, file_glob=glob)
     job.run_available()
     job.finish()
     return job

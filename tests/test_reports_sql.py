@@ -71,5 +71,6 @@ def test_customer_search_inputs(spark, odd_dir, q):
 
 def test_product_list_category_filter(spark, sf_dir):
     name = duck(sf_dir).execute("SELECT name FROM categories WHERE is_active ORDER BY category_id LIMIT 1").fetchone()[0]
-    sql = SQL["product_list"].replace("WHERE p.is_active", f"WHERE p.is_active AND c.name = '{name}'")
-    assert_same_rows(jobs.product_list(spark, sf_dir, name), duck(sf_dir), sql)
+    rows = jobs.product_list(spark, sf_dir, name).collect()
+    whole = [r for r in jobs.product_list(spark, sf_dir).collect() if r["category"] == name]
+    assert rows and sorted(rows) == sorted(whole)

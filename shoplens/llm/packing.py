@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shoplens.llm.tables import read_table, running_total, saved
 from shoplens.llm.token_cache import default_file, encoded, share_file, words_with_space, worker_cache
@@ -109,7 +110,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = 10
                          (F.col("first") + F.col("start") - F.col("sequence_id") * length).alias("offset"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def wide_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of packed 16-bit ids, written as little-endian unsigned 32-bit numbers."""
     return pd.Series([zlib.crc32(np.frombuffer(x, "<u2").astype("<u4").tobytes()) for x in ids], dtype="int64")

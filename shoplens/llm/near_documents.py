@@ -20,36 +20,48 @@ from shoplens.llm.families import in_blocks, similar_pairs, whole_groups
 from shoplens.llm.shingles import set_key, shingle_sets, text_blocks
 from shoplens.llm.tables import free_name, read_table, saved
 
-SLOTS = 1 << 16
+SLOTS = 1 << 22
+CHUNK = 1 << 12  # slots whose counts travel together
 MOST_MATCHES = 8  # the longest prefixes tried; any length gives the same result
 PAIRED = 16  # tokens of more sets than this tie them into one family instead of pairing them
 
 
 def slot_of(values: np.ndarray) -> np.ndarray:
-    return (values >> np.uint64(48)).astype(np.int64)
+    return (values >> np.uint64(42)).astype(np.int64)
 
 
 def token_frequencies(texts: DataFrame, sets_of) -> np.ndarray:
     """How many sets hold the tokens of each of SLOTS hash slots, over the whole table (a fixed number of counts).
 
-    The count most slots have comes from rare tokens that share them, and is taken off.
+    The count most slots have comes from rare tokens that share them, and is taken off. With so many slots a token stands
+    out once it makes up a few millionths of all tokens, so rare tokens are told from those of shared passages.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for _, part in text_blocks(batch[0].to_pylist()):
-                for values in sets_of(part):
-                    counts += np.bincount(slot_of(values), minlength=SLOTS) if len(values) > SLOTS // 16 else 0
-                    if len(values) <= SLOTS // 16:
-                        np.add.at(counts, slot_of(values), 1)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"slot": pa.array(slots), "n": pa.array(counts[slots])})
-
-    rows = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
-    out = np.zeros(SLOTS, np.int64)
-    for slot, n in rows:
-        out[slot] = n
-    return np.maximum(out - 2 * int(np.median(out)), 0)
+                np.add.at(counts, slot_of(np.concatenate(sets_of(part))), 1)
+        chunks = counts.reshape(-1, CHUNK)
+        used = np.flatnonzero(chunks.any(axis=1))
+        yield pa.RecordBatch.from_pydict({
+            "chunk": pa.array(used, pa.int32()),  # counts as narrow as they fit
+            "counts": pa.array([chunks[k].astype(np.min_scalar_type(chunks[k].max())).tobytes() for k in used], pa.binary())})
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, held in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                counts = np.frombuffer(held, f"u{len(held) // CHUNK}")
+                sums[chunk] = sums[chunk] + counts if chunk in sums else counts.astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"chunk": pa.array(sums, pa.int32()),
+                                          "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
+
+    kind = "chunk int, counts binary"
+    out = np.zeros((SLOTS // CHUNK, CHUNK), np.int64)
+    for chunk, held in texts.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
+        out[chunk] = np.frombuffer(held, np.int64)
+    out = out.reshape(-1)
+    return np.maximum(out - 2 * int(np.median(out)), 0).astype(np.float32)
 
 
 def chosen_prefix(values: np.ndarray, excess: np.ndarray, percent: int) -> tuple[int, np.ndarray]:

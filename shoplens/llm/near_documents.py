@@ -65,17 +65,17 @@ def token_frequencies(texts: DataFrame, sets_of) -> np.ndarray:
 
 
 def chosen_prefix(values: np.ndarray, excess: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
-    """(m, prefix): the matches that a partner must share with this prefix, and the prefix.
+    """(m, prefix): the matches that a partner must share with this prefix, and the prefix. Values are distinct, in order.
 
     Longer prefixes cost their own length; each further match divides the chance meetings.
     """
     met = excess[slot_of(values)]
-    order = np.lexsort((values, np.frexp(met)[1]))  # rarity in powers of two, then by hash
+    order = np.argsort(np.frexp(met)[1].astype(np.int8), kind="stable")  # rarity in powers of two, then by hash
     least = -(-percent * len(values) // 100)  # a partner shares at least so many
     first = len(values) - least + 1
     matches = min(MOST_MATCHES, least)
     lengths = first + np.arange(matches)
-    meetings = np.cumsum(met[order])[lengths - 1]
+    meetings = np.cumsum(met[order[:lengths[-1]]], dtype=float)[lengths - 1]
     m = int(np.argmin(lengths + meetings / np.arange(1, matches + 1) ** 2))
     return m + 1, values[order[:lengths[m]]]
 

@@ -21,7 +21,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _OF_PLACE = _RANDOM.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2^64, and of its inverse."""
     inverse = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -54,7 +54,7 @@ def shingles(texts: list[bytes], width: int = 5) -> Shingles:
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    up, down = _powers(1 << int(len(joined) + 1).bit_length())
+    up, down = _powers(1 << max(19, int(len(joined) + 1).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_OF_BYTE[joined] * up[:len(joined)])])
     words = mixed((sums[ends] - sums[starts]) * down[starts])
     word_ends = np.searchsorted(starts, text_ends)
@@ -77,19 +77,27 @@ def shingles(texts: list[bytes], width: int = 5) -> Shingles:
 def shingle_sets(texts: list[bytes], width: int = 5) -> list[np.ndarray]:
     """The sorted distinct shingles of each text."""
     found = shingles(texts, width)
-    return [np.unique(x) for x in np.split(found.values, found.ends[:-1])] if texts else []
+    return [distinct(x) for x in np.split(found.values, found.ends[:-1])] if texts else []
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for short arrays much faster than np.unique."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] ^ np.uint64(1)) != 0]
 
 
 def set_key(values: np.ndarray) -> int:
     """A signed 64-bit name for a set of hashes; equal sets have equal names."""
     if not len(values):
         return 0
-    total = mixed(values + np.uint64(len(values))).sum(keepdims=True)
-    return int(mixed(total).view(np.int64)[0])
+    return int(mixed(values.sum(keepdims=True) + np.uint64(len(values))).view(np.int64)[0])
+
 
+def text_blocks(texts: list[str | None], size: int = 250_000) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts as UTF-8 in lists of about `size` bytes, each with the place of its first (null: empty).
 
-def text_blocks(texts: list[str | None], size: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts as UTF-8 in lists of about `size` bytes, each with the place of its first (null: empty)."""
+    Lists are short enough for the arrays made of them to stay in a processor's cache.
+    """
     start, held, part = 0, 0, []
     for k, text in enumerate(texts):
         data = (text or "").encode()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.time import DEFAULT_AS_OF
 from shoplens.operators import (
-    carts, customers, dashboard, fraud, insights, orders, payments, products, sketches, stock,
+    carts, customers, dashboard, demand, fraud, insights, orders, payments, products, sketches, stock,
 )
 from shoplens.plans import (
     audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
@@ -246,7 +246,7 @@ def _login_run(t: Tables) -> dict[str, DataFrame]:
     def build():
         replayed = logins.replayed_attempts(t).checkpoint()
         return {"replayed": replayed, "sessions": logins.sessions(replayed),
-                "account_state": logins.account_state_after(replayed)}
+                "account_state": logins.account_state_after(t, replayed)}
     return published(t.spark, "logins", build)
 
 
@@ -274,16 +274,33 @@ def account_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.locks_of(_login_replay_run(Tables(spark, data_dir)))
 
 
-def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses of the cart changes; the run also publishes the new cart lines and touched carts."""
-    t = Tables(spark, data_dir)
+def account_state_after_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure count, lock time and last login of every account once all attempts are decided."""
+    return _login_run(Tables(spark, data_dir))["account_state"]
+
 
+def _cart_run(t: Tables) -> dict[str, DataFrame]:
+    """The cart changes' statuses and the carts table after them, published together."""
     def build():
         applied = cart_changes.applied_changes(t).checkpoint()
         return {"statuses": applied.select("change_id", "cart_id", "status", "quantity_after"),
-                "cart_lines": cart_changes.new_cart_lines(t, applied),
-                "carts": cart_changes.touched_carts(t, applied)}
-    return published(spark, "cart-changes", build)["statuses"]
+                "carts": cart_changes.carts_with_changes(t, applied)}
+    return published(t.spark, "cart-changes", build)
+
+
+def upsert_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses of the cart changes; the run also publishes the carts table with its new lines."""
+    return _cart_run(Tables(spark, data_dir))["statuses"]
+
+
+def carts_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart after the cart changes, new ones included, with its number of lines and their value."""
+    return cart_changes.cart_values(_cart_run(Tables(spark, data_dir))["carts"])
+
+
+def cart_lines_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart line after the cart changes."""
+    return cart_changes.cart_lines(_cart_run(Tables(spark, data_dir))["carts"])
 
 
 def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,17 +308,25 @@ def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_status.order_status_times(Tables(spark, data_dir))
 
 
-def update_order_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The order snapshot after the status log; the run also publishes the full updated orders and
-    the units given back to stock."""
-    t = Tables(spark, data_dir)
-
+def _status_run(t: Tables, as_of: str) -> dict[str, DataFrame]:
+    """The status log applied: the orders after it, and the products with the cancelled orders' units back in stock."""
     def build():
         per = order_status.per_order_changes(t).checkpoint()
         result = order_status.update_order_status(t, per=per).checkpoint()
-        return {"result": result, "orders": order_status.updated_orders(t, as_of, result),
-                "stock_returns": order_status.stock_given_back(t, per=per)}
-    return published(spark, "order-status", build)["result"]
+        stock = order_status.stock_after_cancellations(t, order_status.stock_given_back(t, per=per)).checkpoint()
+        return {"result": result, "orders": order_status.updated_orders(t, as_of, result), "stock": stock,
+                "products": order_status.products_with_stock(t, stock)}
+    return published(t.spark, "order-status", build)
+
+
+def update_order_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The order snapshot after the status log; the run also publishes the full orders and products tables."""
+    return _status_run(Tables(spark, data_dir), as_of)["result"]
+
+
+def stock_after_cancellations(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Product and variant stock after cancelled orders' units are given back, once per order."""
+    return _status_run(Tables(spark, data_dir), as_of)["stock"]
 
 
 # --- checkout and order placement --------------------------------------------------------------
@@ -346,6 +371,11 @@ def clear_checked_out_carts(spark: SparkSession, data_dir: str, as_of: str = DEF
     return checkout.clear_checked_out_carts(Tables(spark, data_dir), as_of)
 
 
+def cart_lines_after_checkout(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Lines of the carts that remain after the accepted checkouts are removed."""
+    return checkout.cart_lines_after_checkout(Tables(spark, data_dir), as_of)
+
+
 def place_direct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions on staff orders; the run also publishes orders, lines, history rows and stock."""
     t = Tables(spark, data_dir)
@@ -507,3 +537,13 @@ def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-order month cohorts and how many ordered at each later month offset."""
     return insights.customer_cohorts(Tables(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that one order holds, how often, and how much more often than chance."""
+    return demand.products_bought_together(Tables(spark, data_dir))
+
+
+def reorder_plan(spark: SparkSession, data_dir: str, as_of: str = "2025-12-01 00:00:00") -> DataFrame:
+    """Next month's expected sales per active product and the units to buy for them."""
+    return demand.reorder_plan(Tables(spark, data_dir), as_of)

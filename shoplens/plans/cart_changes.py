@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from shoplens.operators.carts import cart_items, variants
-from shoplens.operators.replay import key_col, replay
+from shoplens.operators.replay import key_col
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
@@ -30,7 +30,6 @@ APPLIED_SCHEMA = StructType([
     StructField("product_id", LongType()), StructField("variant_id", LongType()),
     StructField("requested_at", TimestampNTZType()), StructField("status", StringType()),
     StructField("quantity_after", LongType()), StructField("price", DecimalType(10, 2)),
-    StructField("last_of_key", BooleanType()),
 ])
 
 
@@ -63,63 +62,21 @@ def changes_with_context(t: Tables, changes: DataFrame | None = None, saved: Dat
     return j.join(s, ["cart_id", "product_id", "vkey"], "left")
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cur, qty = None, 0
-    pending = None  # the previous batch's output, held back until we know if its last key continues
-    for b in batches:
-        if b.empty:
-            continue
-        keys = list(zip(b["cart_id"].tolist(), b["product_id"].tolist(), b["vkey"].tolist()))
-        delta = b["quantity"].tolist()
-        active = b["product_active"].tolist()
-        stock = b["stock"].tolist()
-        start = b["start_qty"].tolist()
-        n = len(b)
-        status, after, last = [None] * n, np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool)
-        if pending is not None:
-            pending.loc[pending.index[-1], "last_of_key"] = keys[0] != cur
-            yield pending
-        for i in range(n):
-            if keys[i] != cur:
-                if i > 0:
-                    last[i - 1] = True
-                cur = keys[i]
-                qty = 0 if start[i] is None or pd.isna(start[i]) else int(start[i])
-            if active[i] is None or pd.isna(active[i]) or not active[i]:
-                status[i] = "NOT_FOUND"
-            else:
-                total = qty + int(delta[i])
-                if stock[i] is not None and not pd.isna(stock[i]) and total > int(stock[i]):
-                    status[i] = "INSUFFICIENT_STOCK"
-                elif int(delta[i]) <= 0:
-                    status[i] = "REMOVED"
-                    qty = 0
-                else:
-                    status[i] = "OK"
-                    qty = total
-            after[i] = qty
-        pending = pd.DataFrame({
-            "change_id": b["change_id"], "cart_id": b["cart_id"], "product_id": b["product_id"],
-            "variant_id": b["variant_id"], "requested_at": b["requested_at"], "status": status,
-            "quantity_after": after, "price": b["price"], "last_of_key": last})
-    if pending is not None:
-        pending.loc[pending.index[-1], "last_of_key"] = True
-        yield pending
-
-
 def applied_changes(t: Tables, changes: DataFrame | None = None, saved: DataFrame | None = None,
-                    max_walk: int | None = None, partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Every distinct change with its status and the line quantity after it.
 
-    When the largest line key (counted first) has at most ``max_walk`` changes, each key is walked
-    in order in one task; otherwise keys are range-partitioned and split (``applied_changes_split``).
+    Line keys are range-partitioned, so a key with very many changes is spread over tasks: each partition's leading run is
+    summarised as a function of its start quantity, the summaries are chained, and every partition then replays in parallel.
     """
+    checkpoint_root(t.spark)
+    order = ["cart_id", "product_id", "vkey", "requested_at", "change_id"]
     ctx = changes_with_context(t, changes, saved)
-    limit = MAX_WALK if max_walk is None else max_walk
-    largest = ctx.groupBy("cart_id", "product_id", "vkey").count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        return replay(ctx, ["cart_id", "product_id", "vkey"], ["requested_at", "change_id"], _scan, APPLIED_SCHEMA)
-    return applied_changes_split(ctx, partitions)
+    # without an explicit count, AQE sizes the range partitions from the data
+    spread = ctx.repartitionByRange(partitions, *order) if partitions else ctx.repartitionByRange(*order)
+    laid = spread.sortWithinPartitions(*order).checkpoint().withColumn("_pid", F.spark_partition_id())
+    starts = chain_line_starts([r.asDict() for r in laid.mapInPandas(_summarise_lines, LINE_SUMMARY).collect()])
+    return laid.mapInPandas(_replay_lines_from(starts), APPLIED_SCHEMA)
 
 
 def quantities_after(applied: DataFrame) -> DataFrame:
@@ -132,39 +89,58 @@ def upsert_cart_items(t: Tables, changes: DataFrame | None = None) -> DataFrame:
     return applied_changes(t, changes).select("change_id", "cart_id", "status", "quantity_after")
 
 
-def new_cart_lines(t: Tables, applied: DataFrame) -> DataFrame:
-    """Cart-line state after the changes: untouched stored lines plus the final state of touched keys."""
-    final = (applied.filter(F.col("last_of_key"))
-             .select("cart_id", "product_id", "variant_id", F.col("quantity_after").alias("quantity"),
-                     "requested_at"))
-    last_ok_price = (applied.filter(F.col("status") == "OK").groupBy("cart_id", "product_id", key_col("variant_id").alias("vkey"))
-                     .agg(F.max_by("price", F.struct("requested_at", "change_id")).alias("ok_price")))
-    touched = (final.withColumn("vkey", key_col("variant_id"))
-               .join(last_ok_price, ["cart_id", "product_id", "vkey"], "left"))
-    stored = start_lines(t).withColumn("vkey", key_col("variant_id"))
-    kept = stored.join(touched.select("cart_id", "product_id", "vkey"), ["cart_id", "product_id", "vkey"], "left_anti")
-    touched_rows = (touched.join(stored.select("cart_id", "product_id", "vkey", "start_price"),
-                                 ["cart_id", "product_id", "vkey"], "left")
-                    .filter(F.col("quantity") > 0)
-                    .select("cart_id", "product_id", "variant_id", F.col("quantity").cast("int").alias("quantity"),
-                            F.coalesce("ok_price", "start_price").alias("unit_price")))
-    return kept.select("cart_id", "product_id", "variant_id", F.col("start_qty").cast("int").alias("quantity"),
-                       F.col("start_price").alias("unit_price")).unionByName(touched_rows)
-
-
-def touched_carts(t: Tables, applied: DataFrame) -> DataFrame:
-    """Carts with their new updated_at (last applied change time); carts not yet stored are created."""
-    applied = applied.filter(F.col("status").isin("OK", "REMOVED"))
-    last = applied.groupBy("cart_id").agg(F.max("requested_at").alias("updated_at"))
-    known = t.carts.select("cart_id", F.lit(True).alias("existed"))
-    return last.join(known, "cart_id", "left").select(
-        "cart_id", "updated_at", F.coalesce(F.col("existed"), F.lit(False)).alias("existed"))
+def carts_with_changes(t: Tables, applied: DataFrame) -> DataFrame:
+    """The carts table, in its own layout, after the applied changes.
+
+    The last change of a line key that took effect (OK or REMOVED) decides it: one line with the new quantity at the
+    product's price, or none. Entries of all other keys stay as stored, repeated ones included. A cart that is not stored yet
+    is created by its first OK change, with the declared defaults and without an expiry time.
+    """
+    keys = ["cart_id", "product_id", "vkey"]
+    fields = t.carts.schema["items"].dataType.elementType
+    taken = applied.filter(F.col("status").isin("OK", "REMOVED")).withColumn("vkey", key_col("variant_id"))
+    final = taken.groupBy(*keys).agg(F.max_by(
+        F.struct("status", "variant_id", F.col("quantity_after").alias("quantity"), F.col("price").alias("unit_price"),
+                 F.col("requested_at").alias("added_at")), F.struct("requested_at", "change_id")).alias("c"))
+    touched = taken.groupBy("cart_id").agg(F.max("requested_at").alias("changed_at"), F.min("requested_at").alias("first_at"),
+                                           F.max(F.col("status") == "OK").alias("creates"))
+    stored = (cart_items(t, t.carts.join(touched.select("cart_id"), "cart_id", "left_semi"))
+              .withColumn("vkey", key_col("variant_id")))
+    ids = stored.groupBy(*keys).agg(F.min("cart_item_id").alias("cart_item_id"))
+    changed = (final.filter("c.status = 'OK'").join(ids, keys, "left")
+               .select("cart_id", "cart_item_id", "product_id", "c.variant_id", "c.quantity", "c.unit_price", "c.added_at"))
+    lines = stored.join(final, keys, "left_anti").select(*changed.columns).unionByName(changed)
+    items = lines.groupBy("cart_id").agg(F.sort_array(F.collect_list(
+        F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]))).alias("new_items"))
+    none = F.array().cast(t.carts.schema["items"].dataType)
+    kept = (t.carts.join(touched, "cart_id", "left").join(items, "cart_id", "left")
+            .withColumn("items", F.when(F.col("changed_at").isNull(), F.col("items")).otherwise(F.coalesce("new_items", none)))
+            .withColumn("updated_at", F.coalesce("changed_at", "updated_at")).select(*t.carts.columns))
+    created = (touched.filter("creates").join(t.carts.select("cart_id"), "cart_id", "left_anti").join(items, "cart_id", "left")
+               .select("cart_id", F.lit("USD").alias("currency"), F.lit(0).cast("decimal(10,2)").alias("discount_amount"),
+                       F.col("first_at").alias("created_at"), F.col("changed_at").alias("updated_at"),
+                       F.coalesce("new_items", none).alias("items")))
+    return kept.unionByName(created, allowMissingColumns=True).select(*t.carts.columns)
+
+
+def cart_lines(carts: DataFrame) -> DataFrame:
+    """One row per line of the given carts."""
+    return carts.select("cart_id", F.explode("items").alias("i")).select(
+        "cart_id", "i.product_id", "i.variant_id", F.col("i.quantity").cast("bigint").alias("quantity"), "i.unit_price")
+
+
+def cart_values(carts: DataFrame) -> DataFrame:
+    """Each cart with its number of lines and their value."""
+    worth = F.aggregate("items", F.lit(0).cast("decimal(20,2)"), lambda total, i: (
+        total + F.coalesce(i["quantity"] * i["unit_price"], F.lit(0))).cast("decimal(20,2)"))
+    return carts.select("cart_id", "customer_id", "currency", "updated_at",
+                        F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("line_count"),
+                        F.coalesce(worth, F.lit(0)).cast("decimal(20,2)").alias("cart_value"))
 
 
 # --- splitting a large line key over tasks --------------------------------------------------------
 
 LOW = -(2 ** 62)  # lower end of the start quantities a summary covers
-MAX_WALK = 1_000_000  # changes of one line key that one task may walk in order
 
 
 def compose_line_changes(deltas: np.ndarray, stock: int | None) -> tuple[np.ndarray, ...]:
@@ -238,7 +214,7 @@ def _line_key(b: pd.DataFrame) -> np.ndarray:
 
 
 def _active(b: pd.DataFrame) -> np.ndarray:
-    return b["product_active"].fillna(False).astype(bool).to_numpy()
+    return b["product_active"].eq(True).to_numpy()
 
 
 def _start_qty(b: pd.DataFrame) -> np.ndarray:
@@ -293,64 +269,36 @@ def _summarise_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "last_key": [first if in_first else cur], "last_end": [None if in_first else q]})
 
 
-def chain_line_starts(summaries: list[dict]) -> tuple[dict[int, int], set[int]]:
-    """Start quantity of each partition's leading run, and the partitions whose last run continues
-    in the next non-empty partition (one summary per partition: a bounded table)."""
+def chain_line_starts(summaries: list[dict]) -> dict[int, int]:
+    """Start quantity of each partition's leading run (one summary per partition: a bounded table)."""
     starts: dict[int, int] = {}
-    continued: set[int] = set()
-    prev_pid, prev_last, prev_end = None, None, None
+    prev_last, prev_end = None, None
     for s in sorted(summaries, key=lambda r: r["pid"]):
-        cont = s["first_key"] == prev_last
-        if cont:
-            continued.add(prev_pid)
-        start = prev_end if cont else s["first_start"]
+        start = prev_end if s["first_key"] == prev_last else s["first_start"]
         starts[s["pid"]] = start
         first_end = apply_line_pieces(s["a"], s["b"], s["const"], s["v"], start)
-        end = first_end if s["last_key"] == s["first_key"] else s["last_end"]
-        prev_pid, prev_last, prev_end = s["pid"], s["last_key"], end
-    return starts, continued
+        prev_last, prev_end = s["last_key"], first_end if s["last_key"] == s["first_key"] else s["last_end"]
+    return starts
 
 
-def _replay_lines_from(starts: dict[int, int], continued: set[int]):
+def _replay_lines_from(starts: dict[int, int]):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, q, leading, pending, pid = None, 0, True, None, None
+        cur, q, leading = None, 0, True
         for b in batches:
             if b.empty:
                 continue
             pid = int(b["_pid"].iloc[0])
             keys, delta, active, st = _line_key(b), b["quantity"].to_numpy(dtype=np.int64), _active(b), _start_qty(b)
             stock = b["stock"].to_numpy()
-            n = len(b)
-            status, after, last = [None] * n, np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool)
-            if pending is not None:
-                pending.loc[pending.index[-1], "last_of_key"] = keys[0] != cur
-                yield pending
-            for i in range(n):
+            status, after = [None] * len(b), np.zeros(len(b), dtype=np.int64)
+            for i in range(len(b)):
                 if keys[i] != cur:
-                    if i > 0:
-                        last[i - 1] = True
                     q = starts[pid] if leading else int(st[i])
                     cur, leading = keys[i], False
                 status[i], q = _line_step(q, int(delta[i]), bool(active[i]), stock[i])
                 after[i] = q
-            pending = pd.DataFrame({
+            yield pd.DataFrame({
                 "change_id": b["change_id"], "cart_id": b["cart_id"], "product_id": b["product_id"],
                 "variant_id": b["variant_id"], "requested_at": b["requested_at"], "status": status,
-                "quantity_after": after, "price": b["price"], "last_of_key": last})
-        if pending is not None:
-            pending.loc[pending.index[-1], "last_of_key"] = pid not in continued
-            yield pending
+                "quantity_after": after, "price": b["price"]})
     return scan
-
-
-def applied_changes_split(ctx: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The cart-line replay with line keys range-partitioned, so a key with very many changes is
-    spread over tasks: per-partition functions of the start quantity, chained, then replayed."""
-    spark = ctx.sparkSession
-    checkpoint_root(spark)
-    order = ["cart_id", "product_id", "vkey", "requested_at", "change_id"]
-    # without an explicit count, AQE sizes the range partitions from the data
-    spread = ctx.repartitionByRange(partitions, *order) if partitions else ctx.repartitionByRange(*order)
-    laid = spread.sortWithinPartitions(*order).checkpoint().withColumn("_pid", F.spark_partition_id())
-    starts, continued = chain_line_starts([r.asDict() for r in laid.mapInPandas(_summarise_lines, LINE_SUMMARY).collect()])
-    return laid.mapInPandas(_replay_lines_from(starts, continued), APPLIED_SCHEMA)

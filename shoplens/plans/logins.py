@@ -158,17 +158,6 @@ def _unmatched(m: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("failures_after"))
 
 
-def replayed_attempts_by_account(t: Tables, attempts: DataFrame | None = None,
-                                 saved: DataFrame | None = None) -> DataFrame:
-    """The same decisions by walking each account's attempts in one task (a second formulation,
-    fine when no account is large)."""
-    m = matched_attempts(t, attempts, saved)
-    unmatched = _unmatched(m)
-    matched = m.filter(F.col("account_id").isNotNull())
-    decided = replay(matched, ["account_id"], ["attempted_at", "attempt_id"], _scan, DECISION_SCHEMA)
-    return decided.unionByName(unmatched)
-
-
 def login_decisions(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
     return replayed_attempts(t, attempts).select("attempt_id", "account_id", "status", "session_expires_at")
 
@@ -190,14 +179,20 @@ def states_after(replayed: DataFrame) -> DataFrame:
     return last.select("account_id", F.col("s.failures_after").alias("failures"), F.col("s.locked_until").alias("locked_until"))
 
 
-def account_state_after(replayed: DataFrame) -> DataFrame:
-    """Each account's final failure count, lock time and last successful login after the replay."""
-    r = replayed.filter(F.col("account_id").isNotNull())
-    last = (r.groupBy("account_id")
+def account_state_after(t: Tables, replayed: DataFrame) -> DataFrame:
+    """Every account's failure count, lock time and last successful login after the replay.
+
+    Accounts without attempts keep what is stored, and so does the last login of accounts without a successful attempt.
+    """
+    last = (replayed.filter(F.col("account_id").isNotNull()).groupBy("account_id")
             .agg(F.max_by(F.struct("failures_after", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s"),
-                 F.max(F.when(F.col("status") == "OK", F.col("attempted_at"))).alias("last_login_at")))
-    return last.select("account_id", F.col("s.failures_after").alias("failed_login_count"),
-                       F.col("s.locked_until").alias("locked_until"), "last_login_at")
+                 F.max(F.when(F.col("status") == "OK", F.col("attempted_at"))).alias("ok_at")))
+    stored = t.customers.filter(F.col("account").isNotNull()).select("customer_id", "account_id", "account")
+    return stored.join(last, "account_id", "left").select(
+        "customer_id", "account_id",
+        F.coalesce("s.failures_after", "account.failed_login_count", F.lit(0)).cast("int").alias("failed_login_count"),
+        F.when(F.col("s").isNotNull(), F.col("s.locked_until")).otherwise(F.col("account.locked_until")).alias("locked_until"),
+        F.coalesce("ok_at", "account.last_login_at").alias("last_login_at"))
 
 
 def sessions(replayed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import strip_blanks
+from shoplens.operators.stock import stock_keys
 from shoplens.sources.tables import Tables
 
 
@@ -81,6 +82,34 @@ def stock_given_back(t: Tables, history: DataFrame | None = None, per: DataFrame
             .groupBy("product_id", "variant_id").agg(F.sum("quantity").cast("bigint").alias("restored_units")))
 
 
+def stock_after_cancellations(t: Tables, given_back: DataFrame) -> DataFrame:
+    """Stock of each product or variant before and after the units of ``stock_given_back`` return to it.
+
+    A line that names a variant returns to that variant, whichever product owns it; unknown products and variants take nothing.
+    """
+    units = F.sum("restored_units").cast("bigint").alias("restored_units")
+    own = given_back.filter(F.col("variant_id").isNull()).groupBy("product_id").agg(units)
+    of_variant = given_back.filter(F.col("variant_id").isNotNull()).groupBy("variant_id").agg(units)
+    keys = stock_keys(t)
+    found = (keys.filter(F.col("variant_id").isNull()).join(own, "product_id")
+             .unionByName(keys.filter(F.col("variant_id").isNotNull()).join(of_variant, "variant_id")))
+    return found.select("product_id", "variant_id", F.col("opening_stock").cast("int").alias("stock_before"), "restored_units",
+                        (F.col("opening_stock").cast("bigint") + F.col("restored_units")).alias("stock_after"))
+
+
+def products_with_stock(t: Tables, stock: DataFrame) -> DataFrame:
+    """The products table with the new stock of ``stock_after_cancellations`` in its products and their variants."""
+    new = stock.groupBy("product_id").agg(
+        F.max(F.when(F.col("variant_id").isNull(), F.col("stock_after"))).alias("own"),
+        F.map_from_entries(F.collect_set(F.when(F.col("variant_id").isNotNull(), F.struct("variant_id", "stock_after"))))
+        .alias("of_variant"))
+    j = t.products.join(new, "product_id", "left")
+    changed = F.transform("variants", lambda v: v.withField("stock_level", F.coalesce(
+        F.try_element_at("of_variant", v["variant_id"]).cast("int"), v["stock_level"])))
+    return (j.withColumn("stock_level", F.coalesce(F.col("own").cast("int"), F.col("stock_level")))
+            .withColumn("variants", changed).select(*t.products.columns))
+
+
 def updated_orders(t: Tables, as_of: str, upd: DataFrame) -> DataFrame:
     """The order snapshot with the log applied (``upd`` from update_order_status); updated_at moves
     to ``as_of`` on changed orders."""

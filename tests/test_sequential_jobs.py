@@ -1,6 +1,5 @@
 """Order-dependent jobs equal a plain one-at-a-time replay, on the sample and on the odd tables."""
 
-from collections import Counter
 
 import pytest
 
@@ -108,12 +107,9 @@ def test_cart_lines_split_across_partitions(spark, odd_dir, partitions, batch):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     try:
         t = Tables(spark, odd_dir)
-        applied = cart_changes.applied_changes(t, max_walk=0, partitions=partitions)
+        applied = cart_changes.applied_changes(t, partitions=partitions)
         got = {r.change_id: (r.cart_id, r.status, r.quantity_after) for r in applied.collect()}
         assert got == sequential.cart_replay(odd_dir)
-        walked = cart_changes.applied_changes(t)
-        assert Counter(map(tuple, cart_changes.new_cart_lines(t, applied).collect())) == \
-            Counter(map(tuple, cart_changes.new_cart_lines(t, walked).collect()))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
 

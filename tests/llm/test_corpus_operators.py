@@ -91,6 +91,15 @@ def test_repeated_passages(docs):
     assert (found[10].first_word, found[10].last_word, found[10].match_doc_id) == (30, 89, 9)
 
 
+def test_passages_of_a_near_copy_keep_their_own_match(spark):
+    shared, own = invented(20, 60), invented(21, 200)
+    copied = f"{own} {shared} {invented(22, 100)}"
+    rows = [(5, f"{invented(23, 80)} {shared} {invented(24, 80)}"), (10, copied), (20, copied + " end")]
+    found = {tuple(r) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (20, 0, 359, 10) in found and (10, 200, 259, 5) in found
+    assert all((first, last) == (200, 259) for _, first, last, match in found if match == 5)
+
+
 def test_compact_windows_cover_every_stretch_once():
     hashes = np.random.default_rng(1).integers(0, 30, 120).astype(np.uint64)
     cover: dict = {}

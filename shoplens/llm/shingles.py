@@ -22,7 +22,7 @@ _OF_PLACE = _RANDOM.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint
 
 
 @lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2^64, and of its inverse."""
     inverse = np.uint64(pow(int(_STEP), -1, 1 << 64))
     return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, x))]) for x in (_STEP, inverse))
@@ -54,7 +54,7 @@ def shingles(texts: list[bytes], width: int = 5) -> Shingles:
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    up, down = _powers(1 << max(19, int(len(joined) + 1).bit_length()))
+    up, down = powers(1 << max(19, int(len(joined) + 1).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_OF_BYTE[joined] * up[:len(joined)])])
     words = mixed((sums[ends] - sums[starts]) * down[starts])
     word_ends = np.searchsorted(starts, text_ends)

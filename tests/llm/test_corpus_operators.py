@@ -100,6 +100,16 @@ def test_passages_of_a_near_copy_keep_their_own_match(spark):
     assert all((first, last) == (200, 259) for _, first, last, match in found if match == 5)
 
 
+def test_passages_around_a_phrase_that_many_documents_hold(spark):
+    phrase = invented(30, 26)
+    texts = [f"{invented(100 + k, 60)} {phrase} {invented(200 + k, 60)}" for k in range(40)]
+    for k in range(0, 20):  # each has one partner, far from it, that shares 17 more words on either side
+        words, own = texts[k].split(), texts[39 - k].split()
+        texts[39 - k] = " ".join([*own[:43], *words[43:103], *own[103:]])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in passages.repeated_passages(docs).collect()} == {(39 - k, 43, 102, k) for k in range(20)}
+
+
 def test_compact_windows_cover_every_stretch_once():
     hashes = np.random.default_rng(1).integers(0, 30, 120).astype(np.uint64)
     cover: dict = {}

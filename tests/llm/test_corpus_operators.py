@@ -74,7 +74,7 @@ def test_repeated_lines(docs):
     seen, want = [], set()
     for k, text in enumerate(made_up_texts()):
         for n, line in enumerate((text or "").split("\n")):
-            if len(WORD.findall(line)) >= 5:
+            if WORD.findall(line):
                 own = shingle_set(line)
                 if any(similar(own, s) for s in seen):
                     want.add((k, n))
@@ -85,6 +85,13 @@ def test_repeated_lines(docs):
     assert 1 not in kept and kept[0].text == made_up_texts()[0]
 
 
+def test_repeated_short_lines(spark):
+    texts = ["All rights reserved.\nfirst\n\n", "second text\nall rights  reserved.\n\nAll rights", "All rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(1, 1, 0, 0), (2, 0, 0, 0)}
+    assert {tuple(r) for r in without_repeated_lines(docs).collect()} == {(0, texts[0]), (1, "second text\n\nAll rights")}
+
+
 def test_repeated_passages(docs):
     found = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {1, 2, 10}

@@ -1,9 +1,9 @@
 """Finding and removing personal data, and the words beside it that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A word that stands near one such value
-time and again, and hardly anywhere else in the corpus, reveals the value even when it is masked. How much it reveals is
-estimated from co-occurrence: the pointwise mutual information of word and value, as a share of the value's own information
-content. Words above a threshold are generalised with the value. Everything is built-in Spark expressions, joins and counts.
+and hardly anywhere else in the corpus reveals the value even when it is masked. How much it reveals is estimated from
+co-occurrence: the pointwise mutual information of word and value, as a share of the value's own information content. Counts
+are smoothed, so a single meeting says less than several, but rare values are protected as well. Words above a threshold are generalised with the value. Everything is built-in Spark expressions, joins and counts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}  # a text without this character
 TERM = r"\p{L}{3,}+"
 REACH = 80  # characters on either side of a value in which words count as near
 NEAREST = 5  # of these, the nearest words on either side
-CONTEXTS = 3  # different surroundings in which word and value must have met
+PRIOR = 1  # occurrences of each word that are taken to be spread over the corpus like the value, besides those counted
 DISCLOSURE = 0.9  # share of a value's information that a word may reveal
 
 
@@ -74,21 +74,21 @@ def revealing_words(found: DataFrame, corpus: DataFrame, key: Column) -> DataFra
     left = (f"slice(reverse(filter({_places('before', TERM)}, x -> x.first > 0 or from = 0)), 1, {NEAREST})")
     right = f"slice(filter({_places('after', TERM)}, x -> x.last < {REACH}), 1, {NEAREST})"
     near = near.select(
-        "id", "text_hash", "values", "value", F.xxhash64("before", "after").alias("context"),
+        "id", "text_hash", "values", "value",
         F.explode(F.expr(f"concat(transform({left}, x -> struct(x.first + from as first, x.last + from as last, lower(x.m) as "
                          f"m)), transform({right}, x -> struct(x.first + last as first, x.last + last as last, lower(x.m) as "
                          "m)))")).alias("w"))
     near = saved(near.where("not exists(values, v -> v.first < w.last and v.last > w.first)")
-                 .select("id", "text_hash", "value", "context", "w.*"), "near-words")
-    together = near.groupBy("m", "value").agg(F.count(F.lit(1)).alias("n_both"), F.countDistinct("context").alias("contexts"))
-    together = saved(together.where(F.col("contexts") >= CONTEXTS), "together")
+                 .select("id", "text_hash", "value", "w.*"), "near-words")
+    together = near.groupBy("m", "value").agg(F.count(F.lit(1)).alias("n_both"))
     terms = corpus.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("m"))
     counts = terms.groupBy("m").agg(F.count(F.lit(1)).alias("n_word"))
     total = corpus.agg(F.count(F.lit(1)).alias("n_docs"))
     values = near.groupBy("value").agg(F.countDistinct("id", "text_hash").alias("n_value"))
     informed = (together.join(counts, "m").join(values, "value").crossJoin(F.broadcast(total))  # one row
-                .withColumn("content", -F.log2(F.col("n_value") / (F.col("n_docs") + 1)))
-                .withColumn("revealed", F.col("content") + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col("n_word")))))
+                .withColumn("share", F.col("n_value") / (F.col("n_docs") + 1)).withColumn("content", -F.log2("share"))
+                .withColumn("revealed", F.col("content") + F.log2(
+                    (F.least("n_both", "n_word") + PRIOR * F.col("share")) / (F.col("n_word") + PRIOR))))
     telling = informed.where(F.col("revealed") >= DISCLOSURE * F.col("content")).select("m", "value")
     return (near.join(telling, ["m", "value"]).groupBy("id", "text_hash")
             .agg(F.collect_set(F.struct("first", F.lit(len(KINDS)).alias("kind"), "last")).alias("words")))

@@ -195,6 +195,16 @@ def test_personal_data(docs):
     assert all(clean[k] == t for k, t in enumerate(made_up_texts()) if k != 13)
 
 
+def test_names_beside_rare_addresses(spark):
+    # Names and addresses are made up for this test.
+    texts = ["please write to Quillfeather at q.f@example.com today", "please write to Ostrander at o@example.org today",
+             "Ostrander again: please write to o@example.org today"] + ["please write to us today at noon again"] * 1500
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.without_personal_data(docs).where("doc_id < 4").collect()}
+    assert clean == {0: "please write to [REDACTED] at [EMAIL] today", 1: "please write to [REDACTED] at [EMAIL] today",
+                     2: "[REDACTED] again: please write to [EMAIL] today", 3: texts[3]}
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.com/en/1?q", "https://www.example.com/en/", "x", None, "http://net/fr/x#y", "http://b.com",
             "http://notexample.com/en/", "ftp://c.net?/es/"]

@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A word that stands near one such value
 and hardly anywhere else in the corpus reveals the value even when it is masked. How much it reveals is estimated from
 co-occurrence: the pointwise mutual information of word and value, as a share of the value's own information content. Counts
-are smoothed, so a single meeting says less than several, but rare values are protected as well. Words above a threshold are generalised with the value. Everything is built-in Spark expressions, joins and counts.
+are smoothed, so a single meeting says less than several, but rare values are protected as well. Words above a threshold are
+generalised with the value. Everything is built-in Spark expressions, joins and counts.
 """
 
 from __future__ import annotations

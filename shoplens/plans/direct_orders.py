@@ -4,8 +4,6 @@ Requests come from carts that have a customer and at least one item, in (updated
 order; items of one product are summed. First match decides: CUSTOMER_NOT_FOUND, BAD_QUANTITY
 (an item quantity below 1), PRODUCT_NOT_FOUND (unknown or inactive), INSUFFICIENT_STOCK (a summed
 quantity above product stock minus what earlier OK requests took; variants ignored), else OK.
-Competition for stock is decided in rounds with lower/upper bounds on earlier consumption, as in
-checkout (see ``shoplens.plans.checkout``).
 """
 
 from __future__ import annotations
@@ -16,10 +14,9 @@ from pyspark.sql.types import DecimalType
 
 from shoplens.functions.money import FREE_SHIPPING_FROM, SHIP_EXPRESS, SHIP_STANDARD, dec, tax_on
 from shoplens.operators.carts import cart_items
+from shoplens.operators.competition import ACCEPTED, decide_in_order
 from shoplens.operators.numbering import assign_numbers
 from shoplens.operators.ordering import global_row_number
-from shoplens.operators.replay import running_sum_before
-from shoplens.operators.rounds import until_decided
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
@@ -40,7 +37,7 @@ def decide(t: Tables) -> DataFrame:
     merged = items.groupBy("cart_id", "product_id").agg(F.sum("quantity").alias("qty"),
                                                         F.min("quantity").alias("min_item_qty"))
     p = t.products.select("product_id", F.col("is_active"), F.col("price"), F.col("stock_level").cast("bigint").alias("stock"))
-    lines = merged.join(p, "product_id", "left").join(req.select("cart_id", "seq"), "cart_id").checkpoint()
+    lines = merged.join(p, "product_id", "left").checkpoint()
     per_req = lines.groupBy("cart_id").agg(
         F.min("min_item_qty").alias("min_qty"),
         F.max(F.when(F.col("is_active").isNull() | ~F.col("is_active"), 1).otherwise(0)).alias("missing_product"),
@@ -51,29 +48,14 @@ def decide(t: Tables) -> DataFrame:
                       F.when(F.col("known_customer").isNull(), "CUSTOMER_NOT_FOUND")
                       .when(F.col("min_qty") < 1, "BAD_QUANTITY")
                       .when(F.col("missing_product") == 1, "PRODUCT_NOT_FOUND")))
-    state = st.withColumn("status", F.col("static_status")).checkpoint()
-    state = until_decided(state, F.col("status").isNull(), lambda s: _round(s, lines))
-    return state
-
-
-def _round(state: DataFrame, lines: DataFrame) -> DataFrame:
-    ok = F.coalesce(F.col("status") == "OK", F.lit(False))
-    open_ = F.col("status").isNull()
-    s = state.select("cart_id", "status", "static_status")
-    # rows of requests already refused consume nothing and need no probe
-    c = (lines.join(s.filter(ok | open_), "cart_id").filter(F.col("stock").isNotNull())
-         .select("cart_id", "product_id", "seq", "qty", "stock",
-                 F.when(ok, F.col("qty")).otherwise(0).alias("c_ok"),
-                 F.when(ok | (open_ & F.col("static_status").isNull()), F.col("qty")).otherwise(0).alias("c_pos"),
-                 open_.alias("probe")))
-    c = running_sum_before(c, ["product_id"], "seq", ["c_ok", "c_pos"], ["ok_before", "pos_before"])
-    per = (c.filter("probe").groupBy("cart_id")
-           .agg(F.max(F.when(F.col("qty") > F.col("stock") - F.col("ok_before"), 1).otherwise(0)).alias("fail"),
-                F.min(F.when(F.col("qty") <= F.col("stock") - F.col("pos_before"), 1).otherwise(0)).alias("pass")))
-    j = state.join(per, "cart_id", "left")
-    new_status = (F.when(F.coalesce(F.col("fail"), F.lit(0)) == 1, "INSUFFICIENT_STOCK")
-                  .when(F.coalesce(F.col("pass"), F.lit(1)) == 1, "OK"))
-    return j.withColumn("status", F.when(open_, new_status).otherwise(F.col("status"))).drop("fail", "pass")
+    state = st.checkpoint()
+    competing = state.where("static_status is null")
+    outcomes = decide_in_order(
+        competing.select(F.col("cart_id").alias("request"), "seq", F.lit(ACCEPTED).alias("known")),
+        lines.select(F.col("cart_id").alias("request"), F.col("product_id").alias("stock_key"), F.col("stock").alias("room"),
+                     F.col("qty").alias("needs"), F.col("qty").alias("takes"), F.lit(1).alias("refusal")))
+    return state.join(outcomes.withColumnRenamed("request", "cart_id"), "cart_id", "left").withColumn(
+        "status", F.coalesce("static_status", F.when(F.col("outcome") == ACCEPTED, "OK").otherwise("INSUFFICIENT_STOCK")))
 
 
 def place_direct_orders(t: Tables) -> DataFrame:

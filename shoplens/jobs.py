@@ -14,7 +14,8 @@ from shoplens.operators import (
     carts, customers, dashboard, demand, fraud, insights, orders, payments, products, sketches, stock,
 )
 from shoplens.plans import (
-    audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, stock_log,
+    audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, shop_update,
+    stock_log,
 )
 from shoplens.plans.runs import published
 from shoplens.session import scratch_dir
@@ -386,6 +387,12 @@ def place_direct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, "direct-orders", build)["decisions"]
 
 
+def nightly_shop_update(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stock of every product and variant across one run of status changes, cart changes and checkouts; the run publishes
+    the orders, carts, products and coupons that it leaves, together."""
+    return shop_update.update_shop(Tables(spark, data_dir), as_of)["stock_moves"]
+
+
 def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission results; the run also publishes the accepted products to append."""
     t = Tables(spark, data_dir)

@@ -25,6 +25,7 @@ from shoplens.operators.replay import key_col
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
+CART_DAYS = 30  # how long a new cart is kept
 APPLIED_SCHEMA = StructType([
     StructField("change_id", LongType()), StructField("cart_id", StringType()),
     StructField("product_id", LongType()), StructField("variant_id", LongType()),
@@ -94,7 +95,7 @@ def carts_with_changes(t: Tables, applied: DataFrame) -> DataFrame:
 
     The last change of a line key that took effect (OK or REMOVED) decides it: one line with the new quantity at the
     product's price, or none. Entries of all other keys stay as stored, repeated ones included. A cart that is not stored yet
-    is created by its first OK change, with the declared defaults and without an expiry time.
+    is created by its first OK change, with the declared defaults, and expires `CART_DAYS` days later.
     """
     keys = ["cart_id", "product_id", "vkey"]
     fields = t.carts.schema["items"].dataType.elementType
@@ -102,7 +103,7 @@ def carts_with_changes(t: Tables, applied: DataFrame) -> DataFrame:
     final = taken.groupBy(*keys).agg(F.max_by(
         F.struct("status", "variant_id", F.col("quantity_after").alias("quantity"), F.col("price").alias("unit_price"),
                  F.col("requested_at").alias("added_at")), F.struct("requested_at", "change_id")).alias("c"))
-    touched = taken.groupBy("cart_id").agg(F.max("requested_at").alias("changed_at"), F.min("requested_at").alias("first_at"),
+    touched = taken.groupBy("cart_id").agg(F.max("requested_at").alias("changed_at"), F.min(F.when(F.col("status") == "OK", F.col("requested_at"))).alias("first_at"),
                                            F.max(F.col("status") == "OK").alias("creates"))
     stored = (cart_items(t, t.carts.join(touched.select("cart_id"), "cart_id", "left_semi"))
               .withColumn("vkey", key_col("variant_id")))
@@ -118,6 +119,7 @@ def carts_with_changes(t: Tables, applied: DataFrame) -> DataFrame:
             .withColumn("updated_at", F.coalesce("changed_at", "updated_at")).select(*t.carts.columns))
     created = (touched.filter("creates").join(t.carts.select("cart_id"), "cart_id", "left_anti").join(items, "cart_id", "left")
                .select("cart_id", F.lit("USD").alias("currency"), F.lit(0).cast("decimal(10,2)").alias("discount_amount"),
+                       (F.col("first_at") + F.make_dt_interval(F.lit(CART_DAYS))).alias("expires_at"),
                        F.col("first_at").alias("created_at"), F.col("changed_at").alias("updated_at"),
                        F.coalesce("new_items", none).alias("items")))
     return kept.unionByName(created, allowMissingColumns=True).select(*t.carts.columns)
@@ -133,7 +135,7 @@ def cart_values(carts: DataFrame) -> DataFrame:
     """Each cart with its number of lines and their value."""
     worth = F.aggregate("items", F.lit(0).cast("decimal(20,2)"), lambda total, i: (
         total + F.coalesce(i["quantity"] * i["unit_price"], F.lit(0))).cast("decimal(20,2)"))
-    return carts.select("cart_id", "customer_id", "currency", "updated_at",
+    return carts.select("cart_id", "customer_id", "currency", "expires_at", "updated_at",
                         F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("line_count"),
                         F.coalesce(worth, F.lit(0)).cast("decimal(20,2)").alias("cart_value"))
 

@@ -29,6 +29,13 @@ def test_carts_and_lines_after_changes(spark, odd_dir):
     times = {c.cart_id: changed_at.get(c.cart_id, c.updated_at) for c in stored} | {c: changed_at[c] for c in created}
     got = jobs.carts_after_changes(spark, odd_dir).collect()
     assert len(got) == len(times) and {r.cart_id: r.updated_at for r in got} == times
+    first_ok = {}
+    for k, v in status.items():
+        if v[1] == "OK":
+            at = changes[k].requested_at
+            first_ok[changes[k].cart_id] = min(at, first_ok.get(changes[k].cart_id, at))
+    expiry = {c.cart_id: c.expires_at for c in stored} | {c: first_ok[c] + dt.timedelta(days=30) for c in created}
+    assert {r.cart_id: r.expires_at for r in got} == expiry
     count, value = Counter(), defaultdict(int)
     for (cart_id, _, _, quantity, price), n in lines.items():
         count[cart_id] += n

@@ -15,7 +15,7 @@ from shoplens.operators import (
 )
 from shoplens.plans import (
     audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, shop_update,
-    stock_log,
+    stock_close, stock_log,
 )
 from shoplens.plans.runs import published
 from shoplens.session import scratch_dir
@@ -255,9 +255,18 @@ def _login_replay_run(t: Tables) -> DataFrame:
     return _login_run(t)["replayed"]
 
 
-def low_stock_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low-stock alerts from replaying the stock log (published with the rejects)."""
-    return _stock_run(Tables(spark, data_dir))["alerts"]
+def low_stock_crossings(spark: SparkSession, data_dir: str, books: str | None = None) -> DataFrame:
+    """Low-stock alerts from replaying the stock log; new ones are added to the alert log in ``books`` (new by default)."""
+    t = Tables(spark, data_dir)
+    alerts = _stock_run(t)["alerts"]
+    stock_close.log_alerts(t, books or scratch_dir(spark, "stock-books"), alerts)
+    return alerts
+
+
+def monthly_stock_close(spark: SparkSession, data_dir: str, books: str | None = None) -> DataFrame:
+    """Each product's stock month by month. Months that ``books`` (new by default) hold are closed and stay as they are; the
+    others are replayed in order and add their alerts and refused movements."""
+    return stock_close.close_months(Tables(spark, data_dir), books or scratch_dir(spark, "stock-books"))
 
 
 def negative_stock_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

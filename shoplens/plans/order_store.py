@@ -35,7 +35,7 @@ def append_order_batch(spark: SparkSession, source_dir: str, store_root: str) ->
     store = TableStore(spark, store_root)
     version = store.current_version() + 1
     published = store.published_paths()
-    stored_orders = store.read("shop_orders", _stored_schema("shop_orders"))
+    stored_orders = store.read("shop_orders", _stored_schema("shop_orders"), partitioned=True)
     order_months = t.shop_orders.select("order_id", _month(F.col("created_at")).alias("order_month"))
     if stored_orders is not None:
         order_months = order_months.unionByName(stored_orders.select("order_id", "order_month")).dropDuplicates(["order_id"])
@@ -48,7 +48,7 @@ def append_order_batch(spark: SparkSession, source_dir: str, store_root: str) ->
         # an aggregate, so a key repeated many times is reduced map-side
         cols = list(t.table(name).columns)
         fresh = raw.groupBy(key).agg(F.min_by(F.struct(*cols), "_pos").alias("_r")).select("_r.*")
-        stored = store.read(name, _stored_schema(name))
+        stored = store.read(name, _stored_schema(name), partitioned=True)
         if stored is not None:
             fresh = fresh.join(stored.select(key), key, "left_anti")
         if name == "shop_orders":

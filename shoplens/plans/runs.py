@@ -25,4 +25,4 @@ def published(spark: SparkSession, job: str, build: Callable[[], dict[str, DataF
     """Build a job's tables, publish them together and read them back."""
     store = TableStore(spark, run_folder(spark, job))
     store.publish(1, {name: [store.stage(name, df, 1)] for name, df in build().items()})
-    return {name: store.read(name) for name in store.published_paths()}
+    return {name: store.read_folders(paths) for name, paths in store.published_paths().items()}

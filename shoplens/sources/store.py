@@ -35,34 +35,37 @@ class TableStore:
             raise
         return m.withColumn("version", F.split("v", "-").getItem(0).cast("long"))
 
-    def _latest(self) -> tuple[int, str | None]:
+    def latest(self) -> tuple[int, dict[str, list[str]]]:
+        """The newest published version (0: none) and each table's folders in it."""
         m = self._manifests()
         if m is None:
-            return 0, None
-        row = m.select("version", "v").distinct().orderBy(F.col("version").desc(), F.col("v").desc()).limit(1).collect()
-        return (int(row[0]["version"]), row[0]["v"]) if row else (0, None)
+            return 0, {}
+        row = (m.groupBy("version", "v").agg(F.collect_list(F.struct("table_name", "path")).alias("folders"))
+               .orderBy(F.col("version").desc(), F.col("v").desc()).limit(1).collect())
+        tables: dict[str, list[str]] = {}
+        for folder in row[0]["folders"] if row else []:
+            tables.setdefault(folder["table_name"], []).append(folder["path"])
+        return (int(row[0]["version"]) if row else 0), tables
 
     def current_version(self) -> int:
-        return self._latest()[0]
+        return self.latest()[0]
 
     def published_paths(self) -> dict[str, list[str]]:
-        """Folders of each table in the latest manifest (a handful of rows per version)."""
-        version, tag = self._latest()
-        if tag is None:
-            return {}
-        out: dict[str, list[str]] = {}
-        for r in self._manifests().filter(F.col("v") == tag).select("table_name", "path").collect():
-            out.setdefault(r["table_name"], []).append(r["path"])
-        return out
-
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
-        paths = self.published_paths().get(table)
+        """Folders of each table in the latest manifest."""
+        return self.latest()[1]
+
+    def read(self, table: str, schema: StructType | None = None, partitioned: bool = False) -> DataFrame | None:
+        return self.read_folders(self.published_paths().get(table), schema, partitioned)
+
+    def read_folders(self, paths: list[str] | None, schema: StructType | None = None,
+                     partitioned: bool = False) -> DataFrame | None:
+        """One table from its folders; None without any. ``partitioned``: folders hold partitions, whose values are columns."""
         if not paths:
             return None
-        # each published folder is its own base, so only partitions inside it (e.g. order month)
-        # become columns, never the version folder
-        if schema is None:
-            schema = self._schema_of(paths)
+        schema = schema or self._schema_of(paths)
+        if not partitioned:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # each folder is its own base, so only partitions inside it become columns, never the version folder
         frames = [self.spark.read.option("basePath", p).schema(schema).parquet(p) for p in paths]
         return reduce(DataFrame.unionByName, frames)
 

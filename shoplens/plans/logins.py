@@ -30,7 +30,7 @@ LOCK_MINUTES = 30
 SESSION_DAYS = 30
 
 DECISION_SCHEMA = StructType([
-    StructField("attempt_id", LongType()), StructField("account_id", LongType()),
+    StructField("attempt_id", LongType()), StructField("customer_id", LongType()), StructField("account_id", LongType()),
     StructField("status", StringType()), StructField("attempted_at", TimestampNTZType()),
     StructField("session_expires_at", TimestampNTZType()), StructField("locked_until", TimestampNTZType()),
     StructField("lock_set", LongType()), StructField("failures_after", LongType()),
@@ -38,9 +38,9 @@ DECISION_SCHEMA = StructType([
 
 
 def accounts(t: Tables) -> DataFrame:
-    """Accounts keyed by their stored e-mail, with the state the replay starts from."""
-    c = t.customers.filter(F.col("account").isNotNull() & F.col("account_id").isNotNull())
-    return c.select(F.col("account.email").alias("account_email"), "account_id",
+    """Accounts keyed by their stored e-mail, with the state the replay starts from (account_id may be null)."""
+    c = t.customers.filter(F.col("account").isNotNull())
+    return c.select(F.col("account.email").alias("account_email"), "customer_id", "account_id",
                     F.col("account.account_status").alias("account_status"),
                     F.coalesce(F.col("account.failed_login_count").cast("bigint"), F.lit(0)).alias("start_failures"),
                     F.col("account.locked_until").alias("start_locked_until"))
@@ -49,15 +49,15 @@ def accounts(t: Tables) -> DataFrame:
 def matched_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
     """Attempts with their account and the state the account's replay starts from.
 
-    ``saved`` (account_id, failures, locked_until) overrides the stored state for accounts a
+    ``saved`` (customer_id, failures, locked_until) overrides the stored state for accounts a
     stream has already replayed.
     """
     a = attempts if attempts is not None else t.log("login_attempts")
     a = a.select("attempt_id", "password_ok", "attempted_at", normal_email(F.col("email")).alias("account_email"))
     acc = accounts(t)
     if saved is not None:
-        acc = (acc.join(saved.select("account_id", F.col("failures").alias("_f"), F.col("locked_until").alias("_l"),
-                                     F.lit(True).alias("_saved")), "account_id", "left")
+        acc = (acc.join(saved.select("customer_id", F.col("failures").alias("_f"), F.col("locked_until").alias("_l"),
+                                     F.lit(True).alias("_saved")), "customer_id", "left")
                .withColumn("start_failures", F.when(F.col("_saved"), F.col("_f")).otherwise(F.col("start_failures")))
                .withColumn("start_locked_until", F.when(F.col("_saved"), F.col("_l"))
                            .otherwise(F.col("start_locked_until")))
@@ -76,7 +76,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         if b.empty:
             continue
-        acct = b["account_id"].tolist()
+        customer = b["customer_id"].tolist()
         at = b["attempted_at"].tolist()
         ok_pw = b["password_ok"].tolist()
         status_col = b["account_status"].tolist()
@@ -85,8 +85,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = len(b)
         status, expires, lock_out, lock_set, fails_out = [None] * n, [None] * n, [None] * n, [0] * n, [0] * n
         for i in range(n):
-            if acct[i] != cur:
-                cur, failures, locked = acct[i], int(f0[i]), _ts(l0[i])
+            if customer[i] != cur:
+                cur, failures, locked = customer[i], int(f0[i]), _ts(l0[i])
             when = pd.Timestamp(at[i])
             if locked is not None and locked > when:
                 status[i] = "ACCOUNT_LOCKED"
@@ -107,7 +107,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lock_out[i] = locked
             fails_out[i] = failures
         yield pd.DataFrame({
-            "attempt_id": b["attempt_id"], "account_id": b["account_id"], "status": status,
+            "attempt_id": b["attempt_id"], "customer_id": b["customer_id"], "account_id": b["account_id"], "status": status,
             "attempted_at": b["attempted_at"],
             "session_expires_at": pd.Series(expires, dtype="datetime64[us]"),
             "locked_until": pd.Series(lock_out, dtype="datetime64[us]"),
@@ -128,31 +128,31 @@ def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataF
     """
     m = matched_attempts(t, attempts, saved)
     unmatched = _unmatched(m)
-    matched = m.filter(F.col("account_id").isNotNull())
+    matched = m.filter(F.col("customer_id").isNotNull())
     static = F.col("account_status").isin("suspended", "unverified")
     fixed = matched.filter(static)
     locked = F.coalesce(F.col("start_locked_until") > F.col("attempted_at"), F.lit(False))
     fixed_rows = fixed.select(
-        "attempt_id", "account_id",
+        "attempt_id", "customer_id", "account_id",
         F.when(locked, "ACCOUNT_LOCKED").when(F.col("account_status") == "suspended", "SUSPENDED")
         .otherwise("UNVERIFIED").alias("status"),
         "attempted_at", F.lit(None).cast("timestamp_ntz").alias("session_expires_at"),
         F.col("start_locked_until").alias("locked_until"), F.lit(0).cast("bigint").alias("lock_set"),
         F.col("start_failures").cast("bigint").alias("failures_after"))
     normal = matched.filter(~static | F.col("account_status").isNull())
-    largest = normal.groupBy("account_id").count().agg(F.max("count")).first()[0] or 0
+    largest = normal.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
     if largest <= max_walk:
         # every account is small enough for one task: walk each account's attempts in order
-        decided = replay(normal, ["account_id"], ["attempted_at", "attempt_id"], _scan, DECISION_SCHEMA)
+        decided = replay(normal, ["customer_id"], ["attempted_at", "attempt_id"], _scan, DECISION_SCHEMA)
     else:
         decided = login_epochs.decide_normal_accounts(normal.select(
-            "attempt_id", "password_ok", "attempted_at", "account_id", "start_failures", "start_locked_until"))
+            "attempt_id", "password_ok", "attempted_at", "customer_id", "account_id", "start_failures", "start_locked_until"))
     return decided.unionByName(fixed_rows).unionByName(unmatched)
 
 
 def _unmatched(m: DataFrame) -> DataFrame:
-    return m.filter(F.col("account_id").isNull()).select(
-        "attempt_id", F.lit(None).cast("bigint").alias("account_id"), F.lit("INVALID_CREDENTIALS").alias("status"),
+    return m.filter(F.col("customer_id").isNull()).select(
+        "attempt_id", "customer_id", "account_id", F.lit("INVALID_CREDENTIALS").alias("status"),
         "attempted_at", F.lit(None).cast("timestamp_ntz").alias("session_expires_at"),
         F.lit(None).cast("timestamp_ntz").alias("locked_until"), F.lit(0).cast("bigint").alias("lock_set"),
         F.lit(None).cast("bigint").alias("failures_after"))
@@ -174,9 +174,9 @@ def account_lockouts(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
 
 def states_after(replayed: DataFrame) -> DataFrame:
     """Each replayed account's failure count and lock time after its last attempt."""
-    last = (replayed.filter(F.col("account_id").isNotNull()).groupBy("account_id")
+    last = (replayed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.max_by(F.struct("failures_after", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s")))
-    return last.select("account_id", F.col("s.failures_after").alias("failures"), F.col("s.locked_until").alias("locked_until"))
+    return last.select("customer_id", F.col("s.failures_after").alias("failures"), F.col("s.locked_until").alias("locked_until"))
 
 
 def account_state_after(t: Tables, replayed: DataFrame) -> DataFrame:
@@ -184,11 +184,11 @@ def account_state_after(t: Tables, replayed: DataFrame) -> DataFrame:
 
     Accounts without attempts keep what is stored, and so does the last login of accounts without a successful attempt.
     """
-    last = (replayed.filter(F.col("account_id").isNotNull()).groupBy("account_id")
+    last = (replayed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.max_by(F.struct("failures_after", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s"),
                  F.max(F.when(F.col("status") == "OK", F.col("attempted_at"))).alias("ok_at")))
     stored = t.customers.filter(F.col("account").isNotNull()).select("customer_id", "account_id", "account")
-    return stored.join(last, "account_id", "left").select(
+    return stored.join(last, "customer_id", "left").select(
         "customer_id", "account_id",
         F.coalesce("s.failures_after", "account.failed_login_count", F.lit(0)).cast("int").alias("failed_login_count"),
         F.when(F.col("s").isNotNull(), F.col("s.locked_until")).otherwise(F.col("account.locked_until")).alias("locked_until"),

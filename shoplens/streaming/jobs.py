@@ -48,14 +48,14 @@ class Logins:
 
     outputs = {"locks": _schema(("account_id", LongType()), ("attempt_id", LongType()), ("locked_at", TS),
                                 ("locked_until", TS))}
-    state_schema = _schema(("account_id", LongType()), ("failures", LongType()), ("locked_until", TS))
+    state_schema = _schema(("customer_id", LongType()), ("failures", LongType()), ("locked_until", TS))
 
     def __init__(self, t: Tables):
         self.t = t
 
     def apply(self, ready, state):
         replayed = logins.replayed_attempts(self.t, ready, state).checkpoint()
-        return {"locks": logins.locks_of(replayed)}, merge_state(state, logins.states_after(replayed), ["account_id"])
+        return {"locks": logins.locks_of(replayed)}, merge_state(state, logins.states_after(replayed), ["customer_id"])
 
 
 class CartLines:

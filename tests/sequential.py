@@ -35,7 +35,7 @@ def login_replay(d: str):
     con = duckdb.connect()
     acc = {r[0]: r[1:] for r in _q(con, f"select account.email, account_id, account.account_status, "
                                         f"account.failed_login_count, account.locked_until from '{d}/customers.parquet' "
-                                        "where account is not null and account_id is not null")}
+                                        "where account is not null")}
     att = _q(con, f"select distinct attempt_id, lower(trim(email)), password_ok, attempted_at from '{d}/login_attempts.parquet'")
     out, locks, by = {}, {}, {}
     for aid, em, ok, at in att:

@@ -65,18 +65,23 @@ def test_stock_after_cancellations(spark, odd_dir):
 def test_accounts_after_logins(spark, odd_dir):
     t = Tables(spark, odd_dir)
     stored = {r.customer_id: r for r in t.customers.filter("account is not null").collect()}
-    decided = jobs.login_decisions(spark, odd_dir).join(t.log("login_attempts"), "attempt_id").collect()
+    by_email = {r.account.email: r.customer_id for r in stored.values()}
+    attempts = {r.attempt_id: (by_email.get(r.email.strip().lower()), r.attempted_at) for r in t.log("login_attempts").collect()}
+    decided = jobs.login_decisions(spark, odd_dir).collect()
+    assert {r.attempt_id for r in decided} == set(attempts)
     last_ok = {}
     for r in decided:
         if r.status == "OK":
-            last_ok[r.account_id] = max(r.attempted_at, last_ok.get(r.account_id, r.attempted_at))
-    tried = {r.account_id for r in decided}
+            customer, at = attempts[r.attempt_id]
+            last_ok[customer] = max(at, last_ok.get(customer, at))
+    tried = {customer for customer, _ in attempts.values()}
+    assert any(stored[c].account_id is None for c in tried if c)  # such accounts are decided like others
     got = jobs.account_state_after_logins(spark, odd_dir).collect()
     assert sorted(r.customer_id for r in got) == sorted(stored)
     for r in got:
         account = stored[r.customer_id].account
-        assert r.last_login_at == last_ok.get(r.account_id, account.last_login_at)
-        if r.account_id not in tried:
+        assert (r.account_id, r.last_login_at) == (stored[r.customer_id].account_id, last_ok.get(r.customer_id, account.last_login_at))
+        if r.customer_id not in tried:
             assert (r.failed_login_count, r.locked_until) == (account.failed_login_count or 0, account.locked_until)
 
 

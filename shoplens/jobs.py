@@ -14,7 +14,7 @@ from shoplens.operators import (
     carts, customers, dashboard, demand, fraud, insights, orders, payments, products, sketches, stock,
 )
 from shoplens.plans import (
-    audits, cart_changes, checkout, direct_orders, logins, maintenance, onboarding, order_status, order_store, shop_update,
+    audits, cart_changes, checkout, deletes, direct_orders, logins, maintenance, onboarding, order_status, order_store, shop_update,
     stock_close, stock_log,
 )
 from shoplens.plans.runs import published
@@ -434,6 +434,11 @@ def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_unique_keys(Tables(spark, data_dir))
 
 
+def audit_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in columns that are declared NOT NULL."""
+    return audits.audit_required_values(Tables(spark, data_dir))
+
+
 def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored values outside their declared sets or lengths."""
     return audits.audit_domains(Tables(spark, data_dir))
@@ -452,14 +457,14 @@ def append_order_batch(spark: SparkSession, data_dir: str, store_root: str | Non
 
 
 def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete outcomes; the run also publishes the customers and carts after the delete."""
+    """Delete outcomes of repeat customer records; the run also publishes the customers and carts after the delete."""
     t = Tables(spark, data_dir)
+    return published(spark, "cascade-delete", lambda: maintenance.delete_repeat_customers(t))["outcomes"]
 
-    def build():
-        outcomes = maintenance.cascade_delete_customers(t).checkpoint()
-        return {"outcomes": outcomes, "customers": maintenance.customers_after_delete(t, outcomes),
-                "carts": maintenance.carts_after_delete(t, outcomes)}
-    return published(spark, "cascade-delete", build)["outcomes"]
+
+def purge_old_records(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the yearly clean-up did with each row it was asked to delete; the run publishes all tables afterwards."""
+    return deletes.purge_old_records(Tables(spark, data_dir), as_of)["outcomes"]
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -1,15 +1,16 @@
 """Integrity audits over the stored tables: dangling references, repeated unique keys, values
-outside declared sets or lengths. Each check is an anti-join or an aggregation; findings of all
-checks are one union, never collected."""
+missing or outside declared sets or lengths. Rules over single values are compiled to one expression a table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.schemas import ENUMS, LENGTHS
+from shoplens.sources.schemas import ENUMS, LENGTHS, NOT_NULL
 from shoplens.sources.tables import Tables
 
 
@@ -94,58 +95,69 @@ FIRST_COLUMNS = {
 }
 
 
-def _unique_key_values(t: Tables) -> list[tuple[str, DataFrame]]:
-    """(key name, one-column frame 'v' of the key's values as stored, nulls dropped)."""
-    out = [(f"{tbl}.{col}", t.table(tbl).select(_s(F.col(col)).alias("v"))) for tbl, col in FIRST_COLUMNS.items()]
-    items = t.carts.select("cart_id", F.explode("items").alias("it"))
-    out += [
-        ("categories.slug", t.categories.select(F.col("slug").alias("v"))),
-        ("products.sku", t.products.select(F.col("sku").alias("v"))),
-        ("products.slug", t.products.select(F.col("slug").alias("v"))),
-        ("products.variants.variant_id", t.products.select(F.explode(F.transform("variants", lambda v: _s(v["variant_id"]))).alias("v"))),
-        ("products.variants.sku", t.products.select(F.explode("variants.sku").alias("v"))),
-        ("coupons.code", t.coupons.select(F.col("code").alias("v"))),
-        ("customers.account_id", t.customers.select(_s(F.col("account_id")).alias("v"))),
-        ("customers.account.email", t.customers.select(F.col("account.email").alias("v"))),
-        ("customers.addresses.address_id", t.customers.select(F.explode(F.transform("addresses", lambda a: _s(a["address_id"]))).alias("v"))),
-        ("shop_orders.order_number", t.shop_orders.select(F.col("order_number").alias("v"))),
-        ("carts.items.cart_item_id", items.select(_s(F.col("it.cart_item_id")).alias("v"))),
-        # concat_ws would skip nulls; concat keeps a null key null so it is never a repeat
-        ("carts.items(cart_id,product_id,variant_id)",
-         items.select(F.concat(F.col("cart_id"), F.lit("|"), _s(F.col("it.product_id")), F.lit("|"),
-                               _s(F.col("it.variant_id"))).alias("v"))),
-    ]
-    return out
+@dataclass(frozen=True)
+class Rule:
+    """What the values of one column must be. ``path`` may lead into a struct, or into the entries of a list."""
 
+    table: str
+    path: str
+    name: str
+    broken: Callable[[Column], Column]
 
-def audit_unique_keys(t: Tables) -> DataFrame:
-    """Values of declared unique keys that occur more than once, with their count."""
-    found = [frame.filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("occurrences"))
-             .filter(F.col("occurrences") > 1)
-             .select(F.lit(name).alias("key_name"), F.col("v").alias("key_value"), "occurrences")
-             for name, frame in _unique_key_values(t)]
-    return _union(found)
+
+DOMAINS = [*[Rule(table, path, "ENUM", lambda v, allowed=allowed: ~v.isin(*allowed)) for (table, path), allowed in ENUMS.items()],
+           *[Rule(table, path, "LENGTH", lambda v, limit=limit: F.length(v) > limit) for (table, path), limit in LENGTHS.items()]]
+REQUIRED = [Rule(table, path, "NOT_NULL", lambda v: v.isNull()) for table, paths in NOT_NULL.items() for path in paths]
+LIST_KEYS = {"items": "cart_item_id", "addresses": "address_id", "variants": "variant_id"}
+UNIQUE = {table: [key] for table, key in FIRST_COLUMNS.items()}
+for _table, _paths in {"categories": ["slug"], "products": ["sku", "slug", "variants.variant_id", "variants.sku"], "coupons": ["code"],
+                       "customers": ["account_id", "account.email", "addresses.address_id"], "shop_orders": ["order_number"],
+                       "carts": ["items.cart_item_id"]}.items():
+    UNIQUE[_table] += _paths
+
+
+def _values(table: str, path: str, entry: Callable[[Column, Column], Column]) -> Column:
+    """``entry(row id, value)`` of every value that a row holds at a path: one, or one for each entry of a list."""
+    head, _, leaf = path.partition(".")
+    if head in LIST_KEYS and leaf:
+        return F.transform(head, lambda e: entry(_s(e[LIST_KEYS[head]]), e[leaf]))
+    return F.array(entry(_s(F.col(FIRST_COLUMNS[table])), F.col(path)))
+
+
+def broken_rules(t: Tables, rules: list[Rule]) -> DataFrame:
+    """Every value that breaks a rule, once: all rules of a table are one expression over one scan of it."""
+    found = []
+    for table in dict.fromkeys(rule.table for rule in rules):
+        def finding(rule: Rule) -> Callable[[Column, Column], Column]:
+            return lambda row_id, value: F.when(rule.broken(value), F.struct(
+                row_id.alias("row_id"), F.lit(f"{table}.{rule.path}").alias("column_name"), F.lit(rule.name).alias("rule"),
+                _s(value).alias("value")))
+        of_row = F.concat(*[F.coalesce(_values(table, rule.path, finding(rule)), F.array()) for rule in rules if rule.table == table])
+        found.append(t.table(table).select(F.explode(F.filter(of_row, lambda x: x.isNotNull())).alias("x"))
+                     .select(F.lit(table).alias("table_name"), "x.*"))
+    return _union(found).distinct()
 
 
 def audit_domains(t: Tables) -> DataFrame:
     """Stored values outside their declared value sets (ENUM) or longer than declared (LENGTH)."""
-    found = []
+    return broken_rules(t, DOMAINS)
+
+
+def audit_required_values(t: Tables) -> DataFrame:
+    """Nulls in columns that are declared NOT NULL."""
+    return broken_rules(t, REQUIRED).drop("value")
 
-    def finding(frame: DataFrame, table: str, row_id: Column, path: str, value: Column, rule: str, bad: Column):
-        found.append(frame.filter(value.isNotNull() & bad).select(
-            F.lit(table).alias("table_name"), _s(row_id).alias("row_id"), F.lit(f"{table}.{path}").alias("column_name"),
-            F.lit(rule).alias("rule"), value.alias("value")))
-
-    for (table, path), allowed in ENUMS.items():
-        if path == "account.account_status":
-            frame, row_id, value = t.customers, F.col("customer_id"), F.col("account.account_status")
-        elif path == "addresses.address_type":
-            frame = t.customers.select(F.explode("addresses").alias("a"))
-            row_id, value = F.col("a.address_id"), F.col("a.address_type")
-        else:
-            frame, row_id, value = t.table(table), F.col(FIRST_COLUMNS[table]), F.col(path)
-        finding(frame, table, row_id, path, value, "ENUM", ~value.isin(*allowed))
-    for (table, path), limit in LENGTHS.items():
-        value = F.col(path)
-        finding(t.table(table), table, F.col(FIRST_COLUMNS[table]), path, value, "LENGTH", F.length(value) > limit)
-    return _union(found)
+
+def audit_unique_keys(t: Tables) -> DataFrame:
+    """Values of declared unique keys that occur more than once, with their count; every table is scanned once."""
+    found = []
+    for table, paths in UNIQUE.items():
+        keys = [_values(table, path, lambda _, value, path=path: F.struct(F.lit(f"{table}.{path}").alias("key_name"),
+                                                                         _s(value).alias("key_value"))) for path in paths]
+        if table == "carts":  # a null in any part makes the whole null, which is never a repeat
+            keys.append(F.transform("items", lambda e: F.struct(
+                F.lit("carts.items(cart_id,product_id,variant_id)").alias("key_name"),
+                F.concat("cart_id", F.lit("|"), _s(e["product_id"]), F.lit("|"), _s(e["variant_id"])).alias("key_value"))))
+        found.append(t.table(table).select(F.explode(F.concat(*[F.coalesce(k, F.array()) for k in keys])).alias("k")).select("k.*"))
+    return (_union(found).where("key_value is not null").groupBy("key_name", "key_value")
+            .agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import normal_email
 from shoplens.functions.time import DEFAULT_AS_OF, as_of_lit
 from shoplens.operators.rounds import until_decided
+from shoplens.plans.deletes import delete_rows, linked_tables
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
@@ -24,31 +25,12 @@ def repeat_customers(t: Tables) -> DataFrame:
     return c.join(first, "norm_email").filter(F.col("customer_id") > F.col("first_id")).select("customer_id")
 
 
-def cascade_delete_customers(t: Tables) -> DataFrame:
-    """Delete requested customers: orders restrict the delete, addresses go with the customer,
-    carts are detached (customer_id set to null)."""
-    req = repeat_customers(t)
-    with_orders = t.shop_orders.select("customer_id").distinct().withColumn("has_orders", F.lit(True))
-    carts = t.carts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n_carts"))
-    addrs = t.customers.select("customer_id", F.size("addresses").alias("n_addr"))
-    j = req.join(with_orders, "customer_id", "left").join(carts, "customer_id", "left").join(addrs, "customer_id")
-    deleted = F.col("has_orders").isNull()
-    return j.select("customer_id", F.when(deleted, "DELETED").otherwise("RESTRICTED").alias("outcome"),
-                    F.when(deleted, F.greatest(F.col("n_addr"), F.lit(0))).otherwise(0).cast("int").alias("addresses_removed"),
-                    F.when(deleted, F.coalesce(F.col("n_carts"), F.lit(0))).otherwise(0).cast("bigint").alias("carts_detached"))
-
-
-def customers_after_delete(t: Tables, outcomes: DataFrame) -> DataFrame:
-    gone = outcomes.filter(F.col("outcome") == "DELETED").select("customer_id")
-    return t.customers.join(gone, "customer_id", "left_anti")
-
-
-def carts_after_delete(t: Tables, outcomes: DataFrame) -> DataFrame:
-    gone = outcomes.filter(F.col("outcome") == "DELETED").select("customer_id", F.lit(True).alias("_gone"))
-    c = t.carts.join(gone, "customer_id", "left")
-    return c.withColumn("customer_id", F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(
-        F.col("customer_id"))).drop("_gone").select(*t.carts.columns)
+def delete_repeat_customers(t: Tables) -> dict[str, DataFrame]:
+    """Repeat records deleted as links allow: ``outcomes``, and the customers and carts afterwards."""
+    rows, done = delete_rows(linked_tables(t), "customers", repeat_customers(t))
+    outcomes = done.select(F.col("row_id").cast("bigint").alias("customer_id"), "outcome",
+                           F.col("removed_rows").cast("int").alias("addresses_removed"), F.col("detached_rows").alias("carts_detached"))
+    return {"outcomes": outcomes, "customers": rows["customers"], "carts": rows["carts"]}
 
 
 # --- column defaults ---------------------------------------------------------------------------

@@ -166,3 +166,19 @@ LENGTHS: dict[tuple[str, str], int] = {
     ("order_status_history", "to_status"): 50,
     ("order_status_history", "from_status"): 50,
 }
+
+# Columns declared NOT NULL (those of lists hold for every entry).
+NOT_NULL: dict[str, tuple[str, ...]] = {
+    "categories": ("category_id", "name", "slug", "display_order", "is_active"),
+    "products": ("product_id", "category_id", "sku", "name", "slug", "price", "stock_level", "low_stock_threshold", "is_active",
+                 "is_featured", "requires_shipping", "tax_class", "variants.variant_id", "variants.sku"),
+    "coupons": ("coupon_id", "code", "discount_type", "discount_value", "usage_count", "is_active", "valid_from"),
+    "customers": ("customer_id", "first_name", "last_name", "email", "loyalty_points", "preferred_currency", "marketing_opt_in",
+                  "addresses.address_id", "addresses.address_type", "addresses.line1", "addresses.city"),
+    "shop_orders": ("order_id", "order_number", "customer_id", "status", "subtotal", "shipping_cost", "tax_amount",
+                    "discount_amount", "order_total", "currency"),
+    "order_lines": ("order_item_id", "order_id", "product_id", "product_name", "sku", "quantity", "unit_price", "line_total"),
+    "payments": ("payment_id", "order_id", "gateway", "method", "status", "amount", "currency", "refunded_amount"),
+    "order_status_history": ("history_id", "order_id", "to_status", "created_at"),
+    "carts": ("cart_id", "currency", "discount_amount", "expires_at", "items.product_id", "items.quantity", "items.unit_price"),
+}

@@ -121,7 +121,8 @@ def _values(table: str, path: str, entry: Callable[[Column, Column], Column]) ->
     head, _, leaf = path.partition(".")
     if head in LIST_KEYS and leaf:
         return F.transform(head, lambda e: entry(_s(e[LIST_KEYS[head]]), e[leaf]))
-    return F.array(entry(_s(F.col(FIRST_COLUMNS[table])), F.col(path)))
+    value = F.array(entry(_s(F.col(FIRST_COLUMNS[table])), F.col(path)))
+    return F.when(F.col(head).isNotNull(), value) if leaf else value
 
 
 def broken_rules(t: Tables, rules: list[Rule]) -> DataFrame:

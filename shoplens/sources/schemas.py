@@ -167,18 +167,22 @@ LENGTHS: dict[tuple[str, str], int] = {
     ("order_status_history", "from_status"): 50,
 }
 
-# Columns declared NOT NULL (those of lists hold for every entry).
+# Columns declared NOT NULL (in a list for every entry, in an account if there is one).
 NOT_NULL: dict[str, tuple[str, ...]] = {
     "categories": ("category_id", "name", "slug", "display_order", "is_active"),
     "products": ("product_id", "category_id", "sku", "name", "slug", "price", "stock_level", "low_stock_threshold", "is_active",
-                 "is_featured", "requires_shipping", "tax_class", "variants.variant_id", "variants.sku"),
+                 "is_featured", "requires_shipping", "tax_class", "variants.variant_id", "variants.sku", "variants.variant_name",
+                 "variants.price_modifier", "variants.stock_level", "variants.is_active"),
     "coupons": ("coupon_id", "code", "discount_type", "discount_value", "usage_count", "is_active", "valid_from"),
     "customers": ("customer_id", "first_name", "last_name", "email", "loyalty_points", "preferred_currency", "marketing_opt_in",
-                  "addresses.address_id", "addresses.address_type", "addresses.line1", "addresses.city"),
+                  "account.email", "account.account_status", "account.email_verified", "account.failed_login_count",
+                  "addresses.address_id", "addresses.address_type", "addresses.full_name", "addresses.line1", "addresses.city",
+                  "addresses.postal_code", "addresses.country_code", "addresses.is_default"),
     "shop_orders": ("order_id", "order_number", "customer_id", "status", "subtotal", "shipping_cost", "tax_amount",
                     "discount_amount", "order_total", "currency"),
-    "order_lines": ("order_item_id", "order_id", "product_id", "product_name", "sku", "quantity", "unit_price", "line_total"),
+    "order_lines": ("order_item_id", "order_id", "product_id", "product_name", "sku", "quantity", "unit_price", "discount_amount",
+                    "tax_amount", "line_total"),
     "payments": ("payment_id", "order_id", "gateway", "method", "status", "amount", "currency", "refunded_amount"),
-    "order_status_history": ("history_id", "order_id", "to_status", "created_at"),
+    "order_status_history": ("history_id", "order_id", "to_status"),
     "carts": ("cart_id", "currency", "discount_amount", "expires_at", "items.product_id", "items.quantity", "items.unit_price"),
 }

@@ -468,13 +468,16 @@ def purge_old_records(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """How many values the declared defaults fill, and orders whose updated_at is refreshed."""
-    return maintenance.apply_column_defaults(Tables(spark, data_dir), as_of)
+    """Rows whose missing columns the declared defaults fill, and orders with a refreshed updated_at; the run publishes the
+    tables with both."""
+    t = Tables(spark, data_dir)
+    return published(spark, "column-defaults", lambda: maintenance.apply_column_defaults(t, as_of))["changes"]
 
 
 def insert_ignore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog rows loaded in id order, each only when none of its unique keys exists."""
-    return maintenance.insert_ignore_catalog(Tables(spark, data_dir))
+    """Which catalog rows were inserted: only those none of whose unique keys existed; the run publishes the catalog."""
+    t = Tables(spark, data_dir)
+    return published(spark, "seed-catalog", lambda: maintenance.insert_ignore_catalog(t))["rows"]
 
 
 # --- estimates, scores and the dashboard -------------------------------------------------------

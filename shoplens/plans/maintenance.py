@@ -4,6 +4,7 @@ defaults, and insert-if-absent loading of catalog rows."""
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shoplens.functions.text import normal_email
 from shoplens.functions.time import DEFAULT_AS_OF, as_of_lit
 from shoplens.operators.rounds import until_decided
 from shoplens.plans.deletes import delete_rows, linked_tables
+from shoplens.plans.order_status import update_order_status, updated_orders
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import Tables
 
@@ -83,57 +85,41 @@ def with_defaults(df: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) -> Data
     return df
 
 
-def _nulls_filled(before: DataFrame, table: str) -> DataFrame:
-    """Per defaulted column, how many values the defaults fill."""
-    counts = []
-    for path in list(DEFAULTS[table]) + [c for c in TIMESTAMP_DEFAULTS if c in before.columns]:
+def filled_columns(df: DataFrame, table: str) -> Column:
+    """The columns of a row that ``with_defaults`` fills, as an array of their paths."""
+    found = []
+    for path in [*DEFAULTS[table], *(c for c in TIMESTAMP_DEFAULTS if c in df.columns)]:
         head, _, leaf = path.partition(".")
         if not leaf:
-            n = F.count(F.lit(1)) - F.count(F.col(head))
+            missing = F.col(head).isNull()
         elif head == "account":
-            n = F.sum(F.when(F.col(head).isNotNull() & F.col(path).isNull(), 1).otherwise(0))
+            missing = F.col(head).isNotNull() & F.col(path).isNull()
         else:
-            n = F.sum(F.greatest(F.size(F.filter(head, _leaf_is_null(leaf))), F.lit(0)))
-        counts.append(F.struct(F.lit(path).alias("column_name"), F.coalesce(n, F.lit(0)).cast("bigint").alias("rows_filled")))
-    return before.agg(F.array(*counts).alias("c")).select(F.lit(table).alias("table_name"), F.explode("c").alias("c")) \
-        .select("table_name", "c.column_name", "c.rows_filled")
-
-
-def apply_column_defaults(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """How many values each declared default fills when the stored rows are (re)inserted, plus how
-    many orders get a refreshed updated_at when the status log is applied to them."""
-    from shoplens.plans.order_status import update_order_status
-
-    filled = [_nulls_filled(t.table(name), name) for name in DEFAULTS]
-    upd = update_order_status(t)
-    o = t.shop_orders.select("order_id", "status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason")
-    changed = (o.join(upd.select("order_id", *[F.col(c).alias("new_" + c) for c in
-                                               ("status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason")]),
-                      "order_id")
-               .filter(~(F.col("status").eqNullSafe(F.col("new_status")) & F.col("shipped_at").eqNullSafe(F.col("new_shipped_at"))
-                         & F.col("delivered_at").eqNullSafe(F.col("new_delivered_at"))
-                         & F.col("cancelled_at").eqNullSafe(F.col("new_cancelled_at"))
-                         & F.col("cancel_reason").eqNullSafe(F.col("new_cancel_reason"))))
-               .agg(F.count(F.lit(1)).alias("rows_filled"))
-               .select(F.lit("shop_orders").alias("table_name"), F.lit("updated_at (refreshed)").alias("column_name"),
-                       "rows_filled"))
-    out = filled[0]
-    for f in filled[1:] + [changed]:
-        out = out.unionByName(f)
-    return out
-
-
-def refresh_updated_at(before: DataFrame, after: DataFrame, key: str, compare: list[str],
-                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """``after`` with updated_at set to ``as_of`` on rows whose compared columns changed."""
-    b = before.select(key, *[F.col(c).alias("_old_" + c) for c in compare])
-    same = None
-    for c in compare:
-        eq = F.col(c).eqNullSafe(F.col("_old_" + c))
-        same = eq if same is None else same & eq
-    j = after.join(b, key, "left")
-    return j.withColumn("updated_at", F.when(~same, as_of_lit(as_of)).otherwise(F.col("updated_at"))).drop(
-        *["_old_" + c for c in compare])
+            missing = F.exists(head, _leaf_is_null(leaf))
+        found.append(F.when(missing, F.lit(path)))
+    return F.filter(F.array(*found), lambda x: x.isNotNull())
+
+
+def apply_column_defaults(t: Tables, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The stored rows inserted anew with every default filled, and orders that the status log changes with a new updated_at.
+
+    ``changes``: one row per row that differs from what is stored: table_name, row_id, filled (columns), refreshed, updated_at.
+    """
+    changed = updated_orders(t, as_of, update_order_status(t)).checkpoint()
+    out, changes = {}, []
+    for name in DEFAULTS:
+        key = t.table(name).columns[0]
+        before = changed if name == "shop_orders" else t.table(name)
+        out[name] = with_defaults(before, name, as_of)
+        row = before.select(F.col(key), filled_columns(before, name).alias("filled"),
+                            F.coalesce("updated_at", as_of_lit(as_of)).alias("updated_at"))
+        refreshed = F.lit(False)
+        if name == "shop_orders":
+            row = row.join(t.shop_orders.select(key, F.col("updated_at").alias("stored_at")), key)
+            refreshed = F.col("stored_at").isNotNull() & (F.col("updated_at") != F.col("stored_at"))
+        changes.append(row.withColumn("refreshed", refreshed).where(F.col("refreshed") | (F.size("filled") > 0)).select(
+            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_id"), "filled", "refreshed", "updated_at"))
+    return {"changes": reduce(DataFrame.union, changes), **out}
 
 
 # --- insert-if-absent --------------------------------------------------------------------------
@@ -173,14 +159,14 @@ def insert_ignore(rows: DataFrame, keys: list[str], order: str, target: DataFram
     return until_decided(state, F.col("inserted").isNull(), step)
 
 
-def insert_ignore_catalog(t: Tables) -> DataFrame:
-    """Catalog rows loaded into an empty catalog in id order, each only when none of its unique keys
-    (id, SKU, slug for products; id, slug for categories) is already present."""
-    cats = insert_ignore(t.categories, ["category_id", "slug"], "category_id")
-    prods = insert_ignore(t.products, ["product_id", "sku", "slug"], "product_id")
+def insert_ignore_catalog(t: Tables) -> dict[str, DataFrame]:
+    """Catalog rows loaded into an empty catalog in id order, each only when none of its unique keys is held already.
 
-    def summary(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows_in"), F.count(F.when(F.col("inserted"), 1)).alias("rows_inserted")) \
-            .select(F.lit(name).alias("table_name"), "rows_in", "rows_inserted",
-                    (F.col("rows_in") - F.col("rows_inserted")).alias("rows_ignored"))
-    return summary("categories", cats).unionByName(summary("products", prods))
+    Keys are id, SKU and slug of products, id and slug of categories. ``rows``: table_name, row_id and whether it was inserted;
+    ``categories`` and ``products``: the catalog that results.
+    """
+    loaded = {"categories": insert_ignore(t.categories, ["category_id", "slug"], "category_id"),
+              "products": insert_ignore(t.products, ["product_id", "sku", "slug"], "product_id")}
+    rows = [df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("row_id"), "inserted")
+            for name, df in loaded.items()]
+    return {"rows": reduce(DataFrame.union, rows), **{name: df.where("inserted").drop("inserted") for name, df in loaded.items()}}

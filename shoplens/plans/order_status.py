@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import strip_blanks
+from shoplens.functions.time import as_of_lit
 from shoplens.operators.stock import stock_keys
 from shoplens.sources.tables import Tables
 
@@ -113,17 +114,9 @@ def products_with_stock(t: Tables, stock: DataFrame) -> DataFrame:
 def updated_orders(t: Tables, as_of: str, upd: DataFrame) -> DataFrame:
     """The order snapshot with the log applied (``upd`` from update_order_status); updated_at moves
     to ``as_of`` on changed orders."""
-    from shoplens.functions.time import as_of_lit
-
     cols = ["status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason"]
-    o = t.shop_orders
-    j = o.join(upd.select("order_id", *[F.col(c).alias("_new_" + c) for c in cols]), "order_id", "left")
-    changed = None
-    for c in cols:
-        same = F.col(c).eqNullSafe(F.col("_new_" + c))
-        changed = ~same if changed is None else changed | ~same
-    out = j
-    for c in cols:
-        out = out.withColumn(c, F.col("_new_" + c))
-    out = out.withColumn("updated_at", F.when(changed, as_of_lit(as_of)).otherwise(F.col("updated_at")))
-    return out.select(*o.columns)
+    new = upd.select("order_id", F.struct(*cols).alias("_new"))
+    changed = ~F.struct(*cols).eqNullSafe(F.col("_new"))
+    return t.shop_orders.join(new, "order_id", "left").withColumns({
+        **{c: F.col(f"_new.{c}") for c in cols},
+        "updated_at": F.when(changed, as_of_lit(as_of)).otherwise(F.col("updated_at"))}).select(*t.shop_orders.columns)

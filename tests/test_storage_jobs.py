@@ -7,6 +7,7 @@ from shoplens.plans import maintenance, order_store
 from shoplens.sources import loading
 from shoplens.sources.schemas import TABLE_NAMES
 from shoplens.sources.store import TableStore
+from shoplens.sources.tables import Tables
 
 
 def test_load_raw_tables_counts(spark, odd_dir, tmp_path):
@@ -87,3 +88,31 @@ def test_published_tables_keep_their_columns(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "id bigint, name string")
     store.publish(1, {"t": [store.stage("t", df, 1)]})
     assert store.read("t").columns == ["id", "name"]
+
+
+def test_defaults_and_refreshed_orders(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    # made-up gaps: a product without stock and tax class, and one variant without a price modifier
+    gap = t.products.where("size(variants) > 0").orderBy("product_id").limit(1).withColumns({
+        "stock_level": F.lit(None).cast("int"), "tax_class": F.lit(None).cast("string"),
+        "variants": F.transform("variants", lambda v: v.withField("price_modifier", F.lit(None).cast("decimal(8,2)")))})
+    out = maintenance.apply_column_defaults(t.with_tables(products=gap), "2026-01-01 00:00:00")
+    rows = {(r.table_name, r.row_id): r for r in out["changes"].collect()}
+    product = out["products"].first()
+    filled = rows["products", str(product.product_id)].filled
+    assert {"stock_level", "tax_class", "variants.price_modifier"} <= set(filled)
+    assert (product.stock_level, product.tax_class, {v.price_modifier for v in product.variants}) == (0, "standard", {0})
+    stored = {r.order_id: r for r in t.shop_orders.collect()}
+    refreshed = {r.row_id for r in rows.values() if r.refreshed}
+    watched = ["status", "shipped_at", "delivered_at", "cancelled_at", "cancel_reason"]
+    changed = {str(r.order_id) for r in out["shop_orders"].collect() if stored[r.order_id].updated_at
+               and any(r[c] != stored[r.order_id][c] for c in watched)}
+    assert refreshed == changed and changed
+
+
+def test_seed_catalog_inserts_each_key_once(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    twice = t.products.union(t.products.limit(3).withColumn("product_id", F.col("product_id") + 1_000_000))
+    out = maintenance.insert_ignore_catalog(t.with_tables(products=twice))
+    rows = out["rows"].where("table_name = 'products'")
+    assert rows.where("not inserted").count() == 3 and rows.where("inserted").count() == t.products.count() == out["products"].count()

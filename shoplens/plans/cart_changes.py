@@ -41,12 +41,8 @@ def start_lines(t: Tables) -> DataFrame:
                  F.max_by("unit_price", "cart_item_id").alias("start_price")))
 
 
-def changes_with_context(t: Tables, changes: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
-    """Changes with product, price, stock and the line quantity each key starts from.
-
-    ``saved`` (cart_id, product_id, vkey, quantity) overrides the stored lines for keys a stream
-    has already replayed.
-    """
+def changes_with_context(t: Tables, changes: DataFrame | None = None) -> DataFrame:
+    """Changes with product, price, stock and the line quantity each key starts from."""
     ch = changes if changes is not None else t.log("cart_changes")
     p = t.products.select("product_id", F.col("is_active").alias("product_active"), F.col("price"),
                           F.col("stock_level").alias("product_stock"))
@@ -55,16 +51,10 @@ def changes_with_context(t: Tables, changes: DataFrame | None = None, saved: Dat
          .withColumn("stock", F.coalesce(F.col("variant_stock"), F.col("product_stock")).cast("bigint"))
          .withColumn("vkey", key_col("variant_id")))
     s = start_lines(t).withColumn("vkey", key_col("variant_id")).drop("variant_id")
-    if saved is not None:
-        s = (s.join(saved.select("cart_id", "product_id", "vkey", F.col("quantity").alias("_q"), F.lit(True).alias("_saved")),
-                    ["cart_id", "product_id", "vkey"], "full")
-             .withColumn("start_qty", F.when(F.col("_saved"), F.col("_q")).otherwise(F.col("start_qty")))
-             .drop("_q", "_saved"))
     return j.join(s, ["cart_id", "product_id", "vkey"], "left")
 
 
-def applied_changes(t: Tables, changes: DataFrame | None = None, saved: DataFrame | None = None,
-                    partitions: int | None = None) -> DataFrame:
+def applied_changes(t: Tables, changes: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Every distinct change with its status and the line quantity after it.
 
     Line keys are range-partitioned, so a key with very many changes is spread over tasks: each partition's leading run is
@@ -72,7 +62,7 @@ def applied_changes(t: Tables, changes: DataFrame | None = None, saved: DataFram
     """
     checkpoint_root(t.spark)
     order = ["cart_id", "product_id", "vkey", "requested_at", "change_id"]
-    ctx = changes_with_context(t, changes, saved)
+    ctx = changes_with_context(t, changes)
     # without an explicit count, AQE sizes the range partitions from the data
     spread = ctx.repartitionByRange(partitions, *order) if partitions else ctx.repartitionByRange(*order)
     laid = spread.sortWithinPartitions(*order).checkpoint().withColumn("_pid", F.spark_partition_id())
@@ -80,12 +70,6 @@ def applied_changes(t: Tables, changes: DataFrame | None = None, saved: DataFram
     return laid.mapInPandas(_replay_lines_from(starts), APPLIED_SCHEMA)
 
 
-def quantities_after(applied: DataFrame) -> DataFrame:
-    """Each touched line key's quantity after its last change."""
-    return (applied.withColumn("vkey", key_col("variant_id")).groupBy("cart_id", "product_id", "vkey")
-            .agg(F.max_by("quantity_after", F.struct("requested_at", "change_id")).alias("quantity")))
-
-
 def upsert_cart_items(t: Tables, changes: DataFrame | None = None) -> DataFrame:
     return applied_changes(t, changes).select("change_id", "cart_id", "status", "quantity_after")
 

@@ -46,23 +46,10 @@ def accounts(t: Tables) -> DataFrame:
                     F.col("account.locked_until").alias("start_locked_until"))
 
 
-def matched_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None) -> DataFrame:
-    """Attempts with their account and the state the account's replay starts from.
-
-    ``saved`` (customer_id, failures, locked_until) overrides the stored state for accounts a
-    stream has already replayed.
-    """
-    a = attempts if attempts is not None else t.log("login_attempts")
-    a = a.select("attempt_id", "password_ok", "attempted_at", normal_email(F.col("email")).alias("account_email"))
-    acc = accounts(t)
-    if saved is not None:
-        acc = (acc.join(saved.select("customer_id", F.col("failures").alias("_f"), F.col("locked_until").alias("_l"),
-                                     F.lit(True).alias("_saved")), "customer_id", "left")
-               .withColumn("start_failures", F.when(F.col("_saved"), F.col("_f")).otherwise(F.col("start_failures")))
-               .withColumn("start_locked_until", F.when(F.col("_saved"), F.col("_l"))
-                           .otherwise(F.col("start_locked_until")))
-               .drop("_f", "_l", "_saved"))
-    return a.join(acc, "account_email", "left")
+def with_accounts(t: Tables, attempts: DataFrame, *keep: str) -> DataFrame:
+    """Attempts with the account that they name, if any, and the state its replay starts from."""
+    a = attempts.select("attempt_id", "password_ok", "attempted_at", normal_email(F.col("email")).alias("account_email"), *keep)
+    return a.join(accounts(t), "account_email", "left")
 
 
 def _ts(v):
@@ -117,8 +104,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 MAX_WALK = 1_000_000  # attempts of one account that one task may walk in order
 
 
-def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataFrame | None = None,
-                      max_walk: int = MAX_WALK) -> DataFrame:
+def replayed_attempts(t: Tables, attempts: DataFrame | None = None, max_walk: int = MAX_WALK) -> DataFrame:
     """Every distinct attempt with its decision and the account state after it.
 
     Attempts of suspended or unverified accounts never change the state, so they are decided row
@@ -126,7 +112,7 @@ def replayed_attempts(t: Tables, attempts: DataFrame | None = None, saved: DataF
     has at most ``max_walk`` attempts; otherwise they are decided by lock epochs
     (``login_epochs``), which never gathers an account in one task. Both give the same result.
     """
-    m = matched_attempts(t, attempts, saved)
+    m = with_accounts(t, attempts if attempts is not None else t.log("login_attempts"))
     unmatched = _unmatched(m)
     matched = m.filter(F.col("customer_id").isNotNull())
     static = F.col("account_status").isin("suspended", "unverified")
@@ -172,13 +158,6 @@ def account_lockouts(t: Tables, attempts: DataFrame | None = None) -> DataFrame:
     return locks_of(replayed_attempts(t, attempts))
 
 
-def states_after(replayed: DataFrame) -> DataFrame:
-    """Each replayed account's failure count and lock time after its last attempt."""
-    last = (replayed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.max_by(F.struct("failures_after", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s")))
-    return last.select("customer_id", F.col("s.failures_after").alias("failures"), F.col("s.locked_until").alias("locked_until"))
-
-
 def account_state_after(t: Tables, replayed: DataFrame) -> DataFrame:
     """Every account's failure count, lock time and last successful login after the replay.
 

@@ -221,12 +221,6 @@ def rejects_of(replayed: DataFrame) -> DataFrame:
     return replayed.filter(~F.col("accepted")).select("movement_id", "product_id", "level_before", "delta", "moved_at")
 
 
-def levels_after(replayed: DataFrame) -> DataFrame:
-    """Each replayed product's level after its last movement."""
-    return replayed.groupBy("product_id").agg(
-        F.max_by("level_after", F.struct("moved_at", "movement_id")).alias("level"))
-
-
 def negative_stock_rejects(t: Tables, movements: DataFrame | None = None) -> DataFrame:
     """Movements refused because they would take a product's stock below zero."""
     return rejects_of(stock_replay(t, movements))

@@ -5,112 +5,65 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from shoplens.operators.replay import key_col
 from shoplens.plans import cart_changes, logins, order_status, stock_log
 from shoplens.plans.runs import run_folder
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import Tables
-from shoplens.streaming.engine import LateAwareStream, StreamSpec, merge_state
+from shoplens.streaming.event_log import EventLog, KeyedRule, LogStream
 
-TS = TimestampNTZType()
-
-
-def _schema(*fields) -> StructType:
-    return StructType([StructField(n, t) for n, t in fields])
-
-
-class StockLog:
-    """Stock movements: alerts on low-stock crossings and refused movements, per product level."""
-
-    outputs = {
-        "alerts": _schema(("movement_id", LongType()), ("product_id", LongType()), ("sku", StringType()),
-                          ("product_name", StringType()), ("stock_level", IntegerType()), ("threshold", IntegerType()),
-                          ("alerted_at", TS)),
-        "rejects": _schema(("movement_id", LongType()), ("product_id", LongType()), ("level_before", LongType()),
-                           ("delta", IntegerType()), ("moved_at", TS)),
-    }
-    state_schema = _schema(("product_id", LongType()), ("level", LongType()))
-
-    def __init__(self, t: Tables):
-        self.t = t
-
-    def apply(self, ready, state):
-        replayed = stock_log.stock_replay(self.t, ready, state).checkpoint()
-        outs = {"alerts": stock_log.alerts_of(self.t, replayed), "rejects": stock_log.rejects_of(replayed)}
-        return outs, merge_state(state, stock_log.levels_after(replayed), ["product_id"])
-
-
-class Logins:
-    """Login attempts: account lock-outs, per account failure count and lock time."""
-
-    outputs = {"locks": _schema(("account_id", LongType()), ("attempt_id", LongType()), ("locked_at", TS),
-                                ("locked_until", TS))}
-    state_schema = _schema(("customer_id", LongType()), ("failures", LongType()), ("locked_until", TS))
-
-    def __init__(self, t: Tables):
-        self.t = t
-
-    def apply(self, ready, state):
-        replayed = logins.replayed_attempts(self.t, ready, state).checkpoint()
-        return {"locks": logins.locks_of(replayed)}, merge_state(state, logins.states_after(replayed), ["customer_id"])
-
-
-class CartLines:
-    """Cart change requests: a status per change, per line-key quantity."""
+LOGS = {  # time, id, allowed lateness
+    "stock_movements": ("moved_at", "movement_id", dt.timedelta(days=2)),
+    "login_attempts": ("attempted_at", "attempt_id", dt.timedelta(hours=6)),
+    "cart_changes": ("requested_at", "change_id", dt.timedelta(hours=1)),
+    "order_status_history": ("created_at", "history_id", dt.timedelta(days=3)),
+}
 
-    outputs = {"statuses": _schema(("change_id", LongType()), ("cart_id", StringType()), ("status", StringType()),
-                                   ("quantity_after", LongType()))}
-    state_schema = _schema(("cart_id", StringType()), ("product_id", LongType()), ("vkey", LongType()),
-                           ("quantity", LongType()))
 
-    def __init__(self, t: Tables):
-        self.t = t
+def stock_rule(t: Tables) -> KeyedRule:
+    """Product stock: the level before and after each movement, refused ones included."""
+    def prepare(events: DataFrame) -> DataFrame:
+        opening = t.products.select("product_id", F.col("stock_level").cast("bigint").alias("opening"))
+        return events.where("variant_id is null").drop("variant_id", "reason", "order_id").join(opening, "product_id")
 
-    def apply(self, ready, state):
-        applied = cart_changes.applied_changes(self.t, ready, state).checkpoint()
-        outs = {"statuses": applied.select("change_id", "cart_id", "status", "quantity_after")}
-        return outs, merge_state(state, cart_changes.quantities_after(applied), ["cart_id", "product_id", "vkey"])
+    def apply(events: pd.DataFrame, level: int | None) -> tuple[pd.DataFrame, int]:
+        start = int(events["opening"].iloc[0]) if level is None else level
+        out = next(stock_log._replay_from({0: start})(iter([events.assign(_pid=0)])))
+        return out, int(out["level_after"].iloc[-1])
 
+    return KeyedRule(["product_id"], stock_log.REPLAY_SCHEMA, prepare, apply)
 
-class StatusTimes:
-    """Status changes: first shipped / delivered / cancelled time per order, updated as they arrive."""
 
-    outputs = {"updates": _schema(("order_id", LongType()), ("shipped_at", TS), ("delivered_at", TS),
-                                  ("cancelled_at", TS))}
-    state_schema = outputs["updates"]
+def login_rule(t: Tables) -> KeyedRule:
+    """Accounts: the decision on each attempt, with the failure count and lock after it."""
+    def prepare(events: DataFrame) -> DataFrame:
+        return logins.with_accounts(t, events, "event_time").where("customer_id is not null")
 
-    def __init__(self, t: Tables):
-        self.t = t
+    def apply(events: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
+        if memory is not None:
+            events = events.assign(start_failures=memory[0], start_locked_until=pd.Series([memory[1]] * len(events), dtype="datetime64[us]"))
+        out = next(logins._scan(iter([events])))
+        last = out.iloc[-1]
+        return out, (int(last["failures_after"]), last["locked_until"])
 
-    def apply(self, ready, state):
-        fresh = order_status.order_status_times(self.t, ready)
-        if state is None:
-            merged = fresh
-        else:
-            old = state.join(fresh.select("order_id"), "order_id", "left_semi")
-            merged = (fresh.unionByName(old).groupBy("order_id")
-                      .agg(F.min("shipped_at").alias("shipped_at"), F.min("delivered_at").alias("delivered_at"),
-                           F.min("cancelled_at").alias("cancelled_at")))
-        merged = merged.checkpoint()
-        return {"updates": merged}, merge_state(state, merged, ["order_id"])
+    return KeyedRule(["customer_id"], logins.DECISION_SCHEMA, prepare, apply)
 
 
-SPECS = {
-    "stock_movements": ("moved_at", "movement_id", dt.timedelta(days=2), True),
-    "login_attempts": ("attempted_at", "attempt_id", dt.timedelta(hours=6), True),
-    "cart_changes": ("requested_at", "change_id", dt.timedelta(hours=1), True),
-    "order_status_history": ("created_at", "history_id", dt.timedelta(days=3), False),
-}
+def cart_rule(t: Tables) -> KeyedRule:
+    """Cart lines: the status of each change and the line's quantity after it."""
+    def prepare(events: DataFrame) -> DataFrame:
+        return cart_changes.changes_with_context(t, events)
 
+    def apply(events: pd.DataFrame, quantity: int | None) -> tuple[pd.DataFrame, int]:
+        start = int(events["start_qty"].fillna(0).iloc[0]) if quantity is None else quantity
+        out = next(cart_changes._replay_lines_from({0: start})(iter([events.assign(_pid=0)])))
+        return out, int(out["quantity_after"].iloc[-1])
 
-def stream_job(spark: SparkSession, table: str, source: str, t: Tables, handler_cls, root: str,
-               files_per_batch: int = 1, file_glob: str | None = None) -> LateAwareStream:
-    time_col, id_col, lateness, buffer = SPECS[table]
-    spec = StreamSpec(source, SCHEMAS[table], time_col, id_col, lateness, buffer, files_per_batch, file_glob)
-    return LateAwareStream(spark, spec, handler_cls(t), root)
+    return KeyedRule(["cart_id", "product_id", "vkey"], cart_changes.APPLIED_SCHEMA, prepare, apply)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -118,44 +71,58 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
 
 
-def run_to_end(spark: SparkSession, data_dir: str, table: str, handler_cls, source: str | None = None,
-               root: str | None = None) -> LateAwareStream:
-    """Read ``table`` as a stream until its end, then flush what is buffered.
-
-    By default the stream is the table's file in ``data_dir``; ``source`` names a folder of Parquet
-    files instead (files are taken in order of arrival).
-    """
-    t = Tables(spark, data_dir)
+def log_stream(spark: SparkSession, data_dir: str, table: str, source: str | None = None, root: str | None = None) -> LogStream:
+    """The stream of one log: its file or folder of part files in ``data_dir``, or the folder ``source``."""
+    glob = None
     if source is None:
-        # a table is one file, found by name in its folder, or a folder of part files
-        folder = is_folder(spark, t.path(table))
-        source, glob = (t.path(table), None) if folder else (t.data_dir, f"{table}.parquet")
-    else:
-        glob = None
-    if root is None:
-        root = run_folder(spark, f"stream-{table}-{handler_cls.__name__}")
-    job = stream_job(spark, table, source, t, handler_cls, root, file_glob=glob)
-    job.run_available()
-    job.finish()
-    return job
+        source = Tables(spark, data_dir).path(table)
+        if not is_folder(spark, source):  # one file, found by name in its folder
+            source, glob = data_dir, f"{table}.parquet"
+    time_col, id_col, lateness = LOGS[table]
+    return LogStream(spark, EventLog(source, SCHEMAS[table], time_col, id_col, lateness, file_glob=glob),
+                     root or run_folder(spark, f"stream-{table}"))
+
+
+def to_the_end(stream: LogStream, rule: KeyedRule, condition: str = "true") -> DataFrame:
+    """All that a rule returns once the log has been read completely."""
+    stream.judge_available()
+    stream.end(condition)
+    return stream.apply(rule, "applied")
 
 
 def low_stock_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_to_end(spark, data_dir, "stock_movements", StockLog).output("alerts")
+    t = Tables(spark, data_dir)
+    return stock_log.alerts_of(t, to_the_end(log_stream(spark, data_dir, "stock_movements"), stock_rule(t), "variant_id is null"))
 
 
 def negative_stock_rejects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_to_end(spark, data_dir, "stock_movements", StockLog).output("rejects")
+    stream = log_stream(spark, data_dir, "stock_movements")
+    return stock_log.rejects_of(to_the_end(stream, stock_rule(Tables(spark, data_dir)), "variant_id is null"))
 
 
 def account_lockouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_to_end(spark, data_dir, "login_attempts", Logins).output("locks")
+    return logins.locks_of(to_the_end(log_stream(spark, data_dir, "login_attempts"), login_rule(Tables(spark, data_dir))))
 
 
 def upsert_cart_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_to_end(spark, data_dir, "cart_changes", CartLines).output("statuses")
+    applied = to_the_end(log_stream(spark, data_dir, "cart_changes"), cart_rule(Tables(spark, data_dir)))
+    return applied.select("change_id", "cart_id", "status", "quantity_after")
+
+
+def status_times_so_far(stream: LogStream, t: Tables) -> DataFrame:
+    """First times per order, kept up to date by Spark's own aggregation: each micro-batch adds the rows that it changed."""
+    times = order_status.order_status_times(t, stream.on_time())
+
+    def add(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("append").parquet(f"{stream.root}/times")
+
+    stream._run(times.writeStream.outputMode("update").foreachBatch(add), "times")
+    first = [F.min(c).alias(c) for c in ("shipped_at", "delivered_at", "cancelled_at")]
+    return stream.spark.read.schema(times.schema).parquet(f"{stream.root}/times").groupBy("order_id").agg(*first)
 
 
 def order_status_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-order first times after the whole log was read (latest state of every order)."""
-    return run_to_end(spark, data_dir, "order_status_history", StatusTimes).state()
+    """The per-order first times after the whole log was read."""
+    stream = log_stream(spark, data_dir, "order_status_history")
+    stream.judge_available()
+    return status_times_so_far(stream, Tables(spark, data_dir))

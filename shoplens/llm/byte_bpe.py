@@ -2,27 +2,32 @@
 
 Each row of a matrix is one piece, a column one byte at first. In every round each row merges its leftmost pair of
 lowest rank; ranks are found in a sorted table of hashed pairs, and rows are compacted after the merge. Rows without a
-pair to merge leave the matrix.
+pair to merge leave the matrix. Pieces of thousands of bytes, where each round would copy too much, are merged in the
+same order with a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.tables import read_table
-from shoplens.llm.token_cache import PieceCache, default_file, encoded, share_file, words_with_space
+from shoplens.llm.token_cache import PieceCache, blocks, default_file, share_file, words_with_space
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1 << 40)
+LONG = 2000  # bytes of a piece from which on it is merged with a heap
+CELLS = 500_000  # of a matrix
 
 
 class ByteBpe:
@@ -84,7 +89,12 @@ class ByteBpe:
         todo = sorted((k for k, p in enumerate(pieces) if p and p not in self.whole), key=lambda k: len(pieces[k]))
         while todo:
             width = max(16, 2 * len(pieces[todo[0]]))  # bucket: lengths within a factor of two
-            count = max(1, 2_000_000 // width)
+            if len(pieces[todo[0]]) > LONG:
+                long = todo.pop()
+                out[long] = self._merge_long(pieces[long])
+                continue
+            width = min(width, LONG)
+            count = max(1, CELLS // width)
             rows = [k for k in todo[:count] if len(pieces[k]) <= width]
             todo = todo[len(rows):]
             width = len(pieces[rows[-1]])
@@ -95,6 +105,27 @@ class ByteBpe:
                 out[k] = row
         return out
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """The same merges for one piece: pairs wait in a heap by rank, then place, and tokens know their neighbours."""
+        rank_of, size = self.whole.get, len(piece)
+        ends = list(range(1, size + 1))  # of the token that starts at each place; 0 once it is part of an earlier one
+        before = list(range(-1, size - 1))  # start of the token before
+        waiting = [(rank, k, k + 2) for k in range(size - 1) if (rank := rank_of(piece[k:k + 2])) is not None]
+        heapify(waiting)
+        while waiting:
+            _, at, end = heappop(waiting)
+            middle = ends[at]
+            if not middle or middle >= end or ends[middle] != end:
+                continue  # one of the two has been merged since
+            ends[at], ends[middle] = end, 0
+            if end < size:
+                before[end] = at
+                if (rank := rank_of(piece[at:ends[end]])) is not None:
+                    heappush(waiting, (rank, at, ends[end]))
+            if at and (rank := rank_of(piece[before[at]:end])) is not None:
+                heappush(waiting, (rank, before[at], end))
+        return np.array([self.whole[piece[k:end]] for k, end in enumerate(ends) if end], np.int64)
+
     def _merge_rows(self, ids: np.ndarray) -> list[np.ndarray]:
         done: list[np.ndarray] = [np.empty(0, np.int64)] * len(ids)
         row_of = np.arange(len(ids))
@@ -124,15 +155,16 @@ class ByteBpe:
             ids, ranks = ids[:, :used], ranks[:, :max(used - 1, 0)]
         return done
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """Ids of pieces cut at white space; each match of the split pattern within them is merged separately."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of pieces cut at white space; each match of the split pattern within them is merged separately."""
         parts = [self.split.findall(p) for p in pieces]
         distinct = list({x for p in parts for x in p})
-        ids = dict(zip(distinct, self.merge([x.encode() for x in distinct])))
-        return [ids[p[0]] if len(p) == 1 else np.concatenate([ids[x] for x in p]) for p in parts]
+        ids = {x: row.astype("<u2").tobytes() for x, row in zip(distinct, self.merge([x.encode() for x in distinct]))}
+        return [b"".join([ids[x] for x in p]) for p in parts]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids))
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.vocabulary.__getitem__, np.frombuffer(ids, "<u2").tolist()))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -152,43 +184,62 @@ def _coder(file: str) -> tuple[ByteBpe, PieceCache]:
 _CODERS: dict[str, tuple[ByteBpe, PieceCache]] = {}
 
 
-def encode(texts: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ids of each whole text as packed little-endian unsigned 16-bit numbers (null text: empty)."""
+def encoded(texts: Iterable[str | None], cache: PieceCache) -> Iterator[bytes]:
+    """The packed ids of each whole text (null: empty), in order; new words of many texts are merged together."""
+    for part in blocks([x or "" for x in texts]):
+        pieces = [words_with_space(x) for x in part]
+        cache.learn({p for text in pieces for p in text})
+        yield from map(cache.pack, pieces)
+
+
+def encode(texts: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", fields: str | None = None,
+           describe: Callable[[ByteBpe, bytes], tuple] | None = None) -> DataFrame:
+    """Add the token ids of each whole text as packed little-endian unsigned 16-bit numbers (null text: empty).
+
+    With `fields` (a DDL list) and `describe`, the column `ids` is instead a struct of what describe(coder, ids) gives, so
+    that ids needed only for a summary never leave the task. A column that already has the name `ids` is replaced;
+    repeated rows and all other columns are kept as they are.
+    """
     file = share_file(texts.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, cache = _coder(file)
-        for batch in batches:
-            yield pd.Series(list(encoded(batch, cache, words_with_space)), dtype=object)
+    if describe is None:
+        @F.pandas_udf("binary")
+        def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            _, cache = _coder(file)
+            for batch in batches:
+                yield pd.Series(list(encoded(batch, cache)), dtype=object)
+    else:
+        names = [f.name for f in StructType.fromDDL(fields)]
+
+        @F.pandas_udf(fields)
+        def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            coder, cache = _coder(file)
+            for batch in batches:
+                yield pd.DataFrame([describe(coder, x) for x in encoded(batch, cache)], columns=names)
 
     return texts.withColumn(ids, packed(F.col(f"`{text}`")))
 
 
 def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the bytes that packed ids stand for (null ids: empty)."""
+    """Add the bytes that packed ids stand for (null ids: empty). A column that already has the name `text` is replaced."""
     file = share_file(tokens.sparkSession, ranks_path)
 
     @F.pandas_udf("binary")
     def unpacked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder, _ = _coder(file)
         for batch in batches:
-            yield pd.Series([coder.decode(np.frombuffer(x or b"", "<u2").tolist()) for x in batch], dtype=object)
+            yield pd.Series([coder.decode(x or b"") for x in batch], dtype=object)
 
     return tokens.withColumn(text, unpacked(F.col(f"`{ids}`")))
 
 
 def round_trip_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of its ids (decimal, one space between) and of the decoded bytes."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, ranks_path or default_file("byte_bpe_50k.tiktoken")).drop("text"),
-                   ranks_path or default_file("byte_bpe_50k.tiktoken"))
-    decimal = [str(k) for k in range(1 << 16)]
+    def digests(coder: ByteBpe, ids: bytes) -> tuple[int, str, str]:
+        decimal = " ".join(map(str, np.frombuffer(ids, "<u2").tolist()))
+        return len(ids) // 2, hashlib.sha256(decimal.encode()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
 
-    @F.pandas_udf("string")
-    def ids_digest(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(" ".join(map(decimal.__getitem__, np.frombuffer(x, "<u2").tolist())).encode())
-                         .hexdigest() for x in ids], dtype=object)
-
-    return coded.select("doc_id", (F.octet_length("ids") / 2).cast("long").alias("n_tokens"),
-                        ids_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = encode(docs, ranks_path or default_file("byte_bpe_50k.tiktoken"), ids="coded",
+                   fields="n_tokens long, ids_sha256 string, decoded_sha256 string", describe=digests)
+    return coded.select("doc_id", "coded.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shoplens.llm.tables import read_table, running_total, saved
-from shoplens.llm.token_cache import default_file, encoded, share_file, words_with_space, worker_cache
+from shoplens.llm.token_cache import default_file, share_file, worker_encoder
 
 HASHED = 256
 DIMENSIONS = 4
@@ -79,9 +79,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length: int = 10
 
     @F.pandas_udf("ids binary, point array<double>")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache = worker_cache(file)
+        encode = worker_encoder(file)
         for batch in batches:
-            ids = [x + end for x in encoded(batch, cache, words_with_space)]
+            ids = [encode(x or "") + end for x in batch]
             points = [document_point(np.frombuffer(x, "<u2"), directions) for x in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "point": pd.Series(points, dtype=object)})
 

@@ -1,48 +1,67 @@
-"""Token ids of whole texts from the ids of their pieces, each distinct piece being encoded once.
+"""Token ids of texts by a tokenizer file, packed as little-endian unsigned 16-bit numbers.
 
-A tokenizer that splits text before merging gives the same ids for a piece wherever it stands, so texts are cut where
-the tokenizer always cuts, and ids are looked up per piece. Real text repeats most of its pieces.
+Byte pair merges can be told by ranks alone when a file numbers its tokens in the order of its merges. tiktoken then
+gives the same ids as the tokenizers library in a fraction of the time; files of other kinds go to that library itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 # Characters with the Unicode property White_Space, which \s means in the tokenizers' own patterns.
 WHITE = "\t-\r \x85\xa0  -     　"
 _ODD_SPACE = re.compile(f"[{WHITE}] |[{WHITE}]\n|\n[{WHITE}]|^[{WHITE}]|[{WHITE}]$")
 _SPACED = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-_BARE = re.compile(r"[^ \t-\r]+")
-Encode = Callable[[list[str]], list[np.ndarray]]
-
+# A long run of white space, but for its last character if a word follows, as the split pattern below takes it. The
+# pattern's matcher runs out of stack on such runs unless they end the text.
+_LONG_SPACE = re.compile(f"([{WHITE}]{{1000,}}(?![^{WHITE}]))")
+# How byte-level tokenizers cut text; possessive, so that long runs are not tried again.
+BYTE_LEVEL_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# Text of characters that every Unicode version composes and lower-cases alike, and words that hold others.
+_LATIN = re.compile("[\t-\r -~\xa1-\u024f]*")
+_OTHER_WORD = re.compile("(?<![^\t-\r ])([^\t-\r ]*[^\t-\r -~\xa1-\u024f][^\t-\r ]*)")
+WORD_END = "\n"  # stands for a tokenizer's end-of-word mark; no word holds it
+
+
+class PieceCache(dict):
+    """Packed ids of pieces, encoded when first asked for.
+
+    Holds about `size` bytes, and as much again of older pieces: when it is full, those not asked for since it was last
+    full are forgotten. encode: the packed ids of each of a list of pieces.
+    """
 
-class PieceCache:
-    """Packed little-endian unsigned 16-bit ids of pieces; emptied when it holds `size` pieces, to bound memory.
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 48 << 20):
+        super().__init__()
+        self.encode, self.size, self.held, self.older = encode, size, 0, {}
 
-    encode: ids of each of a list of pieces, as arrays.
-    """
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.pop(piece, None)
+        return self._keep(piece, self.encode([piece])[0] if ids is None else ids)
 
-    def __init__(self, encode: Encode, size: int = 700_000):
-        self.encode, self.size, self.known = encode, size, {}
+    def _keep(self, piece: str, ids: bytes) -> bytes:
+        self.held += len(piece) + len(ids) + 200  # two objects and their place in the table
+        if self.held > self.size:
+            self.older = dict(self)
+            self.clear()
+            self.held = 0
+        self[piece] = ids
+        return ids
 
     def learn(self, pieces: set[str]) -> None:
-        """Make all these pieces known."""
-        new = list(pieces.difference(self.known))
-        if len(self.known) + len(new) > self.size:
-            self.known.clear()
-            new = list(pieces)
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, (x.astype("<u2").tobytes() for x in self.encode(part))))
+        """Encode all new ones of these pieces together."""
+        new = [p for p in pieces if p not in self and p not in self.older]
+        for piece, ids in zip(new, self.encode(new)):
+            self._keep(piece, ids)
 
     def pack(self, pieces: list[str]) -> bytes:
-        """The ids of a text cut into known pieces."""
-        return b"".join(map(self.known.__getitem__, pieces))
+        """The ids of a text cut into pieces."""
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def words_with_space(text: str) -> list[str]:
@@ -61,19 +80,6 @@ def words_with_space(text: str) -> list[str]:
     return out if text else []
 
 
-def words_alone(text: str) -> list[str]:
-    """Cut a text at white space and drop it, for tokenizers that do so themselves."""
-    return _BARE.findall(text)
-
-
-def encoded(texts: Iterable[str | None], cache: PieceCache, cut: Callable[[str], list[str]]) -> Iterable[bytes]:
-    """The packed ids of each whole text (null: empty), in order."""
-    for part in blocks([x or "" for x in texts]):
-        pieces = [cut(x) for x in part]
-        cache.learn({p for text in pieces for p in text})
-        yield from map(cache.pack, pieces)
-
-
 def blocks(texts: list[str], chars: int = 2_000_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about `chars` characters, or one longer text, to bound memory."""
     part: list[str] = []
@@ -88,8 +94,26 @@ def blocks(texts: list[str], chars: int = 2_000_000) -> Iterable[list[str]]:
         yield part
 
 
-def library_encoder(path: str) -> Encode:
-    """Ids by a tokenizer file of the tokenizers library, special tokens neither added nor recognised in text."""
+def merge_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Token bytes and ids of a byte-level BPE file, or None if its ids don't follow the order of its merges.
+
+    A token that ends a word has WORD_END in place of the file's mark.
+    """
+    model = spec["model"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
+    made = [model["vocab"].get("".join(m), -1) for m in merges]
+    if not made or made != list(range(made[0], made[0] + len(made))):
+        return None
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as the character of that number
+    others = [b for b in range(256) if b not in plain]  # written as the characters from 256 on
+    byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+    mark = model.get("end_of_word_suffix") or "\0"
+    special = {t["content"] for t in spec["added_tokens"]}
+    return {bytes(byte[c] for c in token.removesuffix(mark)) + (WORD_END.encode() if token.endswith(mark) else b""): k
+            for token, k in model["vocab"].items() if token not in special}
+
+
+def _library(path: str) -> Callable[[str], bytes]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     from tokenizers import Tokenizer
 
@@ -97,20 +121,61 @@ def library_encoder(path: str) -> Encode:
     tokenizer.encode_special_tokens = True
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids must fit in 16 bits")
-    return lambda pieces: [np.array(e.ids, "<u2") for e in
-                           tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return lambda text: array("H", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+def _by_ranks(ranks: dict[bytes, int], split: str) -> Callable[[str], bytes]:
+    from tiktoken import Encoding
+
+    encode = Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: array("H", encode(text)).tobytes()
+
+
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """Packed ids of a whole text by a tokenizer file; special tokens are neither added nor recognised."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    ranks = merge_ranks(spec)
+    cut = spec["pre_tokenizer"] or {}
+    if ranks and not spec["normalizer"] and not spec["model"].get("end_of_word_suffix") and (
+            cut.get("type"), cut.get("use_regex", True), cut.get("add_prefix_space")) == ("ByteLevel", True, False):
+        by_ranks = _by_ranks(ranks, BYTE_LEVEL_SPLIT)
+        return lambda text: b"".join(map(by_ranks, _LONG_SPACE.split(text)))
+    steps = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+    cuts = cut.get("pretokenizers", [])
+    if ranks and steps == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in cuts] == ["Split", "ByteLevel"]:
+        return _word_end_encoder(ranks, cuts[0]["pattern"]["Regex"], _library(path))
+    return _library(path)
+
+
+def _word_end_encoder(ranks: dict[bytes, int], split: str, library: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """For files that drop white space, lower-case, and mark where words end. Words with other than Latin letters, digits
+    and signs go to the library, whose Unicode tables may differ from Python's."""
+    import regex
+
+    by_ranks, words = _by_ranks(ranks, f"[^{WORD_END}]++{WORD_END}"), regex.compile(split)
+
+    def latin(text: str) -> bytes:
+        return by_ranks(WORD_END.join([*words.findall(text.lower()), ""]))
+
+    def encode(text: str) -> bytes:
+        if _LATIN.fullmatch(text):
+            return latin(text)
+        return b"".join([(library if k % 2 else latin)(x) for k, x in enumerate(_OTHER_WORD.split(text))])
+
+    return encode
 
 
-def worker_cache(file: str) -> PieceCache:
-    """This worker's cache for a tokenizer file sent with share_file; it lasts from task to task."""
-    if file not in _CACHES:
+def worker_encoder(file: str) -> Callable[[str], bytes]:
+    """This worker's encoder for a tokenizer file sent with share_file; it lasts from task to task."""
+    if file not in _ENCODERS:
         from pyspark import SparkFiles
 
-        _CACHES[file] = PieceCache(library_encoder(SparkFiles.get(file)))
-    return _CACHES[file]
+        _ENCODERS[file] = text_encoder(SparkFiles.get(file))
+    return _ENCODERS[file]
 
 
-_CACHES: dict[str, PieceCache] = {}
+_ENCODERS: dict[str, Callable[[str], bytes]] = {}
 
 
 def share_file(spark: SparkSession, path: str) -> str:

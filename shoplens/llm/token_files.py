@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import read_table
-from shoplens.llm.token_cache import default_file, encoded, share_file, words_alone, worker_cache
+from shoplens.llm.token_cache import default_file, share_file, worker_encoder
 from shoplens.session import checkpoint_root
 
 BITS = 16
@@ -119,10 +119,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u2").tobytes()
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache(file)
+        encode = worker_encoder(file)
         part, shard, held, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            for doc_id, packed in zip(batch[0].to_pylist(), encoded(batch[1].to_pylist(), cache, words_alone)):
+            for doc_id, doc in zip(batch[0].to_pylist(), batch[1]):
+                packed = encode(doc.as_py() or "")
                 doc_ids.append(doc_id)
                 ids.append(packed + end)
                 held += len(packed) // 2 + 1

@@ -3,7 +3,8 @@
 The store is keyed by each table's first column and partitioned by order month. A run appends
 only rows whose key is neither stored nor already appended in the run (exact repeats count once;
 of two rows sharing a new key, the one earlier in the extract wins), writes all three tables,
-then publishes them with one manifest. Re-running the same extract appends nothing; a run that
+then publishes them with one manifest. Stored keys are looked up in an index of their own, so an
+append neither reads nor shuffles the stored rows. Re-running the same extract appends nothing; a run that
 stopped before publishing is simply redone.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoplens.sources.key_index import KeyIndex
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.store import TableStore
 from shoplens.sources.tables import Tables
@@ -31,38 +33,46 @@ def _month(ts) -> F.Column:
 
 
 def append_order_batch(spark: SparkSession, source_dir: str, store_root: str) -> DataFrame:
+    """Append an extract to the store; one row per table: rows_in, rows_appended, rows_skipped.
+
+    Lines and payments go to the month of their order, whether it came with this extract or an earlier one.
+    """
     t = Tables(spark, source_dir)
     store = TableStore(spark, store_root)
-    version = store.current_version() + 1
-    published = store.published_paths()
-    stored_orders = store.read("shop_orders", _stored_schema("shop_orders"), partitioned=True)
-    order_months = t.shop_orders.select("order_id", _month(F.col("created_at")).alias("order_month"))
-    if stored_orders is not None:
-        order_months = order_months.unionByName(stored_orders.select("order_id", "order_month")).dropDuplicates(["order_id"])
-
-    def append_one(name: str) -> tuple[tuple, str]:
+    latest, published = store.latest()
+    version, runs = latest + 1, [_run_of(p) for p in published.get("shop_orders", [])]
+
+    def append_one(name: str, orders: KeyIndex | None = None) -> tuple[tuple, str]:
         key = KEYS[name]
         raw = t.table(name).withColumn("_pos", F.col("_metadata.row_index"))
         rows_in = raw.count()
         # first row of each key in extract order (exact repeats share the key and collapse too);
         # an aggregate, so a key repeated many times is reduced map-side
-        cols = list(t.table(name).columns)
-        fresh = raw.groupBy(key).agg(F.min_by(F.struct(*cols), "_pos").alias("_r")).select("_r.*")
-        stored = store.read(name, _stored_schema(name), partitioned=True)
-        if stored is not None:
-            fresh = fresh.join(stored.select(key), key, "left_anti")
-        if name == "shop_orders":
-            fresh = fresh.withColumn("order_month", _month(F.col("created_at")))
-        else:
-            fresh = fresh.join(order_months, "order_id", "left").withColumn(
-                "order_month", F.coalesce(F.col("order_month"), F.lit("unknown")))
-        path = store.stage(name, fresh, version, ["order_month"])
-        appended = spark.read.schema(_stored_schema(name)).parquet(path).count()
-        return (name, rows_in, appended, rows_in - appended), path
-
-    with ThreadPoolExecutor(max_workers=len(KEYS)) as pool:
-        done = list(pool.map(append_one, KEYS))
-    summary = [row for row, _ in done]
-    new_paths = {row[0]: path for row, path in done}
-    store.publish(version, {name: published.get(name, []) + [new_paths[name]] for name in KEYS})
-    return spark.createDataFrame(summary, "table_name string, rows_in bigint, rows_appended bigint, rows_skipped bigint")
+        fresh = raw.groupBy(key).agg(F.min_by(F.struct(*t.table(name).columns), "_pos").alias("_r")).select("_r.*")
+        with index(name) as keys:
+            fresh = keys.unknown(fresh, runs)
+            if orders is None:
+                fresh = fresh.withColumn("order_month", _month(F.col("created_at")))
+            else:
+                fresh = orders.with_value(fresh, [*runs, store.run_id]).fillna("unknown", ["order_month"])
+            # few files a month, and more than one for a month with many rows
+            path = store.stage(name, fresh.hint("rebalance", "order_month"), version, ["order_month"])
+            appended = spark.read.schema(_stored_schema(name)).parquet(path)
+            keys.add(appended, store.run_id)
+            n = appended.count()
+        return (name, rows_in, n, rows_in - n), path
+
+    def index(name: str) -> KeyIndex:
+        return KeyIndex(spark, f"{store.root}/_keys/{name}", KEYS[name], "order_month")
+
+    done = [append_one("shop_orders")]
+    with index("shop_orders") as orders, ThreadPoolExecutor(max_workers=2) as pool:
+        done += pool.map(lambda name: append_one(name, orders), ["order_lines", "payments"])
+    store.publish(version, {row[0]: [*published.get(row[0], []), path] for row, path in done})
+    return spark.createDataFrame([row for row, _ in done],
+                                 "table_name string, rows_in bigint, rows_appended bigint, rows_skipped bigint")
+
+
+def _run_of(path: str) -> str:
+    """The run that wrote a folder of the store."""
+    return path.rstrip("/").rsplit("-", 1)[1]

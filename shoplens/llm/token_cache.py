@@ -30,7 +30,7 @@ WORD_END = "\n"  # stands for a tokenizer's end-of-word mark; no word holds it
 
 
 class PieceCache(dict):
-    """Packed ids of pieces, encoded when first asked for.
+    """Packed ids of pieces met before.
 
     Holds about `size` bytes, and as much again of older pieces: when it is full, those not asked for since it was last
     full are forgotten. encode: the packed ids of each of a list of pieces.
@@ -40,27 +40,21 @@ class PieceCache(dict):
         super().__init__()
         self.encode, self.size, self.held, self.older = encode, size, 0, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.pop(piece, None)
-        return self._keep(piece, self.encode([piece])[0] if ids is None else ids)
-
-    def _keep(self, piece: str, ids: bytes) -> bytes:
-        self.held += len(piece) + len(ids) + 200  # two objects and their place in the table
+    def learn(self, pieces: set[str]) -> None:
+        """Make all these pieces known until the next call; new ones are encoded together."""
         if self.held > self.size:
             self.older = dict(self)
             self.clear()
             self.held = 0
-        self[piece] = ids
-        return ids
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode all new ones of these pieces together."""
-        new = [p for p in pieces if p not in self and p not in self.older]
-        for piece, ids in zip(new, self.encode(new)):
-            self._keep(piece, ids)
+        missing = pieces.difference(self)
+        found = {p: self.older.pop(p) for p in missing if p in self.older}
+        new = [p for p in missing if p not in found]
+        found.update(zip(new, self.encode(new)))
+        self.update(found)
+        self.held += sum(len(p) + len(ids) + 200 for p, ids in found.items())  # two objects and their place in the table
 
     def pack(self, pieces: list[str]) -> bytes:
-        """The ids of a text cut into pieces."""
+        """The ids of a text cut into known pieces."""
         return b"".join(map(self.__getitem__, pieces))
 
 

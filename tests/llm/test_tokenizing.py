@@ -54,8 +54,9 @@ def test_a_small_cache_gives_the_same_ids():
     asked = []
     cache = PieceCache(lambda pieces: [asked.append(p) or p.encode() for p in pieces], size=1000)
     for k in range(200):
+        cache.learn({"often", str(k)})
         assert cache.pack(["often", str(k)]) == b"often" + str(k).encode()
-        assert len(cache) + len(cache.older) < 12
+        assert len(cache) + len(cache.older) < 16
     assert asked.count("often") == 1
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
@@ -21,10 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.llm.tables import read_table
-from shoplens.llm.token_cache import PieceCache, blocks, default_file, share_file, words_with_space
+from shoplens.llm.token_cache import (LATIN_LETTERS, LATIN_NUMBERS, PieceCache, blocks, default_file, is_latin, share_file,
+                                      words_with_space)
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for Latin text, in Python's faster matcher.
+LATIN_SPLIT = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", f"[^\\s{LATIN_LETTERS}{LATIN_NUMBERS}]")
+                         .replace(r"\p{L}", f"[{LATIN_LETTERS}]").replace(r"\p{N}", f"[{LATIN_NUMBERS}]"))
+LATIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
+DECIMAL = [str(k) for k in range(1 << 16)]
 NONE = np.int64(1 << 40)
 LONG = 2000  # bytes of a piece from which on it is merged with a heap
 CELLS = 500_000  # of a matrix
@@ -85,7 +92,8 @@ class ByteBpe:
 
     def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Ids of each piece. A piece that is a token itself keeps its own id."""
-        out: list[np.ndarray] = [np.array([self.whole[p]]) if p in self.whole else np.empty(0, np.int64) for p in pieces]
+        none = np.empty(0, np.int64)
+        out: list[np.ndarray] = [np.array([self.whole[p]]) if p in self.whole else none for p in pieces]
         todo = sorted((k for k, p in enumerate(pieces) if p and p not in self.whole), key=lambda k: len(pieces[k]))
         while todo:
             width = max(16, 2 * len(pieces[todo[0]]))  # bucket: lengths within a factor of two
@@ -134,8 +142,11 @@ class ByteBpe:
             best = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(ids), np.int64)
             rank = ranks[np.arange(len(ids)), best] if ranks.shape[1] else np.full(len(ids), NONE)
             over = rank == NONE
-            for k in np.flatnonzero(over):
-                done[row_of[k]] = ids[k][ids[k] >= 0]
+            if over.any():
+                real = ids[over] >= 0
+                flat, ends = ids[over][real], np.cumsum(real.sum(axis=1)).tolist()
+                for k, start, end in zip(row_of[over].tolist(), [0, *ends], ends):
+                    done[k] = flat[start:end]
             go = ~over
             ids, ranks, best, rank, row_of = ids[go], ranks[go], best[go], rank[go], row_of[go]
             if not len(ids):
@@ -157,10 +168,13 @@ class ByteBpe:
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Packed ids of pieces cut at white space; each match of the split pattern within them is merged separately."""
-        parts = [self.split.findall(p) for p in pieces]
+        parts = [[p] if LATIN_WORD.fullmatch(p) else (LATIN_SPLIT if is_latin(p) else self.split).findall(p) for p in pieces]
         distinct = list({x for p in parts for x in p})
-        ids = {x: row.astype("<u2").tobytes() for x, row in zip(distinct, self.merge([x.encode() for x in distinct]))}
-        return [b"".join([ids[x] for x in p]) for p in parts]
+        rows = self.merge([x.encode() for x in distinct])
+        packed = np.concatenate([*rows, np.empty(0, np.int64)]).astype("<u2").tobytes()
+        ends = (2 * np.cumsum([len(row) for row in rows], dtype=np.int64)).tolist()
+        ids = {x: packed[start:end] for x, start, end in zip(distinct, [0, *ends], ends)}
+        return [ids[p[0]] if len(p) == 1 else b"".join([ids[x] for x in p]) for p in parts]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -236,7 +250,7 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", text: str = "de
 def round_trip_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of its ids (decimal, one space between) and of the decoded bytes."""
     def digests(coder: ByteBpe, ids: bytes) -> tuple[int, str, str]:
-        decimal = " ".join(map(str, np.frombuffer(ids, "<u2").tolist()))
+        decimal = " ".join(map(DECIMAL.__getitem__, np.frombuffer(ids, "<u2").tolist()))
         return len(ids) // 2, hashlib.sha256(decimal.encode()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 # Characters with the Unicode property White_Space, which \s means in the tokenizers' own patterns.
 WHITE = "\t-\r \x85\xa0  -     　"
 _ODD_SPACE = re.compile(f"[{WHITE}] |[{WHITE}]\n|\n[{WHITE}]|^[{WHITE}]|[{WHITE}]$")
+_RARE_SPACE = [c for c in map(chr, range(1 << 14)) if re.match(f"[{WHITE}]", c) and c not in " \n"]
 _SPACED = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # A long run of white space, but for its last character if a word follows, as the split pattern below takes it. The
 # pattern's matcher runs out of stack on such runs unless they end the text.
@@ -26,6 +27,9 @@ BYTE_LEVEL_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]+
 # Text of characters that every Unicode version composes and lower-cases alike, and words that hold others.
 _LATIN = re.compile("[\t-\r -~\xa1-\u024f]*")
 _OTHER_WORD = re.compile("(?<![^\t-\r ])([^\t-\r ]*[^\t-\r -~\xa1-\u024f][^\t-\r ]*)")
+# The letters and numbers among them.
+LATIN_LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+LATIN_NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 WORD_END = "\n"  # stands for a tokenizer's end-of-word mark; no word holds it
 
 
@@ -58,12 +62,24 @@ class PieceCache(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
+def is_latin(text: str) -> bool:
+    """Whether every Unicode version composes, lower-cases and classes all characters of the text alike."""
+    return _LATIN.fullmatch(text) is not None
+
+
+def _odd_spaces(text: str) -> bool:
+    """Whether white space stands at an end of the text, or beside a space or line end."""
+    if any(c in text for c in _RARE_SPACE):
+        return _ODD_SPACE.search(text) is not None
+    return text[:1] in (" ", "\n") or text[-1:] in (" ", "\n") or any(two in text for two in ("  ", " \n", "\n ", "\n\n"))
+
+
 def words_with_space(text: str) -> list[str]:
     """Cut a text where byte-level tokenizers with the usual split pattern always cut.
 
     Each word keeps the one space before it; other white space forms pieces of its own. Joined, they give the text.
     """
-    if _ODD_SPACE.search(text):
+    if _odd_spaces(text):
         return _SPACED.findall(text)
     out: list[str] = []
     for line in text.split("\n"):
@@ -153,7 +169,7 @@ def _word_end_encoder(ranks: dict[bytes, int], split: str, library: Callable[[st
         return by_ranks(WORD_END.join([*words.findall(text.lower()), ""]))
 
     def encode(text: str) -> bytes:
-        if _LATIN.fullmatch(text):
+        if is_latin(text):
             return latin(text)
         return b"".join([(library if k % 2 else latin)(x) for k, x in enumerate(_OTHER_WORD.split(text))])
 

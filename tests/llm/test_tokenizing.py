@@ -81,3 +81,13 @@ def test_tokenizing_an_empty_table(spark, tmp_path):
     assert byte_bpe.decode(byte_bpe.encode(none, path), path).count() == 0
     token_files.write_token_files(none, str(tmp_path / "none"), default_file("word_bpe_49k.json"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_latin_text_is_split_alike():
+    import regex
+
+    rng = random.Random(3)
+    parts = [*"abé12²³.,-_'  \n\t", "'s", "'ll", "'ve", "it's", "''re", "'d'd"]
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 60)))
+        assert byte_bpe.LATIN_SPLIT.findall(text) == regex.findall(byte_bpe.SPLIT, text)

@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 # Characters with the Unicode property White_Space, which \s means in the tokenizers' own patterns.
@@ -30,6 +31,10 @@ _OTHER_WORD = re.compile("(?<![^\t-\r ])([^\t-\r ]*[^\t-\r -~\xa1-\u024f][^\t-\r
 # The letters and numbers among them.
 LATIN_LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 LATIN_NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
+# How tokenizers that mark the ends of words usually cut text, and that pattern's first alternatives.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SHORT_FORM = re.compile("'(?:[stmd]|re|ve|ll)")
+SHORT = 300  # characters up to which a text's words are found one by one
 WORD_END = "\n"  # stands for a tokenizer's end-of-word mark; no word holds it
 
 
@@ -164,9 +169,11 @@ def _word_end_encoder(ranks: dict[bytes, int], split: str, library: Callable[[st
     import regex
 
     by_ranks, words = _by_ranks(ranks, f"[^{WORD_END}]++{WORD_END}"), regex.compile(split)
+    marked = _end_marker() if split == WORD_SPLIT else None
 
     def latin(text: str) -> bytes:
-        return by_ranks(WORD_END.join([*words.findall(text.lower()), ""]))
+        text = text.lower()
+        return by_ranks(marked(text) if marked and len(text) > SHORT else WORD_END.join([*words.findall(text), ""]))
 
     def encode(text: str) -> bytes:
         if is_latin(text):
@@ -176,6 +183,32 @@ def _word_end_encoder(ranks: dict[bytes, int], split: str, library: Callable[[st
     return encode
 
 
+def _end_marker() -> Callable[[str], str]:
+    """Gives the matches of WORD_SPLIT in a lower-cased Latin text, each followed by WORD_END, without a step for each."""
+    space, letter, number, sign = range(4)
+    kind_of = np.array([space if c.isspace() else letter if c.isalpha() else number if c.isnumeric() else sign
+                        for c in map(chr, range(1 << 16))], np.uint8)
+
+    def marked(text: str) -> str:
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds = kind_of[codes]
+        first = (kinds == number) | (np.diff(kinds, prepend=np.uint8(255)) != 0)
+        for short in _SHORT_FORM.finditer(text):
+            start, end = short.span()
+            if first[start]:
+                first[start + 1] = False
+                first[end:end + 1] = True
+        kept = np.flatnonzero(kinds != space)
+        if not len(kept):
+            return ""
+        ends_before = np.cumsum(first[kept])  # one more than there are: the mark before the first word is cut off
+        out = np.full(len(kept) + ends_before[-1] + 1, ord(WORD_END), np.uint32)
+        out[np.arange(len(kept)) + ends_before] = codes[kept]
+        return out[1:].tobytes().decode("utf-32-le")
+
+    return marked
+
+
 def worker_encoder(file: str) -> Callable[[str], bytes]:
     """This worker's encoder for a tokenizer file sent with share_file; it lasts from task to task."""
     if file not in _ENCODERS:

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from shoplens.llm import byte_bpe, packing, token_files
+from shoplens.llm import byte_bpe, packing, token_cache, token_files
 from shoplens.llm.token_cache import PieceCache, default_file, text_encoder
 
 
@@ -83,11 +83,13 @@ def test_tokenizing_an_empty_table(spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
-def test_latin_text_is_split_alike():
+def test_words_are_cut_alike_one_by_one_and_all_at_once():
     import regex
 
     rng = random.Random(3)
+    marked = token_cache._end_marker()
     parts = [*"abé12²³.,-_'  \n\t", "'s", "'ll", "'ve", "it's", "''re", "'d'd"]
     for _ in range(300):
         text = "".join(rng.choices(parts, k=rng.randint(0, 60)))
+        assert marked(text) == "".join(w + "\n" for w in regex.findall(token_cache.WORD_SPLIT, text))
         assert byte_bpe.LATIN_SPLIT.findall(text) == regex.findall(byte_bpe.SPLIT, text)

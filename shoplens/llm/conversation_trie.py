@@ -225,7 +225,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     several = (grouped.join(children, node, "left").join(through, node, "left").join(below, node, "left")
                .join(hashes, node, "left").fillna(0, ["n_children", "n_leaves", "saved_tokens"]).fillna(NO_ENDS, ["ends_sha256"])
                .join(parents, above, "left")
-               .withColumn("parent_conv_id", F.when(F.col("depth") == 1, F.lit(first)).otherwise(F.col("parent"))))
+               .withColumn("parent_conv_id", F.when(F.col("depth") == 1, F.lit(first))
+                           .otherwise(F.coalesce("parent", "conv_id"))))  # no such parent: one conversation has both prefixes
     own = ~F.col("parent_shared") | (F.col("depth") == 1)
     alone = single.where(own).select(*columns).union(
         single.where(~own).join(parents, above).withColumn("parent_conv_id", F.col("parent")).select(*columns))

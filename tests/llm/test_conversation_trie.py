@@ -5,6 +5,9 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from shoplens.llm import conversation_trie
 from shoplens.llm.conversation_trie import prefix_trie
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -59,6 +62,13 @@ def test_equals_a_plain_trie(spark):
     same(spark, made_up_chats())
 
 
+def test_prefixes_wrongly_taken_for_shared(spark, monkeypatch):
+    """Estimated counts may be too high, also for a prefix whose parent is known to have one conversation."""
+    judged = conversation_trie.shared
+    monkeypatch.setattr(conversation_trie, "shared", lambda table, column: judged(table, column) | (F.col(column) % 3 == 0))
+    same(spark, made_up_chats())
+
+
 def test_conversations_without_turns(spark):
     same(spark, [(3, 0, "user", "hi"), (9, 0, "user", "hi")], {1, 2, 3, 12})
     same(spark, [], {4, 5})

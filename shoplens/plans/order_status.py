@@ -1,7 +1,7 @@
 """The order status-change log applied to the order snapshot.
 
-Log rows are de-duplicated (copies share history_id) and their to_status is trimmed and lower-
-cased, so ' Shipped' counts as shipped. Everything here is an aggregation per order: the last
+The log may hold copies of a row, which change no least or last value and so are not removed first.
+to_status is trimmed and lower-cased, so ' Shipped' counts as shipped. Everything here is an aggregation per order: the last
 change (by created_at, then history_id; rows without a time sort first, as SQL sorts NULLs first
 ascending) sets the status, the first change into shipped / delivered / cancelled sets those
 times, and a change into cancelled from another status gives the order's units back to stock
@@ -20,7 +20,7 @@ from shoplens.sources.tables import Tables
 
 
 def normalised_changes(t: Tables, history: DataFrame | None = None) -> DataFrame:
-    h = history if history is not None else t.log("order_status_history")
+    h = history if history is not None else t.table("order_status_history")
     return (h.withColumn("to_status", F.lower(strip_blanks(F.col("to_status"))))
             .withColumn("from_norm", F.lower(strip_blanks(F.col("from_status")))))
 

@@ -117,6 +117,16 @@ def test_passages_around_a_phrase_that_many_documents_hold(spark):
     assert {tuple(r) for r in passages.repeated_passages(docs).collect()} == {(39 - k, 43, 102, k) for k in range(20)}
 
 
+def test_a_passage_within_a_wider_one_is_not_listed_again(spark):
+    words = invented(40, 240).split()
+    parts = [f"{invented(300 + k, 40)} {' '.join(words[20 * k:20 * k + 70])} {invented(400 + k, 40)}" for k in range(8)]
+    changed = [w if k % 45 != 22 else "changed" for k, w in enumerate(words)]
+    rows = [*enumerate(parts), (10, " ".join(words)), (20, " ".join(changed))]
+    found = [tuple(r) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert [r for r in found if r[0] == 20] == [(20, 0, 239, 10)]
+    assert {r[3] for r in found} == {*range(8), 10}  # every document that shares a passage is still named
+
+
 def test_compact_windows_cover_every_stretch_once():
     hashes = np.random.default_rng(1).integers(0, 30, 120).astype(np.uint64)
     cover: dict = {}
